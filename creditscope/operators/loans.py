@@ -46,13 +46,13 @@ def collapse_snapshots(staged_snapshots: DataFrame) -> DataFrame:
                .agg(F.sum("cogs_total_cost").alias("total_cogs"),
                     F.sum("charge_off").alias("total_charge_off")))
     final = rules.final_loan_status("total_charge_off", "last_delinquency_status")
-    return (grouped
-            .withColumn("final_status", final)
-            .withColumn("vintage_month", vintage_month("disbursed_date"))
-            .withColumn("dpd_bucket", rules.final_dpd_bucket("final_status"))
-            .withColumn("is_npl", rules.final_is_npl("final_status"))
-            .withColumn("is_charged_off", rules.is_charged_off("total_charge_off"))
-            .select(*COLLAPSED_COLUMNS))
+    return grouped.select(
+        *COLLAPSE_KEYS, "total_cogs", "total_charge_off",
+        final.alias("final_status"),
+        vintage_month("disbursed_date").alias("vintage_month"),
+        rules.final_dpd_bucket(final).alias("dpd_bucket"),
+        rules.final_is_npl(final).alias("is_npl"),
+        rules.is_charged_off("total_charge_off").alias("is_charged_off"))
 
 
 def enrich_loans(collapsed: DataFrame, customers: DataFrame, repayment_totals: DataFrame,
@@ -81,25 +81,27 @@ def enrich_loans(collapsed: DataFrame, customers: DataFrame, repayment_totals: D
         return F.coalesce(F.col(c), F.lit(0.0))
 
     revenue = z("paid_interest") + z("paid_fees") + z("paid_penalties")
+    financial = revenue - F.col("total_charge_off")
+    contribution = financial - F.col("total_cogs")
     out = loans.select(
-        "*",
+        *[c for c in COLLAPSED_COLUMNS], "city", "state", "acquisition_date", "acquisition_channel", "risk_band",
+        "cac_amount", "last_payment_date",
         rules.risk_segment("risk_band").alias("risk_segment"),
         z("_sched_principal").alias("expected_principal"),
         z("_sched_interest").alias("expected_interest"),
         z("_sched_payment").alias("expected_total_payment"),
+        *[z(c).alias(c) for c in ("paid_principal", "paid_interest", "paid_fees", "paid_penalties", "paid_taxes",
+                                  "total_collected")],
+        F.coalesce(F.col("count_repayments"), F.lit(0)).cast("bigint").alias("count_repayments"),
         revenue.alias("total_revenue"),
         pct(z("paid_principal"), "_sched_principal").alias("principal_collection_rate"),
         pct(z("paid_interest"), "_sched_interest").alias("interest_collection_rate"),
         pct("_sched_interest", "funded_amount").alias("expected_yield_rate"),
         pct(z("paid_interest"), "funded_amount").alias("actual_yield_rate"),
+        financial.alias("financial_margin"),
+        contribution.alias("contribution_margin"),
+        (contribution - F.col("cac_amount")).alias("net_margin"),
     )
-    out = (out
-           .withColumn("financial_margin", F.col("total_revenue") - F.col("total_charge_off"))
-           .withColumn("contribution_margin", F.col("financial_margin") - F.col("total_cogs"))
-           .withColumn("net_margin", F.col("contribution_margin") - F.col("cac_amount")))
-    for c in ("paid_principal", "paid_interest", "paid_fees", "paid_penalties", "paid_taxes", "total_collected"):
-        out = out.withColumn(c, z(c))
-    out = out.withColumn("count_repayments", F.coalesce(F.col("count_repayments"), F.lit(0)).cast("bigint"))
     return out.select(*ENRICHED_COLUMNS)
 
 

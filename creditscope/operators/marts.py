@@ -63,14 +63,14 @@ def vintage_performance(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("final_status") == rules.OPEN_DEFAULT).alias("open_default_count"),
         F.count_if(F.col("final_status") == "Current").alias("current_count"),
     )
-    return (agg
-            .withColumn("interest_collection_rate", pct("total_interest_paid", "total_expected_interest"))
-            .withColumn("principal_collection_rate", pct("total_principal_paid", "total_expected_principal"))
-            .withColumn("expected_yield_rate", pct("total_expected_interest", "total_funded"))
-            .withColumn("actual_yield_rate", pct("total_interest_paid", "total_funded"))
-            .withColumn("loss_rate", pct("total_charge_off", "total_funded"))
-            .withColumn("net_margin_rate", pct("total_net_margin", "total_funded"))
-            .select(*VINTAGE_COLUMNS))
+    return (agg.withColumns({
+        "interest_collection_rate": pct("total_interest_paid", "total_expected_interest"),
+        "principal_collection_rate": pct("total_principal_paid", "total_expected_principal"),
+        "expected_yield_rate": pct("total_expected_interest", "total_funded"),
+        "actual_yield_rate": pct("total_interest_paid", "total_funded"),
+        "loss_rate": pct("total_charge_off", "total_funded"),
+        "net_margin_rate": pct("total_net_margin", "total_funded"),
+    }).select(*VINTAGE_COLUMNS))
 
 
 def risk_segment_performance(enriched: DataFrame) -> DataFrame:
@@ -95,16 +95,19 @@ def risk_segment_performance(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("is_npl")).alias("npl_count"),
         F.count_if(F.col("is_charged_off")).alias("charged_off_count"),
     )
-    out = (agg
-           .withColumn("expected_yield_rate", pct("total_expected_interest", "total_funded"))
-           .withColumn("actual_yield_rate", pct("total_interest_paid", "total_funded"))
-           .withColumn("interest_collection_rate", pct("total_interest_paid", "total_expected_interest"))
-           .withColumn("yield_gap", F.col("expected_yield_rate") - F.col("actual_yield_rate"))
-           .withColumn("loss_rate", pct("total_charge_off", "total_funded"))
-           .withColumn("revenue_rate", pct("total_revenue", "total_funded"))
-           .withColumn("net_margin_rate", pct("total_net_margin", "total_funded"))
-           .withColumn("npl_rate_count", pct("npl_count", "_rows"))
-           .withColumn("charged_off_rate", pct("charged_off_count", "_rows")))
+    expected_yield = pct("total_expected_interest", "total_funded")
+    actual_yield = pct("total_interest_paid", "total_funded")
+    out = agg.withColumns({
+        "expected_yield_rate": expected_yield,
+        "actual_yield_rate": actual_yield,
+        "interest_collection_rate": pct("total_interest_paid", "total_expected_interest"),
+        "yield_gap": expected_yield - actual_yield,
+        "loss_rate": pct("total_charge_off", "total_funded"),
+        "revenue_rate": pct("total_revenue", "total_funded"),
+        "net_margin_rate": pct("total_net_margin", "total_funded"),
+        "npl_rate_count": pct("npl_count", "_rows"),
+        "charged_off_rate": pct("charged_off_count", "_rows"),
+    })
     return order_by_severity(out).select(*RISK_COLUMNS)
 
 

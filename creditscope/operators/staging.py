@@ -36,6 +36,18 @@ REPAYMENT_COLUMNS = [
 
 # --------------------------------------------------------------------------- customers
 
+def keyed(typed: DataFrame, key: str = "loan_id") -> DataFrame:
+    """Rows with a present join key (always true for delivered loans).
+
+    Stated once below the shuffle so that every branch reading the staged
+    table shares one identical exchange: otherwise the optimizer infers this
+    filter for some branches only and the shuffle can no longer be reused.
+    """
+    present = typed.filter(F.col(key).isNotNull())
+    # A non-nullable key column carries the guarantee in the schema, so no branch re-infers the filter.
+    return present.withColumn(key, F.coalesce(F.col(key), F.lit("")))
+
+
 def type_customers(raw: DataFrame) -> DataFrame:
     """Typed borrower rows (row for row); extra columns such as ``updated_at`` are kept."""
     extra = [c for c in raw.columns if c not in
@@ -82,14 +94,26 @@ def latest_customer_versions(typed_updates: DataFrame) -> tuple[DataFrame, DataF
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Replace matched rows and insert new ones; nothing is deleted.
 
-    Keys are matched null-safely.  ``updates`` must hold one row per key.
-    Both sides are shuffled on the keys once (sort-merge anti join), so the
-    merge scales with the data; nothing is broadcast unless the optimizer
-    measures the update batch as small.
+    Both sides must hold at most one row per key.  One null-safe full outer
+    join on the keys: each side is read and shuffled once, and a row takes
+    the update's values wherever an update exists.
+    """
+    cols = target.columns
+    u = updates.select(*[F.col(c).alias(f"_u_{c}") for c in cols], F.lit(True).alias("_u_present"))
+    cond = [target[k].eqNullSafe(u[f"_u_{k}"]) for k in keys]
+    present = F.coalesce(F.col("_u_present"), F.lit(False))
+    return (target.join(u, cond, "full")
+            .select(*[F.when(present, F.col(f"_u_{c}")).otherwise(target[c]).alias(c) for c in cols]))
+
+
+def replace_groups(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace every target row of a key present in ``updates`` by that key's update rows.
+
+    For merges on a key coarser than the rows (all payers of a loan, all
+    instalments of a loan).  Anti join plus union; no rows are paired.
     """
-    cond = [target[k].eqNullSafe(updates[k]) for k in keys]
-    kept = target.join(updates, cond, "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
+    return target.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(
+        updates.select(*target.columns))
 
 
 def borrower_upsert(staged: DataFrame, raw_updates: DataFrame) -> DataFrame:
@@ -155,15 +179,15 @@ def add_snapshot_history(latest: DataFrame) -> DataFrame:
     w = Window.partitionBy("loan_id", "user_id").orderBy("limit_month")
     full = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pos = F.row_number().over(w)
-    return (latest
-            .withColumn("funded_amount", F.first("founded_amount", ignorenulls=True).over(full))
-            .withColumn("last_positive_capital_balance",
-                        F.last(F.when(F.col("capital_balance") > 0, F.col("capital_balance")), ignorenulls=True)
-                        .over(full))
-            .withColumn("last_delinquency_status", F.last("delinquency_status", ignorenulls=True).over(full))
-            .withColumn("snapshot_number", pos.cast("bigint"))
-            .withColumn("is_latest_snapshot", (F.count(F.lit(1)).over(full) - pos + 1).cast("bigint"))
-            .withColumn("_unique_id", snapshot_key("loan_id", "user_id", "limit_month")))
+    positive = F.when(F.col("capital_balance") > 0, F.col("capital_balance"))
+    return latest.withColumns({
+        "funded_amount": F.first("founded_amount", ignorenulls=True).over(full),
+        "last_positive_capital_balance": F.last(positive, ignorenulls=True).over(full),
+        "last_delinquency_status": F.last("delinquency_status", ignorenulls=True).over(full),
+        "snapshot_number": pos.cast("bigint"),
+        "is_latest_snapshot": (F.count(F.lit(1)).over(full) - pos + 1).cast("bigint"),
+        "_unique_id": snapshot_key("loan_id", "user_id", "limit_month"),
+    })
 
 
 def stage_snapshots(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
@@ -173,7 +197,7 @@ def stage_snapshots(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     hash-partitioned on ``loan_id`` so that deduplication, history windows and
     all loan-grain steps downstream reuse one exchange.
     """
-    typed = type_snapshots(raw).repartition("loan_id")
+    typed = keyed(type_snapshots(raw)).repartition("loan_id")
     staged = add_snapshot_history(latest_snapshot_versions(typed))
     cols = SNAPSHOT_COLUMNS + (["loaded_at"] if keep_loaded_at else [])
     return staged.select(*cols)
@@ -221,6 +245,6 @@ def stage_repayments(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     deduplicated on (loan_id, repayment_id) inside that partitioning: the
     same exchange then serves the per-loan totals.
     """
-    typed = type_repayments(raw).repartition("loan_id")
+    typed = keyed(type_repayments(raw)).repartition("loan_id")
     cols = REPAYMENT_COLUMNS + (["loaded_at"] if keep_loaded_at else [])
     return typed.dropDuplicates(["loan_id", "repayment_id"]).select(*cols)

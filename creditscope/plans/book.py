@@ -6,6 +6,7 @@ plan; jobs call ``.write`` / actions on the result.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,23 @@ from creditscope.operators import loans, marts, repayments, schedules, staging
 from creditscope.sources.raw import RawTables
 
 
+@dataclass
+class RawFrames:
+    """The four raw deliveries as DataFrames (for example a slice by arrival time)."""
+
+    snapshots: DataFrame
+    repayments: DataFrame
+    borrowers: DataFrame
+    borrower_updates: DataFrame
+
+
 class LoanBook:
-    """Lazily composed relations over the raw deliveries in ``data_dir``."""
+    """Lazily composed relations over the raw deliveries in ``data_dir`` (or given frames)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, raw: RawFrames | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self.raw = RawTables(spark, data_dir)
+        self.raw = raw if raw is not None else RawTables(spark, data_dir)
 
     @cached_property
     def staged_customers(self) -> DataFrame:
