@@ -19,7 +19,7 @@ from creditscope.sources import raw as rawsrc
 def utc_text(ts: Column | str) -> Column:
     """ISO-8601 text of a timestamp in UTC (``yyyy-MM-ddTHH:mm:ss.SSSSSS``), whatever the session zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    ntz = F.convert_timezone(F.lit("UTC"), c.cast("timestamp_ntz"))
+    ntz = F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz"))
     return F.date_format(ntz, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 

@@ -51,7 +51,10 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = ()) -> None:
     """Write a whole table as Parquet, replacing any table at ``path``."""
     out = df
-    if sort_within:
+    if partition_by:
+        # Range-partition on the folder keys so each task writes few folders and a hot date spans tasks.
+        out = out.repartitionByRange(*partition_by, *sort_within)
+    if partition_by or sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode("overwrite")
     if partition_by:
