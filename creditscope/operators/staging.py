@@ -99,11 +99,12 @@ def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     the update's values wherever an update exists.
     """
     cols = target.columns
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
     u = updates.select(*[F.col(c).alias(f"_u_{c}") for c in cols], F.lit(True).alias("_u_present"))
-    cond = [target[k].eqNullSafe(u[f"_u_{k}"]) for k in keys]
+    cond = [F.col(f"_t_{k}").eqNullSafe(F.col(f"_u_{k}")) for k in keys]
     present = F.coalesce(F.col("_u_present"), F.lit(False))
-    return (target.join(u, cond, "full")
-            .select(*[F.when(present, F.col(f"_u_{c}")).otherwise(target[c]).alias(c) for c in cols]))
+    return (t.join(u, cond, "full")
+            .select(*[F.when(present, F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols]))
 
 
 def replace_groups(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -155,12 +156,14 @@ def type_snapshots(raw: DataFrame) -> DataFrame:
     )
 
 
+# Tie-break among differing versions delivered at the same time: a fixed order on the content, so the
+# kept version is reproducible (the conflict itself is reported by ``conflicting_snapshot_versions``).
+VERSION_TIEBREAK = ("capital_balance", "delinquency_status", "founded_amount", "requested_amount", "interest_rate",
+                    "charge_off", "cogs_total_cost", "loan_term_months", "disbursed_date", "original_schedule")
+
+
 def _version_order():
-    # Latest delivery first; a content hash makes the pick among same-time versions deterministic.
-    return [F.col("loaded_at").desc_nulls_last(),
-            F.xxhash64("delinquency_status", "requested_amount", "founded_amount", "capital_balance",
-                       "interest_rate", "charge_off", "cogs_total_cost", "original_schedule",
-                       "loan_term_months", "disbursed_date").desc()]
+    return [F.col("loaded_at").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in VERSION_TIEBREAK]
 
 
 def latest_snapshot_versions(typed: DataFrame) -> DataFrame:

@@ -57,53 +57,67 @@ def raw_slice(raw: RawFrames, after=None, until=None, include_borrowers: bool =
                      arrived(raw.borrower_updates, "updated_at", after, until))
 
 
-def build_state(raw: RawFrames, last_arrival=None) -> PortfolioState:
-    """The full rebuild from raw rows (lazy)."""
-    customers = staging.borrower_upsert(staging.stage_customers(raw.borrowers), raw.borrower_updates)
-    snaps = incremental.stage_snapshots_for_merge(raw.snapshots)
-    reps = staging.stage_repayments(raw.repayments, keep_loaded_at=True)
-    sched = schedules.flatten_schedules(snaps)
-    stot = schedules.schedule_totals(sched)
-    rtot = repayments.repayment_totals(reps)
-    enriched = loans.enrich_loans(loans.collapse_snapshots(snaps), customers, rtot, stot)
+def _lazy(name: str, df: DataFrame) -> DataFrame:
+    return df
+
+
+def build_state(raw: RawFrames, last_arrival=None, keep=_lazy) -> PortfolioState:
+    """The full rebuild from raw rows.
+
+    ``keep(name, df)`` may materialize each table (publish and read back)
+    before dependent tables are computed; by default everything stays lazy.
+    """
+    customers = keep("customers", staging.borrower_upsert(staging.stage_customers(raw.borrowers),
+                                                          raw.borrower_updates))
+    snaps = keep("snapshots", incremental.stage_snapshots_for_merge(raw.snapshots))
+    reps = keep("repayments", staging.stage_repayments(raw.repayments, keep_loaded_at=True))
+    sched = keep("schedules", schedules.flatten_schedules(snaps))
+    stot = keep("schedule_totals", schedules.schedule_totals(sched))
+    rtot = keep("repayment_totals", repayments.repayment_totals(reps))
+    enriched = keep("enriched_loans", loans.enrich_loans(loans.collapse_snapshots(snaps), customers, rtot, stot))
     return PortfolioState(customers, snaps, reps, sched, rtot, stot, enriched,
-                          marts.vintage_performance(enriched), marts.risk_segment_performance(enriched),
+                          keep("vintage_performance", marts.vintage_performance(enriched)),
+                          keep("risk_segment_performance", marts.risk_segment_performance(enriched)),
                           last_arrival)
 
 
-def refresh_state(state: PortfolioState, new: RawFrames, until=None) -> PortfolioState:
+def refresh_state(state: PortfolioState, new: RawFrames, until=None, keep=_lazy) -> PortfolioState:
     """Apply newly arrived rows: merge staged tables, recompute touched loans, rebuild the marts.
 
     Rows at or before ``state.last_arrival`` are ignored, so a replayed
-    batch changes nothing.
+    batch changes nothing.  Differing versions of a snapshot delivered at the
+    same time are resolved as the full rebuild resolves them.
     """
     after = state.last_arrival
     snaps_new = arrived(new.snapshots, "loaded_at", after, until)
     reps_new = arrived(new.repayments, "loaded_at", after, until)
     upd_new = arrived(new.borrower_updates, "updated_at", after, until)
+    last = until if until is not None else _max_arrival(snaps_new, reps_new, upd_new, after)
 
     accepted, _ = staging.latest_customer_versions(staging.type_customers(upd_new))
-    customers = staging.upsert(state.customers, accepted.select(*staging.CUSTOMER_COLUMNS), ["user_id"])
-    changed_users = accepted.select("user_id")
-
-    snaps = incremental.snapshot_upsert(state.snapshots, snaps_new)
-    reps = incremental.repayment_upsert(state.repayments, reps_new)
-
-    touched = (staging.type_snapshots(snaps_new).select("loan_id")
-               .unionByName(staging.type_repayments(reps_new).select("loan_id"))
-               .unionByName(snaps.join(changed_users, "user_id", "left_semi").select("loan_id"))
-               .distinct())
-
-    sched = incremental.refresh_schedules(state.schedules, snaps, touched)
-    stot_new = schedules.schedule_totals(sched.join(touched, "loan_id", "left_semi"))
-    stot = state.schedule_totals.join(touched, "loan_id", "left_anti").unionByName(stot_new)
-    rtot_new = repayments.repayment_totals(reps.join(touched, "loan_id", "left_semi"))
-    rtot = state.repayment_totals.join(touched, "loan_id", "left_anti").unionByName(
-        rtot_new.select(*state.repayment_totals.columns))
-    enriched = incremental.refresh_enriched(state.enriched_loans, snaps, customers, rtot, stot, touched)
+    accepted = keep("_changed_customers", accepted.select(*staging.CUSTOMER_COLUMNS))
+    customers = keep("customers", staging.upsert(state.customers, accepted, ["user_id"]))
+    snaps = keep("snapshots", incremental.snapshot_upsert(state.snapshots, snaps_new, check_conflicts=False))
+    reps = keep("repayments", incremental.repayment_upsert(state.repayments, reps_new))
+
+    touched = keep("_touched_loans", staging.type_snapshots(snaps_new).select("loan_id")
+                   .unionByName(staging.type_repayments(reps_new).select("loan_id"))
+                   .unionByName(snaps.join(accepted.select("user_id"), "user_id", "left_semi").select("loan_id"))
+                   .distinct())
+
+    sched = keep("schedules", incremental.refresh_schedules(state.schedules, snaps, touched))
+    stot = keep("schedule_totals", staging.replace_groups(
+        state.schedule_totals, schedules.schedule_totals(sched.join(touched, "loan_id", "left_semi")), ["loan_id"]))
+    rtot = keep("repayment_totals", staging.replace_groups(
+        state.repayment_totals,
+        repayments.repayment_totals(reps.join(touched, "loan_id", "left_semi")).select(*state.repayment_totals.columns),
+        ["loan_id"]))
+    enriched = keep("enriched_loans", incremental.refresh_enriched(state.enriched_loans, snaps, customers, rtot,
+                                                                   stot, touched))
     return PortfolioState(customers, snaps, reps, sched, rtot, stot, enriched,
-                          marts.vintage_performance(enriched), marts.risk_segment_performance(enriched),
-                          until if until is not None else _max_arrival(snaps_new, reps_new, upd_new, after))
+                          keep("vintage_performance", marts.vintage_performance(enriched)),
+                          keep("risk_segment_performance", marts.risk_segment_performance(enriched)),
+                          last)
 
 
 def _max_arrival(snaps: DataFrame, reps: DataFrame, upd: DataFrame, default):
@@ -114,13 +128,27 @@ def _max_arrival(snaps: DataFrame, reps: DataFrame, upd: DataFrame, default):
     return row[0] if row and row[0] is not None else default
 
 
+def publisher(spark: SparkSession, folder: str):
+    """A ``keep`` callback that publishes each table under ``folder`` and reads it back (lineage cut)."""
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        cols = df.columns
+        publish_table(df, f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}").select(*cols)
+    return keep
+
+
+def write_progress(spark: SparkSession, folder: str, last_arrival) -> None:
+    """Publish the progress record last: its presence marks the state folder complete."""
+    progress = spark.createDataFrame([(last_arrival,)], "last_arrival timestamp")
+    publish_table(progress, f"{folder}/_progress")
+
+
 def write_state(state: PortfolioState, folder: str) -> None:
-    """Publish every table of the state, then its progress record (last arrival processed)."""
+    """Publish every table of a (lazy) state, then its progress record."""
     spark = state.customers.sparkSession
     for name, df in state.tables().items():
         publish_table(df, f"{folder}/{name}")
-    progress = spark.createDataFrame([(state.last_arrival,)], "last_arrival timestamp")
-    publish_table(progress, f"{folder}/_progress")
+    write_progress(spark, folder, state.last_arrival)
 
 
 def read_state(spark: SparkSession, folder: str) -> PortfolioState:
@@ -152,9 +180,12 @@ def incremental_portfolio_refresh(spark: SparkSession, data_dir: str, t0=DEFAULT
     work_dir = work_dir or new_output_dir(spark, "incremental_portfolio_refresh")
     base = f"{work_dir}/state-0"
     if not path_exists(spark, f"{base}/_progress"):
-        write_state(build_state(raw_slice(raw, None, t0), last_arrival=t0), base)
+        built = build_state(raw_slice(raw, None, t0), last_arrival=t0, keep=publisher(spark, base))
+        write_progress(spark, base, built.last_arrival)
     state = read_state(spark, base)
     nxt = f"{work_dir}/state-1"
     if not path_exists(spark, f"{nxt}/_progress"):
-        write_state(refresh_state(state, raw_slice(raw, include_borrowers=False), until=t1), nxt)
+        refreshed = refresh_state(state, raw_slice(raw, include_borrowers=False), until=t1,
+                                  keep=publisher(spark, nxt))
+        write_progress(spark, nxt, refreshed.last_arrival)
     return read_state(spark, nxt).enriched_loans.select(*REFRESH_COLUMNS)

@@ -20,7 +20,12 @@ WITH typed AS (
 ),
 latest AS (
     SELECT * FROM typed
-    QUALIFY row_number() OVER (PARTITION BY loan_id, user_id, limit_month ORDER BY loaded_at DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY loan_id, user_id, limit_month
+        ORDER BY loaded_at DESC NULLS LAST, capital_balance DESC NULLS LAST, delinquency_status DESC NULLS LAST,
+                 founded_amount DESC NULLS LAST, requested_amount DESC NULLS LAST, interest_rate DESC NULLS LAST,
+                 charge_off DESC NULLS LAST, cogs_total_cost DESC NULLS LAST, loan_term_months DESC NULLS LAST,
+                 disbursed_date DESC NULLS LAST, original_schedule DESC NULLS LAST) = 1
 )
 SELECT
     loan_id, user_id, disbursed_date, limit_month, delinquency_status, requested_amount, capital_balance,
