@@ -7,8 +7,10 @@ mean per cluster.  Features are checkpointed once and reused by every fit.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -80,16 +82,29 @@ class KMeansFit:
 def _vectors(features: DataFrame, cols: Sequence[str]) -> DataFrame:
     work_root(features.sparkSession)
     assembled = VectorAssembler(inputCols=list(cols), outputCol="features").transform(features)
-    return assembled.select("user_id", "features").checkpoint(eager=True)
+    return assembled.select("user_id", "features").checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _best_fit(vectors: DataFrame, k: int, seed: int, n_init: int, max_iter: int) -> KMeansFit:
-    best = None
-    for start in range(n_init):
-        model = KMeans(k=k, seed=seed + start, maxIter=max_iter, tol=1e-9, initMode="k-means||").fit(vectors)
-        cost = float(model.summary.trainingCost)
-        if best is None or cost < best.cost:
-            best = KMeansFit(k, [list(map(float, c)) for c in model.clusterCenters()], cost)
+def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int) -> KMeansFit:
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-6, initMode="k-means||").fit(vectors)
+    return KMeansFit(k, [list(map(float, c)) for c in model.clusterCenters()], float(model.summary.trainingCost))
+
+
+def _best_fits(vectors: DataFrame, ks: Sequence[int], seed: int, n_init: int, max_iter: int,
+               parallelism: int = 8) -> dict[int, KMeansFit]:
+    """Lowest-cost fit of ``n_init`` seeded starts for each k.
+
+    The starts are independent jobs over the same persisted vectors, so they
+    are submitted concurrently; each start's iterations are short jobs whose
+    latency, not data volume, dominates for customer-level features.
+    """
+    tasks = [(k, seed + start) for k in ks for start in range(n_init)]
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        fits = list(pool.map(lambda t: _fit_one(vectors, t[0], t[1], max_iter), tasks))
+    best: dict[int, KMeansFit] = {}
+    for fit in fits:
+        if fit.k not in best or fit.cost < best[fit.k].cost:
+            best[fit.k] = fit
     return best
 
 
@@ -144,22 +159,23 @@ def within_cluster_cost(assigned: DataFrame, cols: Sequence[str], centers: list[
 
 
 def elbow_curve(features: DataFrame, ks: Sequence[int] = range(2, 8), n_init: int = 10, seed: int = 42,
-                max_iter: int = 100, cols: Sequence[str] = Z_COLUMNS) -> DataFrame:
+                max_iter: int = 30, cols: Sequence[str] = Z_COLUMNS) -> DataFrame:
     """Within-cluster sum of squares of the best of ``n_init`` k-means starts for each k."""
     spark = features.sparkSession
     vectors = _vectors(features.select("user_id", *cols), cols)
     plain = features.select("user_id", *cols).checkpoint(eager=True)
+    best = _best_fits(vectors, list(ks), seed, n_init, max_iter)
+    vectors.unpersist()
     out = []
     for k in ks:
-        fit = _best_fit(vectors, k, seed, n_init, max_iter)
-        assigned, centers = lloyd_refine(plain, cols, fit.centers)
+        assigned, centers = lloyd_refine(plain, cols, best[k].centers)
         wcss = assigned.agg(F.sum(within_cluster_cost(assigned, cols, centers))).first()[0]
         out.append((int(k), float(wcss or 0.0)))
     return spark.createDataFrame(out, "k int, wcss double")
 
 
 def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10,
-                    max_iter: int = 100, cols: Sequence[str] = Z_COLUMNS) -> DataFrame:
+                    max_iter: int = 30, cols: Sequence[str] = Z_COLUMNS) -> DataFrame:
     """k-means cluster per customer: ``user_id, cluster_id``.
 
     The lowest-cost of ``n_init`` seeded starts is refined to a local optimum,
@@ -168,7 +184,8 @@ def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed:
     """
     vectors = _vectors(features.select("user_id", *cols), cols)
     plain = features.select("user_id", *cols).checkpoint(eager=True)
-    fit = _best_fit(vectors, k, seed, n_init, max_iter)
+    fit = _best_fits(vectors, [k], seed, n_init, max_iter)[k]
+    vectors.unpersist()
     assigned, centers = lloyd_refine(plain, cols, fit.centers)
     rates = (assigned.select("user_id", "cluster_id")
              .join(profiles.select("user_id", "net_margin_rate", "loss_rate"), "user_id", "left")

@@ -25,6 +25,7 @@ class CustomerBook:
         self.k, self.seed, self.n_init = k, seed, n_init
         self._segmented = None
         self._features = None
+        self._profiles = None
 
     @property
     def behavioural_loans(self) -> DataFrame:
@@ -34,17 +35,24 @@ class CustomerBook:
     def profiles(self) -> DataFrame:
         return behavioural.customer_profiles(self.behavioural_loans)
 
+    @property
+    def stored_profiles(self) -> DataFrame:
+        """Profiles checkpointed once: the segmentation steps read them several times."""
+        if self._profiles is None:
+            self._profiles = self.profiles.checkpoint(eager=True)
+        return self._profiles
+
     @property
     def features(self) -> DataFrame:
         if self._features is None:
-            self._features = segmentation.clustering_features(self.profiles).checkpoint(eager=True)
+            self._features = segmentation.clustering_features(self.stored_profiles).checkpoint(eager=True)
         return self._features
 
     @property
     def segmented(self) -> DataFrame:
         """Profiles with cluster id and label; the assignment is computed once per book."""
         if self._segmented is None:
-            profiles = self.profiles.checkpoint(eager=True)
+            profiles = self.stored_profiles
             clusters = segmentation.assign_clusters(self.features, profiles, k=self.k, seed=self.seed,
                                                     n_init=self.n_init).checkpoint(eager=True)
             self._segmented = segmentation.segment_profiles(profiles, clusters)
