@@ -26,6 +26,29 @@ DEPENDS: dict[str, list[str]] = {
     "dim_loans": ["enriched_loans"],
     "vintage_performance": ["enriched_loans"],
     "risk_segment_performance": ["enriched_loans"],
+    "orphan_loans": ["collapsed_loans", "borrower_upsert"],
+    "split_loans": ["collapsed_loans"],
+    "portfolio_kpis": ["vintage_performance"],
+    "vintage_trend": ["vintage_performance"],
+    "portfolio_composition": ["risk_segment_performance"],
+    "pnl_waterfall": ["portfolio_kpis"],
+    "exclusion_scenario": ["risk_segment_performance"],
+    "break_even_pricing": ["risk_segment_performance"],
+    "vintage_summary_table": ["vintage_performance"],
+    "vintage_delinquency_rates": ["vintage_performance"],
+    "band_yield_analysis": ["risk_segment_performance"],
+    "band_ltv_cac": ["risk_segment_performance"],
+    "segment_rollup": ["risk_segment_performance"],
+    "npl_balance_rate": ["enriched_loans"],
+    "cac_double_count": ["enriched_loans"],
+    "behavioural_all": ["enriched_loans"],
+    "behavioural_loans": ["behavioural_all"],
+    "basis_reconciliation": ["behavioural_all"],
+    "customer_profiles": ["behavioural_loans"],
+    "repeat_customers": ["customer_profiles"],
+    "portfolio_snapshot": ["behavioural_loans"],
+    "segment_summary": ["behavioural_loans"],
+    "profitable_share": ["customer_profiles"],
 }
 
 
