@@ -49,6 +49,31 @@ DEPENDS: dict[str, list[str]] = {
     "portfolio_snapshot": ["behavioural_loans"],
     "segment_summary": ["behavioural_loans"],
     "profitable_share": ["customer_profiles"],
+    "snapshot_dpd_codes": ["staged_snapshots"],
+    "par_by_vintage": ["staged_snapshots", "snapshot_dpd_codes"],
+    "delinquency_roll_rates": ["staged_snapshots"],
+    "collections_vs_schedule": ["loan_schedules", "staged_repayments"],
+    "vintage_loss_curve": ["staged_snapshots"],
+    "risk_band_migration": ["staged_customers", "borrower_upsert"],
+    "lookback_rows": ["staged_snapshots"],
+    "load_summary": [],
+    "late_arrivals": [],
+    "partitioned_snapshot_store": ["staged_snapshots"],
+    "snapshot_upsert": ["staged_snapshots"],
+    "repayment_upsert": ["staged_repayments"],
+    "refresh_repayment_totals": ["repayment_totals"],
+    "incremental_portfolio_refresh": ["enriched_loans"],
+    "portfolio_build": ["vintage_performance"],
+    "mart_csv_roundtrip": ["risk_segment_performance"],
+    "streaming_repayment_totals": [],
+    "streaming_daily_collections": [],
+    "streaming_loan_status": ["staged_snapshots"],
+    "clustering_features": ["customer_profiles"],
+    "weighted_features": ["clustering_features"],
+    "duplicate_deliveries": [],
+    "schedule_parse_quarantine": ["staged_snapshots"],
+    "quality_report": ["borrower_upsert", "staged_snapshots", "staged_repayments", "loan_schedules",
+                       "repayment_totals", "enriched_loans", "vintage_performance", "risk_segment_performance"],
 }
 
 

@@ -65,6 +65,17 @@ STATUS_SCHEMA = ("loan_id string, user_id string, latest_month date, delinquency
 _STATE_SCHEMA = "months array<date>, loaded array<timestamp>, statuses array<string>, balances array<double>"
 
 
+def _newer(candidate: tuple, current: tuple) -> bool:
+    """Later delivery wins; same-time versions are ordered as staging orders them (balance, then status)."""
+    if candidate[0] != current[0]:
+        return candidate[0] > current[0]
+
+    def rank(v):
+        bal = v[2] if v[2] is not None and not pd.isna(v[2]) else None
+        return (bal is not None, bal if bal is not None else 0.0, v[1] is not None, v[1] or "")
+    return rank(candidate) > rank(current)
+
+
 def _loan_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Keep the latest delivery of every month of one loan history and emit its current status."""
     history: dict = {}
@@ -75,7 +86,7 @@ def _loan_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     for pdf in batches:
         for m, t, s, b in zip(pdf["limit_month"], pdf["loaded_at"], pdf["delinquency_status"],
                               pdf["capital_balance"]):
-            if m not in history or t > history[m][0]:
+            if m not in history or _newer((t, s, b), history[m]):
                 history[m] = (t, s, b)
     ordered = sorted(history)
     state.update(([m for m in ordered], [history[m][0] for m in ordered],
