@@ -287,11 +287,15 @@ def basis_reconciliation(enriched: DataFrame) -> DataFrame:
                  F.count_if(F.col("_ledger_flag") != (F.col("charged_off") == 1)).alias("disagreeing_loans")))
 
 
-def profitable_share(profiles: DataFrame) -> DataFrame:
-    """Share of profitable and loss-making customers and their margin rates per worst band."""
+def profitable_share(profiles: DataFrame, by: tuple[str, ...] = ("worst_risk_band",)) -> DataFrame:
+    """Share of profitable and loss-making customers and their margin rates per group.
+
+    Groups are the worst band by default; ``by=("worst_risk_band", "cluster_label")`` splits each
+    band by segment label (segmented profiles).
+    """
     prof = F.col("net_margin") > 0
     loss = F.col("net_margin") < 0
-    agg = profiles.groupBy("worst_risk_band").agg(
+    agg = profiles.groupBy(*by).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(prof).alias("profitable"),
         F.count_if(loss).alias("loss_making"),
@@ -300,7 +304,7 @@ def profitable_share(profiles: DataFrame) -> DataFrame:
         F.sum(F.when(loss, F.col("net_margin"))).alias("_l_nm"),
         F.sum(F.when(loss, F.col("total_funded"))).alias("_l_f"))
     return agg.select(
-        "worst_risk_band", "customers", "profitable", "loss_making",
+        *by, "customers", "profitable", "loss_making",
         pct("profitable", "customers").alias("profitable_pct"),
         pct("loss_making", "customers").alias("loss_making_pct"),
         pct("_p_nm", "_p_f").alias("profitable_margin_rate"),

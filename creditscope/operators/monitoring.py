@@ -189,3 +189,56 @@ def approx_vintage_customers(staged: DataFrame, lg_config_k: int = 14) -> DataFr
             .agg(F.count(F.lit(1)).alias("snapshots"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("loan_id", lg_config_k)).alias("approx_loans"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("approx_customers")))
+
+
+def _loan_origins(staged: DataFrame) -> DataFrame:
+    """One row per loan: its vintage and funded amount (summed over its borrower histories, NULL as 0)."""
+    first = staged.filter(F.col("snapshot_number") == 1)
+    return (first.groupBy("loan_id")
+            .agg(F.min("disbursed_date").alias("disbursed_date"),
+                 F.sum(F.coalesce(F.col("funded_amount"), F.lit(0.0))).alias("funded"))
+            .withColumn("vintage_month", vintage_month("disbursed_date")))
+
+
+def vintage_collection_curve(staged: DataFrame, staged_repayments: DataFrame) -> DataFrame:
+    """Cumulative principal and interest collected per vintage by months on book, as a share of funding.
+
+    Repayments join their loan's origin on ``loan_id``; both sides are
+    already hash-partitioned on it by staging, so the join adds no shuffle
+    of the repayment rows.
+    """
+    origins = _loan_origins(staged)
+    paid = (staged_repayments.join(origins, "loan_id")
+            .select("vintage_month",
+                    months_between_months("repayment_date", "disbursed_date").alias("mob"),
+                    (F.coalesce(F.col("paid_principal"), F.lit(0.0))
+                     + F.coalesce(F.col("paid_interest"), F.lit(0.0))).alias("collected")))
+    per_mob = paid.groupBy("vintage_month", "mob").agg(F.sum("collected").alias("collected"))
+    per_vintage = origins.groupBy("vintage_month").agg(F.sum("funded").alias("vintage_funded"))
+    span = per_mob.groupBy("vintage_month").agg(F.max("mob").alias("max_mob"))
+    grid = (per_vintage.join(span, "vintage_month")
+            .select("vintage_month", "vintage_funded",
+                    F.explode(F.sequence(F.lit(0), F.greatest(F.col("max_mob"), F.lit(0)))).alias("mob")))
+    w = (Window.partitionBy("vintage_month").orderBy("mob")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = per_mob.filter(F.col("mob") < 0).groupBy("vintage_month").agg(F.sum("collected").alias("before"))
+    curve = (grid.join(per_mob, ["vintage_month", "mob"], "left")
+             .join(earlier, "vintage_month", "left")
+             .withColumn("cumulative_collected",
+                         F.sum(F.coalesce(F.col("collected"), F.lit(0.0))).over(w)
+                         + F.coalesce(F.col("before"), F.lit(0.0))))
+    return curve.select("vintage_month", F.col("mob").cast("int").alias("months_on_book"), "cumulative_collected",
+                        pct("cumulative_collected", "vintage_funded").alias("cumulative_collection_rate"))
+
+
+def early_delinquency(staged: DataFrame, first_months: int = 3, min_dpd: int = 30) -> DataFrame:
+    """Per vintage: loan histories 30+ days past due within their first months on book, and their share."""
+    dpd = rules.dpd_bucket("delinquency_status")
+    mob = months_between_months("limit_month", "disbursed_date")
+    flagged = (staged.select("loan_id", "user_id", vintage_month("disbursed_date").alias("vintage_month"),
+                             (mob.between(1, first_months) & (dpd >= min_dpd)).alias("early"))
+               .groupBy("vintage_month", "loan_id", "user_id")
+               .agg(F.max(F.coalesce(F.col("early"), F.lit(False)).cast("int")).alias("early")))
+    agg = flagged.groupBy("vintage_month").agg(F.count(F.lit(1)).alias("loans"),
+                                               F.sum("early").cast("bigint").alias("early_delinquent"))
+    return agg.withColumn("early_delinquency_rate", pct("early_delinquent", "loans"))

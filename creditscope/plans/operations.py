@@ -113,3 +113,14 @@ def repayment_upsert(spark: SparkSession, data_dir: str, t0=DEFAULT_T0, t1=None)
     merged = incremental.repayment_upsert(target, incremental.arrived(raw, "loaded_at", t0, t1))
     return merged.select("repayment_id", "loan_id", "user_id", "repayment_date", "total_paid_amount",
                          "paid_principal", "paid_interest")
+
+
+def vintage_collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative collections of each vintage by months on book."""
+    book = LoanBook(spark, data_dir)
+    return monitoring.vintage_collection_curve(book.staged_snapshots, book.staged_repayments)
+
+
+def early_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans 30+ days past due within three months on book, per vintage."""
+    return monitoring.early_delinquency(LoanBook(spark, data_dir).staged_snapshots)

@@ -72,6 +72,8 @@ DEPENDS: dict[str, list[str]] = {
     "weighted_features": ["clustering_features"],
     "duplicate_deliveries": [],
     "schedule_parse_quarantine": ["staged_snapshots"],
+    "vintage_collection_curve": ["staged_snapshots", "staged_repayments"],
+    "early_delinquency": ["staged_snapshots"],
     "quality_report": ["borrower_upsert", "staged_snapshots", "staged_repayments", "loan_schedules",
                        "repayment_totals", "enriched_loans", "vintage_performance", "risk_segment_performance"],
 }
