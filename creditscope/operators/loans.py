@@ -3,9 +3,9 @@
 Plan shape: staged snapshots are hash-partitioned on ``loan_id``; the
 collapse, the schedule totals and the repayment totals are all keyed on
 ``loan_id``, so their joins need no further shuffle of the loan rows.  Only
-the customer join re-keys loan rows on ``user_id``; adaptive execution
-chooses broadcast or sort-merge from measured sizes and splits the house
-account's hot partition (skew join), so no size is assumed up front.
+the customer join re-keys loan rows on ``user_id``: borrowers holding a
+large share of the book (a house account) are salted over several tasks,
+and adaptive execution picks the join algorithm from measured sizes.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from creditscope.functions import rules
 from creditscope.functions.arith import pct
 from creditscope.functions.dates import vintage_month
+from creditscope.operators.joins import salted_join
 from creditscope.operators.repayments import loan_repayment_totals
 from creditscope.operators.staging import CUSTOMER_COLUMNS
 
@@ -56,9 +57,14 @@ def collapse_snapshots(staged_snapshots: DataFrame) -> DataFrame:
 
 
 def enrich_loans(collapsed: DataFrame, customers: DataFrame, repayment_totals: DataFrame,
-                 schedule_totals: DataFrame) -> DataFrame:
+                 schedule_totals: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
     """The 42-column loan record: customer, schedule and payment totals, revenue, rates and margins.
 
+    ``hot_users`` (a small set of user ids, see ``joins.hot_keys``) spreads the
+    loans of borrowers holding a large share of the book over several tasks
+    of the customer join; without it the join relies on adaptive skew
+    handling alone.
+
     ``customers`` has one row per user (the upserted dimension); loans without
     a customer keep NULL customer columns, segment ``Unknown`` and a NULL net
     margin.  Rates are NULL on a zero or missing divisor; schedule-based rates
@@ -72,10 +78,11 @@ def enrich_loans(collapsed: DataFrame, customers: DataFrame, repayment_totals: D
     paid = loan_repayment_totals(repayment_totals)
     cust = customers.select(*CUSTOMER_COLUMNS)
 
-    loans = (collapsed
-             .join(sched, "loan_id", "left")
-             .join(paid, "loan_id", "left")
-             .join(cust, "user_id", "left"))
+    by_loan = collapsed.join(sched, "loan_id", "left").join(paid, "loan_id", "left")
+    if hot_users is not None:
+        loans = salted_join(by_loan, cust, "user_id", hot_users, spread_by="loan_id")
+    else:
+        loans = by_loan.join(cust, "user_id", "left")
 
     def z(c: str):
         return F.coalesce(F.col(c), F.lit(0.0))

@@ -11,7 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditscope.operators import loans, marts, repayments, schedules, staging
+from pyspark.sql import functions as F
+
+from creditscope.operators import joins, loans, marts, repayments, schedules, staging
 from creditscope.sources.raw import RawTables
 
 
@@ -66,10 +68,16 @@ class LoanBook:
     def collapsed_loans(self) -> DataFrame:
         return loans.collapse_snapshots(self.staged_snapshots)
 
+    @cached_property
+    def hot_users(self) -> DataFrame:
+        """Borrowers holding at least 1% of the snapshot rows (a bounded set, from one column scan)."""
+        return joins.hot_keys(self.raw.snapshots.select(F.col("user_id").cast("string").alias("user_id")),
+                              "user_id")
+
     @cached_property
     def enriched_loans(self) -> DataFrame:
         return loans.enrich_loans(self.collapsed_loans, self.customers, self.repayment_totals,
-                                  self.schedule_totals)
+                                  self.schedule_totals, hot_users=self.hot_users)
 
     @cached_property
     def vintage_performance(self) -> DataFrame:

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditscope.operators import incremental, loans, marts, repayments, schedules, staging
+from creditscope.operators import incremental, joins, loans, marts, repayments, schedules, staging
 from creditscope.operators.incremental import arrived
 from creditscope.plans.book import RawFrames
 from creditscope.session import new_output_dir
-from creditscope.sources.files import path_exists, publish_table
+from creditscope.sources.files import list_folders, path_exists, publish_table
 from creditscope.sources.raw import RawTables
 
 STATE_TABLES = ("customers", "snapshots", "repayments", "schedules", "repayment_totals", "schedule_totals",
@@ -74,7 +74,9 @@ def build_state(raw: RawFrames, last_arrival=None, keep=_lazy) -> PortfolioState
     sched = keep("schedules", schedules.flatten_schedules(snaps))
     stot = keep("schedule_totals", schedules.schedule_totals(sched))
     rtot = keep("repayment_totals", repayments.repayment_totals(reps))
-    enriched = keep("enriched_loans", loans.enrich_loans(loans.collapse_snapshots(snaps), customers, rtot, stot))
+    hot = joins.hot_keys(raw.snapshots.select(F.col("user_id").cast("string").alias("user_id")), "user_id")
+    enriched = keep("enriched_loans", loans.enrich_loans(loans.collapse_snapshots(snaps), customers, rtot, stot,
+                                                         hot_users=hot))
     return PortfolioState(customers, snaps, reps, sched, rtot, stot, enriched,
                           keep("vintage_performance", marts.vintage_performance(enriched)),
                           keep("risk_segment_performance", marts.risk_segment_performance(enriched)),
@@ -189,3 +191,57 @@ def incremental_portfolio_refresh(spark: SparkSession, data_dir: str, t0=DEFAULT
                                   keep=publisher(spark, nxt))
         write_progress(spark, nxt, refreshed.last_arrival)
     return read_state(spark, nxt).enriched_loans.select(*REFRESH_COLUMNS)
+
+
+REPLAY_COLUMNS = ["loan_id", "user_id", "disbursed_date", "funded_amount", "requested_amount", "interest_rate",
+                  "loan_term_months", "last_delinquency_status", "last_positive_capital_balance", "final_status",
+                  "total_charge_off", "net_margin"]
+
+
+def arrival_days(raw: RawFrames) -> list[dt.date]:
+    """Distinct UTC arrival days of all deliveries (a bounded list: one entry per calendar day)."""
+    from creditscope.functions.dates import utc_day
+    days = (raw.snapshots.select(utc_day("loaded_at").alias("d"))
+            .unionByName(raw.repayments.select(utc_day("loaded_at").alias("d")))
+            .unionByName(raw.borrower_updates.select(utc_day("updated_at").alias("d")))
+            .distinct().orderBy("d").collect())
+    return [r["d"] for r in days if r["d"] is not None]
+
+
+def _end_of(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc) \
+        - dt.timedelta(microseconds=1)
+
+
+def replay_daily(spark: SparkSession, raw: RawFrames, work_dir: str) -> PortfolioState:
+    """Apply the refresh once per arrival day, in order, starting from empty tables.
+
+    Each day's state is published under ``work_dir/day=<date>`` with its
+    progress record; a rerun resumes after the last completed day.  The
+    borrower export is loaded with the first day.
+    """
+    days = arrival_days(raw)
+    done = [f[4:] for f in list_folders(spark, work_dir)
+            if f.startswith("day=") and path_exists(spark, f"{work_dir}/{f}/_progress")]
+    state = None
+    if done:
+        last = max(done)
+        state = read_state(spark, f"{work_dir}/day={last}")
+        days = [d for d in days if d.isoformat() > last]
+    for day in days:
+        folder = f"{work_dir}/day={day.isoformat()}"
+        keep = publisher(spark, folder)
+        if state is None:
+            nxt = build_state(raw_slice(raw, None, _end_of(day)), last_arrival=_end_of(day), keep=keep)
+        else:
+            nxt = refresh_state(state, raw_slice(raw, include_borrowers=False), until=_end_of(day), keep=keep)
+        write_progress(spark, folder, nxt.last_arrival)
+        state = read_state(spark, folder)
+    return state
+
+
+def daily_refresh_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Replay the refresh per arrival day over the whole span; return the final ledger's key columns."""
+    work_dir = work_dir or new_output_dir(spark, "daily_refresh_replay")
+    state = replay_daily(spark, raw_frames(spark, data_dir), work_dir)
+    return state.enriched_loans.select(*REPLAY_COLUMNS)

@@ -96,6 +96,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return os.path.exists(path.replace("file://", ""))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    if fs is not None:
+        if not fs.exists(jpath):
+            return []
+        return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
+    local = path.replace("file://", "")
+    return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n))) if os.path.isdir(local) else []
+
+
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   sort_within: Sequence[str] = ()) -> bool:
     """Write ``df`` to ``path`` atomically; skip it if a finished table is already there.

@@ -80,3 +80,25 @@ def test_lookback_is_inclusive(spark):
     assert [r.d for r in kept] == [dt.date(2026, 1, 16)]
     assert incremental.lookback(df, "d", dt.date(2026, 1, 31), 16).count() == 2
     assert incremental.lookback(df, "d", first_load=True).count() == 3
+
+
+def test_daily_replay_reaches_rebuild_and_resumes(spark, tmp_path):
+    from creditscope.plans.book import LoanBook, RawFrames
+    from tests.portfolio_fixture import raw_frames as fixture_frames
+    base = fixture_frames(spark)
+    # Spread the invented deliveries over arrival days: each snapshot arrives the day after its month ends,
+    # each repayment the day after it is made.
+    snaps = base.snapshots.withColumn("loaded_at", F.date_add("limit_month", 1).cast("timestamp"))
+    reps = base.repayments.withColumn("loaded_at", F.date_add(F.to_date("event_date"), 1).cast("timestamp"))
+    raw = RawFrames(snaps, reps, base.borrowers, base.borrower_updates)
+    days = refresh.arrival_days(raw)
+    assert len(days) > 3
+    work = str(tmp_path / "replay")
+    # Stop after two days, then resume.
+    partial = RawFrames(incremental.arrived(snaps, "loaded_at", None, refresh._end_of(days[1])),
+                        incremental.arrived(reps, "loaded_at", None, refresh._end_of(days[1])),
+                        base.borrowers, base.borrower_updates)
+    refresh.replay_daily(spark, partial, work)
+    final = refresh.replay_daily(spark, raw, work)
+    full = LoanBook(spark, raw=raw).enriched_loans
+    assert same(final.enriched_loans.select(*refresh.REPLAY_COLUMNS), full.select(*refresh.REPLAY_COLUMNS))
