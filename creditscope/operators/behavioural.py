@@ -63,6 +63,12 @@ def missing_required_columns(loans: DataFrame) -> list[str]:
     return [c for c in REQUIRED_COLUMNS if c not in loans.columns]
 
 
+def filter_vintages(loans: DataFrame, months: Sequence[str] = DEFAULT_VINTAGES,
+                    date_col: str = "disbursed_date") -> DataFrame:
+    """Loans whose disbursal month (``yyyy-MM``) is one of ``months``."""
+    return loans.filter(month_label(date_col).isin(*months))
+
+
 def npl_with_fallback(loans: DataFrame) -> F.Column:
     """1 when the loan is 90+ days late, read from whichever status column the input has."""
     fields = {f.name: f.dataType for f in loans.schema.fields}
@@ -100,9 +106,8 @@ def behavioural_loans(enriched: DataFrame, months: Sequence[str] | None = DEFAUL
     def paid(name: str):
         return F.coalesce(opt(name), F.lit(0.0)).cast("double")
 
-    df = enriched.withColumn("vintage", month_label("disbursed_date"))
-    if months is not None:
-        df = df.filter(F.col("vintage").isin(*months))
+    df = enriched if months is None else filter_vintages(enriched, months)
+    df = df.withColumn("vintage", month_label("disbursed_date"))
     funded = F.col("funded_amount")
     charged = (rules.charged_off_by_keyword(F.col("final_status"), keywords) if "final_status" in cols
                else F.lit(0).cast("int"))

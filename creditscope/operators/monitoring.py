@@ -69,7 +69,10 @@ def _duplicates(name: str, df: DataFrame, keys: list[str], ignore: tuple[str, ..
     types = dict(df.dtypes)
     values = [c for c in df.columns if c not in keys and c not in ignore]
     key_text = F.concat_ws("|", *[_text(k, types[k]) for k in keys])
-    versions = df.groupBy(*keys, *values).agg(F.count(F.lit(1)).alias("_n"))
+    # A version is identified by a digest of its values (NULL fields omitted consistently), so only
+    # keys and 32-byte digests are shuffled, not the multi-kilobyte schedule texts.
+    digest = F.sha2(F.to_json(F.struct(*values)), 256)
+    versions = df.groupBy(*keys, digest.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy(*keys)
             .agg(F.sum("_n").alias("deliveries"), F.count(F.lit(1)).alias("versions"))
             .filter(F.col("deliveries") > 1)
@@ -83,8 +86,9 @@ def duplicate_deliveries(raw_snapshots: DataFrame, raw_repayments: DataFrame,
                          raw_updates: DataFrame) -> DataFrame:
     """Natural keys delivered more than once; ``conflicting`` when their versions differ.
 
-    Versions compare every column except ``loaded_at``, NULL equal to NULL;
-    rows aggregate per version first, so replays collapse before the shuffle.
+    Versions compare every column except ``loaded_at``, NULL equal to NULL,
+    through a SHA-256 digest of the values; rows aggregate per (key, digest)
+    first, so replays collapse before the shuffle.
     """
     return (_duplicates(rawsrc.SNAPSHOTS, raw_snapshots, ["loan_id", "user_id", "limit_month"])
             .unionByName(_duplicates(rawsrc.REPAYMENTS, raw_repayments, ["repayment_transaction_id"]))
