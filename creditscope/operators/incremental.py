@@ -117,6 +117,11 @@ def refresh_enriched(enriched: DataFrame, staged_snapshots: DataFrame, customers
     return kept.unionByName(rebuilt.select(*enriched.columns))
 
 
+def replace_loans(target: DataFrame, rebuilt: DataFrame, loans_done: DataFrame) -> DataFrame:
+    """Drop every target row of the loans in ``loans_done`` and add their rebuilt rows (possibly none)."""
+    return target.join(loans_done, "loan_id", "left_anti").unionByName(rebuilt.select(*target.columns))
+
+
 def refresh_schedules(schedule_rows: DataFrame, staged_snapshots: DataFrame, touched_loans: DataFrame) -> DataFrame:
     """Replace the instalments of touched loans as a whole."""
     snaps = staged_snapshots.join(touched_loans, "loan_id", "left_semi").select(*SNAPSHOT_COLUMNS)

@@ -102,18 +102,21 @@ def refresh_state(state: PortfolioState, new: RawFrames, until=None, keep=_lazy)
     snaps = keep("snapshots", incremental.snapshot_upsert(state.snapshots, snaps_new, check_conflicts=False))
     reps = keep("repayments", incremental.repayment_upsert(state.repayments, reps_new))
 
-    touched = keep("_touched_loans", staging.type_snapshots(snaps_new).select("loan_id")
-                   .unionByName(staging.type_repayments(reps_new).select("loan_id"))
+    new_snapshot_loans = staging.type_snapshots(snaps_new).select("loan_id").distinct()
+    new_repayment_loans = staging.type_repayments(reps_new).select("loan_id").distinct()
+    touched = keep("_touched_loans", new_snapshot_loans
+                   .unionByName(new_repayment_loans)
                    .unionByName(snaps.join(accepted.select("user_id"), "user_id", "left_semi").select("loan_id"))
                    .distinct())
 
-    sched = keep("schedules", incremental.refresh_schedules(state.schedules, snaps, touched))
-    stot = keep("schedule_totals", staging.replace_groups(
-        state.schedule_totals, schedules.schedule_totals(sched.join(touched, "loan_id", "left_semi")), ["loan_id"]))
-    rtot = keep("repayment_totals", staging.replace_groups(
-        state.repayment_totals,
-        repayments.repayment_totals(reps.join(touched, "loan_id", "left_semi")).select(*state.repayment_totals.columns),
-        ["loan_id"]))
+    # Schedules depend only on a loan's snapshots, repayment totals only on its repayments.
+    sched = keep("schedules", incremental.refresh_schedules(state.schedules, snaps, new_snapshot_loans))
+    stot = keep("schedule_totals", incremental.replace_loans(
+        state.schedule_totals, schedules.schedule_totals(sched.join(new_snapshot_loans, "loan_id", "left_semi")),
+        new_snapshot_loans))
+    rtot = keep("repayment_totals", incremental.replace_loans(
+        state.repayment_totals, repayments.repayment_totals(reps.join(new_repayment_loans, "loan_id", "left_semi")),
+        new_repayment_loans))
     enriched = keep("enriched_loans", incremental.refresh_enriched(state.enriched_loans, snaps, customers, rtot,
                                                                    stot, touched))
     return PortfolioState(customers, snaps, reps, sched, rtot, stot, enriched,
