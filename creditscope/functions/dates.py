@@ -23,7 +23,7 @@ def vintage_month(d: Column | str) -> Column:
 
 
 def month_label(d: Column | str) -> Column:
-    """``yyyy-MM`` label of a date, as used by the notebook-style reports."""
+    """``yyyy-MM`` label of a date, as used by the customer-level reports."""
     return F.date_format(_c(d), "yyyy-MM")
 
 

@@ -6,7 +6,7 @@ keywords (amount = funded minus principal repaid), missing costs are imputed
 from zero-filled parts.  Customer profiles aggregate these loans per user.
 The two bases are never mixed.
 
-Aggregations follow the notebook's conventions: NULL group keys are left
+Customer-level aggregations follow analysis-frame conventions: NULL group keys are left
 out of per-group reports and a sum over no values is 0.
 """
 

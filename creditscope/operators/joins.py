@@ -12,17 +12,16 @@ DEFAULT_SALTS = 32
 
 
 def hot_keys(rows: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of ``rows`` (so at most ``1 / hot_share`` keys).
+    """The ``1 / hot_share`` keys with the most rows: every key holding ``hot_share`` or more is among them.
 
-    One partial aggregation over the key column only; the total comes from a
-    one-row global count, so nothing is collected.
+    One partial aggregation over the key column only, then a bounded top-N
+    (no key can hold a share ``hot_share`` unless it ranks within the first
+    ``1 / hot_share``).  The set only routes rows, so including a few
+    moderately common keys is harmless.
     """
-    keyed = rows.select(key)
-    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("_n") >= F.col("_total") * F.lit(hot_share))
-            .select(key))
+    limit = max(1, int(round(1.0 / hot_share)))
+    counts = rows.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit).select(key)
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, spread_by: str,

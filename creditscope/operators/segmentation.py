@@ -37,23 +37,31 @@ STRUGGLING_ATTEMPTING = "Struggling_Attempting"
 
 
 def impute_features(profiles: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """Replace NULL, NaN and infinite feature values by the exact median of the finite ones."""
-    med = exact_medians(profiles, cols, tiebreak="user_id")
-    one_row = med.groupBy().pivot("feature", list(cols)).agg(F.first("median"))
-    one_row = one_row.select(*[F.col(c).alias(f"_m_{c}") for c in cols])
-    joined = profiles.select("user_id", *cols).crossJoin(F.broadcast(one_row))
-    return joined.select("user_id", *[
-        F.when(finite(c), F.col(c).cast("double")).otherwise(F.col(f"_m_{c}")).alias(c) for c in cols])
+    """Replace NULL, NaN and infinite feature values by the exact median of the finite ones.
+
+    The medians are one bounded row per feature; they enter the projection as literals.
+    """
+    med = {r["feature"]: r["median"] for r in exact_medians(profiles, cols, tiebreak="user_id").collect()}
+    return profiles.select("user_id", *[
+        F.when(finite(c), F.col(c).cast("double")).otherwise(F.lit(med[c]).cast("double")).alias(c)
+        for c in cols])
 
 
 def standardize_features(imputed: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
-    """z-scores with the population deviation; a constant column becomes 0."""
+    """z-scores with the population deviation; a constant column becomes 0.
+
+    Means and deviations are one aggregated row; they enter the projection as literals.
+    """
     stats = imputed.agg(*[F.avg(c).alias(f"_mu_{c}") for c in cols],
-                        *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols])
-    joined = imputed.crossJoin(F.broadcast(stats))
-    return joined.select("user_id", *[
-        F.when(F.col(f"_sd_{c}") > 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}"))
-        .otherwise(F.lit(0.0)).alias(f"z_{c}") for c in cols])
+                        *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols]).first()
+    out = []
+    for c in cols:
+        mu, sd = stats[f"_mu_{c}"], stats[f"_sd_{c}"]
+        if sd is not None and sd > 0:
+            out.append(((F.col(c) - F.lit(mu)) / F.lit(sd)).alias(f"z_{c}"))
+        else:
+            out.append(F.lit(0.0).alias(f"z_{c}"))
+    return imputed.select("user_id", *out)
 
 
 def clustering_features(profiles: DataFrame) -> DataFrame:
@@ -277,12 +285,22 @@ def best_worst_cluster(summary: DataFrame) -> DataFrame:
 ALL = "All"
 
 
+def _zero_filled_grid(df: DataFrame, row_col: str, col_col: str, value: str, out: str) -> DataFrame:
+    """Long-form ``(row, col, value)`` on the full grid of present values, empty cells as 0.
+
+    Pivot on the (small) set of column values, fill zeros, and unpivot back;
+    no pair of rows is ever formed.
+    """
+    labels = sorted(r[0] for r in df.select(col_col).distinct().collect())
+    wide = df.groupBy(row_col).pivot(col_col, labels).agg(F.sum(value)).fillna(0)
+    return wide.unpivot(row_col, labels, col_col, out)
+
+
 def segment_cluster_crosstab(segmented: DataFrame) -> DataFrame:
     """Σ net margin by primary segment × cluster label with ``All`` totals; empty cells are 0.
 
-    ``cube`` computes every cell and total in one aggregation; the grid of
-    present values (segments × labels, both small domains) supplies the
-    zero cells.
+    ``cube`` computes every cell and total in one aggregation; the zero cells
+    of the (segments × labels) grid come from a pivot over the label values.
     """
     cube = (segmented.cube("primary_risk_segment", "cluster_label")
             .agg(F.sum("net_margin").alias("total_net_margin"),
@@ -291,12 +309,8 @@ def segment_cluster_crosstab(segmented: DataFrame) -> DataFrame:
         F.when(F.col("_g").bitwiseAND(2) > 0, F.lit(ALL)).otherwise(F.col("primary_risk_segment")).alias("risk_segment"),
         F.when(F.col("_g").bitwiseAND(1) > 0, F.lit(ALL)).otherwise(F.col("cluster_label")).alias("cluster_label"),
         "total_net_margin")
-    segs = cells.select("risk_segment").distinct()
-    labels = cells.select("cluster_label").distinct()
-    grid = segs.crossJoin(F.broadcast(labels))
-    return (grid.join(cells, ["risk_segment", "cluster_label"], "left")
-            .select("risk_segment", "cluster_label",
-                    F.coalesce(F.col("total_net_margin"), F.lit(0.0)).alias("total_net_margin")))
+    grid = _zero_filled_grid(cells, "risk_segment", "cluster_label", "total_net_margin", "total_net_margin")
+    return grid.select("risk_segment", "cluster_label", F.col("total_net_margin").cast("double"))
 
 
 def profitable_high_risk(segmented: DataFrame, min_band: float = 4.0) -> DataFrame:
@@ -318,13 +332,8 @@ def vintage_cluster_performance(segmented: DataFrame) -> DataFrame:
 
 def vintage_cluster_pivot(perf: DataFrame) -> DataFrame:
     """Customer counts on the full grid of present vintages × labels, zero-filled (long form)."""
-    vint = perf.select("first_vintage").distinct()
-    labels = perf.select("cluster_label").distinct()
-    return (vint.crossJoin(F.broadcast(labels))
-            .join(perf.select("first_vintage", "cluster_label", "customers"),
-                  ["first_vintage", "cluster_label"], "left")
-            .select("first_vintage", "cluster_label",
-                    F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers")))
+    grid = _zero_filled_grid(perf, "first_vintage", "cluster_label", "customers", "customers")
+    return grid.select("first_vintage", "cluster_label", F.col("customers").cast("bigint"))
 
 
 def vintage_cluster_matrix(perf: DataFrame, labels: Sequence[str]) -> DataFrame:

@@ -123,15 +123,15 @@ def borrower_upsert(staged: DataFrame, raw_updates: DataFrame) -> DataFrame:
     return upsert(staged.select(*CUSTOMER_COLUMNS), accepted.select(*CUSTOMER_COLUMNS), ["user_id"])
 
 
-def borrower_upsert_counts(staged: DataFrame, raw_updates: DataFrame) -> DataFrame:
-    """Inserted, replaced and quarantined user counts of a borrower upsert (one row)."""
+def borrower_upsert_counts(staged: DataFrame, raw_updates: DataFrame) -> dict[str, int]:
+    """Inserted, replaced and quarantined user counts of a borrower upsert (three bounded counts)."""
     accepted, conflicts = latest_customer_versions(type_customers(raw_updates))
     known = staged.select("user_id").distinct().withColumn("_known", F.lit(True))
     tagged = accepted.select("user_id").join(known, "user_id", "left")
-    counts = tagged.agg(F.count_if(F.col("_known").isNull()).alias("inserted"),
-                        F.count_if(F.col("_known")).alias("replaced"))
-    q = conflicts.agg(F.countDistinct("user_id").alias("quarantined_users"))
-    return counts.crossJoin(q)
+    row = tagged.agg(F.count_if(F.col("_known").isNull()).alias("inserted"),
+                     F.count_if(F.col("_known")).alias("replaced")).first()
+    quarantined = conflicts.select("user_id").distinct().count()
+    return {"inserted": row["inserted"], "replaced": row["replaced"], "quarantined": quarantined}
 
 
 # --------------------------------------------------------------------------- snapshots
