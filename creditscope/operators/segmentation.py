@@ -183,12 +183,13 @@ def elbow_curve(features: DataFrame, ks: Sequence[int] = range(2, 8), n_init: in
 
 
 def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10,
-                    max_iter: int = 30, cols: Sequence[str] = Z_COLUMNS) -> DataFrame:
+                    max_iter: int = 30, cols: Sequence[str] = Z_COLUMNS, model_path: str | None = None) -> DataFrame:
     """k-means cluster per customer: ``user_id, cluster_id``.
 
     The lowest-cost of ``n_init`` seeded starts is refined to a local optimum,
     then clusters are numbered by descending mean ``net_margin_rate`` of
-    their customers (ties: lower mean ``loss_rate``).
+    their customers (ties: lower mean ``loss_rate``).  With ``model_path``
+    the final centers and the best start's cost are kept there (k rows).
     """
     vectors = _vectors(features.select("user_id", *cols), cols)
     plain = features.select("user_id", *cols).checkpoint(eager=True)
@@ -205,6 +206,11 @@ def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed:
     order = [r["cluster_id"] for r in present]
     renumbered = [centers[j] for j in order]
     final = plain.withColumn("cluster_id", _nearest(cols, renumbered))
+    if model_path:
+        spark = features.sparkSession
+        model = spark.createDataFrame([(i, c, fit.cost) for i, c in enumerate(renumbered)],
+                                      "cluster_id int, center array<double>, best_start_cost double")
+        model.write.mode("overwrite").parquet(model_path)
     return final.select("user_id", "cluster_id")
 
 

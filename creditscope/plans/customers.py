@@ -53,8 +53,9 @@ class CustomerBook:
         """Profiles with cluster id and label; the assignment is computed once per book."""
         if self._segmented is None:
             profiles = self.stored_profiles
+            model_path = f"{new_output_dir(profiles.sparkSession, 'customer_clusters')}/model"
             clusters = segmentation.assign_clusters(self.features, profiles, k=self.k, seed=self.seed,
-                                                    n_init=self.n_init).checkpoint(eager=True)
+                                                    n_init=self.n_init, model_path=model_path).checkpoint(eager=True)
             self._segmented = segmentation.segment_profiles(profiles, clusters)
         return self._segmented
 

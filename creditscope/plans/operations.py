@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from creditscope.operators import incremental, monitoring, schedules, staging
 from creditscope.plans.book import LoanBook
 from creditscope.plans.refresh import DEFAULT_T0, raw_frames
+from creditscope.session import new_output_dir
 from creditscope.sources import raw as rawsrc
+from creditscope.sources.files import publish_table
 from creditscope.sources.raw import RawTables
 
 
@@ -28,14 +30,22 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Natural keys delivered more than once, replays versus conflicting versions."""
+    """Natural keys delivered more than once; conflicting keys are written to a quarantine table."""
     t = RawTables(spark, data_dir)
-    return monitoring.duplicate_deliveries(t.snapshots, t.repayments, t.borrower_updates)
+    path = f"{new_output_dir(spark, 'duplicate_deliveries')}/quarantine"
+    dups = monitoring.duplicate_deliveries(t.snapshots, t.repayments, t.borrower_updates)
+    publish_table(dups, path)
+    everything = spark.read.parquet(path)
+    everything.filter(F.col("conflicting")).write.parquet(f"{path}_conflicting")
+    return everything.select(*dups.columns)
 
 
 def schedule_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loans whose chosen schedule cannot be fully read, with the reason."""
-    return schedules.schedule_problems(LoanBook(spark, data_dir).staged_snapshots)
+    """Loans whose chosen schedule cannot be fully read, written to a quarantine table."""
+    path = f"{new_output_dir(spark, 'schedule_parse_quarantine')}/quarantine"
+    problems = schedules.schedule_problems(LoanBook(spark, data_dir).staged_snapshots)
+    publish_table(problems, path)
+    return spark.read.parquet(path).select(*problems.columns)
 
 
 def snapshot_dpd_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +112,9 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, t0=DEFAULT_T0, t1=None)
     raw = raw_frames(spark, data_dir).snapshots
     target = incremental.stage_snapshots_for_merge(incremental.arrived(raw, "loaded_at", None, t0))
     merged = incremental.snapshot_upsert(target, incremental.arrived(raw, "loaded_at", t0, t1))
-    return merged.select("loan_id", "user_id", "limit_month", "delinquency_status", "funded_amount",
+    path = f"{new_output_dir(spark, 'snapshot_upsert')}/staged_snapshots"
+    publish_table(merged, path)
+    return spark.read.parquet(path).select("loan_id", "user_id", "limit_month", "delinquency_status", "funded_amount",
                          "last_delinquency_status", "is_latest_snapshot", "snapshot_number", "_unique_id")
 
 
@@ -111,7 +123,9 @@ def repayment_upsert(spark: SparkSession, data_dir: str, t0=DEFAULT_T0, t1=None)
     raw = raw_frames(spark, data_dir).repayments
     target = staging.stage_repayments(incremental.arrived(raw, "loaded_at", None, t0))
     merged = incremental.repayment_upsert(target, incremental.arrived(raw, "loaded_at", t0, t1))
-    return merged.select("repayment_id", "loan_id", "user_id", "repayment_date", "total_paid_amount",
+    path = f"{new_output_dir(spark, 'repayment_upsert')}/staged_repayments"
+    publish_table(merged, path)
+    return spark.read.parquet(path).select("repayment_id", "loan_id", "user_id", "repayment_date", "total_paid_amount",
                          "paid_principal", "paid_interest")
 
 

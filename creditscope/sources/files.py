@@ -108,22 +108,29 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  sort_within: Sequence[str] = ()) -> bool:
-    """Write ``df`` to ``path`` atomically; skip it if a finished table is already there.
+                  sort_within: Sequence[str] = (), replace: bool = False) -> bool:
+    """Write ``df`` to ``path`` atomically; returns True when this call wrote the table.
 
     The rows go to a fresh sibling staging folder first, which is then renamed
-    to ``path``.  Returns True when this call wrote the table.
+    to ``path``.  A finished table already at ``path`` is kept (resuming a
+    stopped run) unless ``replace`` is set, in which case it is renamed aside
+    to ``<path>.replaced-<id>`` (never deleted) just before the new one moves in.
     """
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if path_exists(spark, path) and not replace:
         return False
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    run = uuid.uuid4().hex[:12]
+    staging = f"{path.rstrip('/')}.staging-{run}"
     write_table(df, staging, partition_by, sort_within)
     fs, src, jvm = _hadoop_fs(spark, staging)
     if fs is not None:
         dst = jvm.org.apache.hadoop.fs.Path(path)
+        if fs.exists(dst):
+            fs.rename(dst, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}"))
         if not fs.rename(src, dst):
             raise RuntimeError(f"could not publish {path}")
     else:
+        if os.path.exists(path):
+            os.rename(path, f"{path.rstrip('/')}.replaced-{run}")
         os.rename(staging, path)
     return True

@@ -42,3 +42,12 @@ def test_publish_is_atomic_and_skips_finished(spark, tmp_path):
     assert publish_table(df, path) is True
     assert publish_table(spark.range(9), path) is False
     assert spark.read.parquet(path).count() == 5
+
+
+def test_publish_replace_keeps_the_old_table_aside(spark, tmp_path):
+    path = str(tmp_path / "r")
+    publish_table(spark.range(3), path)
+    assert publish_table(spark.range(7), path, replace=True) is True
+    assert spark.read.parquet(path).count() == 7
+    aside = [p for p in tmp_path.iterdir() if p.name.startswith("r.replaced-")]
+    assert len(aside) == 1 and spark.read.parquet(str(aside[0])).count() == 3
