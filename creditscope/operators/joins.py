@@ -12,16 +12,15 @@ DEFAULT_SALTS = 32
 
 
 def hot_keys(rows: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """The ``1 / hot_share`` keys with the most rows: every key holding ``hot_share`` or more is among them.
+    """Keys holding at least ``hot_share`` of ``rows`` (so at most ``1 / hot_share`` keys).
 
-    One partial aggregation over the key column only, then a bounded top-N
-    (no key can hold a share ``hot_share`` unless it ranks within the first
-    ``1 / hot_share``).  The set only routes rows, so including a few
-    moderately common keys is harmless.
+    One partial aggregation over the key column only; the total row count is
+    a scalar subquery, so the plan stays lazy and nothing is collected.
     """
-    limit = max(1, int(round(1.0 / hot_share)))
-    counts = rows.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(key)).limit(limit).select(key)
+    keyed = rows.select(key)
+    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
+    counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.filter(F.col("_n") >= total.scalar() * F.lit(hot_share)).select(key)
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, hot: DataFrame, spread_by: str,

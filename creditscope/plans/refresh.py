@@ -50,7 +50,7 @@ class PortfolioState:
 
 def raw_slice(raw: RawFrames, after=None, until=None, include_borrowers: bool = True) -> RawFrames:
     """Raw rows that arrived in ``(after, until]``; the borrower export belongs to the first load only."""
-    borrowers = raw.borrowers if include_borrowers else raw.borrowers.limit(0)
+    borrowers = raw.borrowers if include_borrowers else raw.borrowers.filter(F.lit(False))
     return RawFrames(arrived(raw.snapshots, "loaded_at", after, until),
                      arrived(raw.repayments, "loaded_at", after, until),
                      borrowers,

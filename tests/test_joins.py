@@ -13,8 +13,7 @@ def test_salted_join_equals_plain_join(spark):
     dim = spark.createDataFrame([("h", 1.0), ("u0", 2.0), ("u1", 3.0), ("u2", 4.0), ("u3", 5.0), ("u4", 6.0)],
                                 "user_id string, cac double")
     hot = hot_keys(fact, "user_id", 0.25)
-    keys = [r.user_id for r in hot.collect()]
-    assert keys[0] == "h" and len(keys) <= 4
+    assert [r.user_id for r in hot.collect()] == ["h"]
     got = salted_join(fact, dim, "user_id", hot, spread_by="loan_id", salts=8)
     want = fact.join(dim, "user_id", "left")
     assert_same_rows([tuple(r) for r in got.select(*want.columns).collect()], [tuple(r) for r in want.collect()])
@@ -23,5 +22,6 @@ def test_salted_join_equals_plain_join(spark):
 
 
 def test_hot_key_count_is_bounded(spark):
-    df = spark.range(1000).select((F.col("id") % 500).cast("string").alias("k"))
-    assert hot_keys(df, "k", 0.01).count() == 100
+    df = spark.range(1000).select((F.col("id") % 50).cast("string").alias("k"))
+    assert hot_keys(df, "k", 0.01).count() <= 100
+    assert hot_keys(df, "k", 0.05).count() == 0
