@@ -162,10 +162,9 @@ def vintage_loss_curve(staged: DataFrame) -> DataFrame:
 
 def par_by_vintage(staged: DataFrame) -> DataFrame:
     """Outstanding balance of each vintage by PAR bucket, from each loan's latest snapshot."""
-    latest = snapshot_dpd_codes(staged.filter(F.col("is_latest_snapshot") == 1)).join(
-        staged.filter(F.col("is_latest_snapshot") == 1).select("_unique_id", "disbursed_date", "capital_balance"),
-        "_unique_id")
-    cells = (latest.groupBy(vintage_month("disbursed_date").alias("vintage_month"), "par_bucket")
+    latest = staged.filter(F.col("is_latest_snapshot") == 1)
+    cells = (latest.groupBy(vintage_month("disbursed_date").alias("vintage_month"),
+                            rules.par_bucket(rules.dpd_bucket("delinquency_status")).alias("par_bucket"))
              .agg(F.count(F.lit(1)).alias("loans"),
                   F.sum(F.coalesce(F.col("capital_balance"), F.lit(0.0))).alias("balance")))
     total = F.sum("balance").over(Window.partitionBy("vintage_month"))

@@ -17,10 +17,9 @@ from creditscope.sources.raw import RawTables
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns and business-date range of each raw table."""
-    t = RawTables(spark, data_dir)
-    return monitoring.load_summary({rawsrc.SNAPSHOTS: t.snapshots, rawsrc.REPAYMENTS: t.repayments,
-                                    rawsrc.BORROWERS: t.borrowers, rawsrc.BORROWER_UPDATES: t.borrower_updates})
+    """Rows, columns and business-date range of each raw table, as delivered (all its columns)."""
+    names = (rawsrc.SNAPSHOTS, rawsrc.REPAYMENTS, rawsrc.BORROWERS, rawsrc.BORROWER_UPDATES)
+    return monitoring.load_summary({n: spark.read.parquet(rawsrc.table_path(data_dir, n)) for n in names})
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH l AS (
     SELECT CAST(date_trunc('month', s.disbursed_date) AS DATE) AS vintage_month, c.par_bucket,
            COALESCE(s.capital_balance, 0) AS bal
-    FROM staged_snapshots s JOIN snapshot_dpd_codes c USING (_unique_id)
+    FROM snapshot_dpd_codes c JOIN staged_snapshots s
+         ON s.loan_id = c.loan_id AND s.user_id = c.user_id AND s.limit_month = c.limit_month
     WHERE s.is_latest_snapshot = 1
 ),
 g AS (SELECT vintage_month, par_bucket, count(*) AS loans, sum(bal) AS balance FROM l GROUP BY ALL)
