@@ -94,7 +94,8 @@ def snapshot_upsert(target: DataFrame, raw_batch: DataFrame, check_conflicts: bo
 def repayment_upsert(target: DataFrame, raw_batch: DataFrame) -> DataFrame:
     """Merge newly arrived repayment rows into staged repayments on ``repayment_id``."""
     batch = staging.stage_repayments(raw_batch, keep_loaded_at="loaded_at" in target.columns)
-    return upsert(target, batch, ["repayment_id"])
+    # Transaction ids are never NULL.
+    return upsert(target, batch, ["repayment_id"], null_safe=False)
 
 
 def stage_snapshots_for_merge(raw: DataFrame) -> DataFrame:

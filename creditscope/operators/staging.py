@@ -91,17 +91,22 @@ def latest_customer_versions(typed_updates: DataFrame) -> tuple[DataFrame, DataF
     return accepted, conflicts
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+def upsert(target: DataFrame, updates: DataFrame, keys: list[str], null_safe: bool = True) -> DataFrame:
     """Replace matched rows and insert new ones; nothing is deleted.
 
-    Both sides must hold at most one row per key.  One null-safe full outer
-    join on the keys: each side is read and shuffled once, and a row takes
-    the update's values wherever an update exists.
+    Both sides must hold at most one row per key.  One full outer join on the
+    keys: each side is read and shuffled at most once, and a row takes the
+    update's values wherever an update exists.  Keys match null-safely unless
+    ``null_safe`` is off for keys that are never NULL; plain equality lets an
+    update side already partitioned on the key keep its partitioning.
     """
     cols = target.columns
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
     u = updates.select(*[F.col(c).alias(f"_u_{c}") for c in cols], F.lit(True).alias("_u_present"))
-    cond = [F.col(f"_t_{k}").eqNullSafe(F.col(f"_u_{k}")) for k in keys]
+    if null_safe:
+        cond = [F.col(f"_t_{k}").eqNullSafe(F.col(f"_u_{k}")) for k in keys]
+    else:
+        cond = [F.col(f"_t_{k}") == F.col(f"_u_{k}") for k in keys]
     present = F.coalesce(F.col("_u_present"), F.lit(False))
     return (t.join(u, cond, "full")
             .select(*[F.when(present, F.col(f"_u_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols]))
@@ -120,7 +125,8 @@ def replace_groups(target: DataFrame, updates: DataFrame, keys: list[str]) -> Da
 def borrower_upsert(staged: DataFrame, raw_updates: DataFrame) -> DataFrame:
     """Apply the borrower change feed to the staged dimension (see ``latest_customer_versions``)."""
     accepted, _ = latest_customer_versions(type_customers(raw_updates))
-    return upsert(staged.select(*CUSTOMER_COLUMNS), accepted.select(*CUSTOMER_COLUMNS), ["user_id"])
+    # User ids are never NULL in the borrower tables.
+    return upsert(staged.select(*CUSTOMER_COLUMNS), accepted.select(*CUSTOMER_COLUMNS), ["user_id"], null_safe=False)
 
 
 def borrower_upsert_counts(staged: DataFrame, raw_updates: DataFrame) -> dict[str, int]:
