@@ -214,3 +214,31 @@ def cac_double_count(enriched: DataFrame) -> DataFrame:
                 F.sum("cac_amount").alias("cac_charged")))
     return (agg.filter(F.col("loan_rows") > 1)
             .withColumn("cac_excess", F.col("cac_charged") - F.col("cac_per_customer")))
+
+
+def channel_unit_economics(enriched: DataFrame) -> DataFrame:
+    """Ledger economics per acquisition channel: volume, acquisition cost, revenue, losses and margins.
+
+    CAC is counted once per customer here (``customer_cac``) beside the
+    ledger's per-loan sum, so repeat borrowing does not inflate a channel's cost.
+    """
+    per_user = (enriched.groupBy("acquisition_channel", "user_id")
+                .agg(F.max("cac_amount").alias("_cac"), F.count(F.lit(1)).alias("_rows")))
+    users = per_user.groupBy("acquisition_channel").agg(F.count(F.lit(1)).alias("customers"),
+                                                        F.sum("_cac").alias("customer_cac"))
+    loans = enriched.groupBy("acquisition_channel").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("funded_amount").alias("total_funded"),
+        F.sum("cac_amount").alias("ledger_cac"),
+        F.sum("total_revenue").alias("total_revenue"),
+        F.sum("total_charge_off").alias("total_charge_off"),
+        F.sum("net_margin").alias("total_net_margin"))
+    out = loans.join(users, loans["acquisition_channel"].eqNullSafe(users["acquisition_channel"])).select(
+        loans["acquisition_channel"], "loans", "customers", "total_funded", "customer_cac", "ledger_cac",
+        "total_revenue", "total_charge_off", "total_net_margin")
+    return out.withColumns({
+        "cac_per_customer": ratio("customer_cac", "customers"),
+        "revenue_to_cac": ratio("total_revenue", "customer_cac"),
+        "loss_rate": pct("total_charge_off", "total_funded"),
+        "net_margin_rate": pct("total_net_margin", "total_funded"),
+    })

@@ -74,6 +74,7 @@ DEPENDS: dict[str, list[str]] = {
     "schedule_parse_quarantine": ["staged_snapshots"],
     "vintage_collection_curve": ["staged_snapshots", "staged_repayments"],
     "early_delinquency": ["staged_snapshots"],
+    "channel_unit_economics": ["enriched_loans"],
     "quality_report": ["borrower_upsert", "staged_snapshots", "staged_repayments", "loan_schedules",
                        "repayment_totals", "enriched_loans", "vintage_performance", "risk_segment_performance"],
 }

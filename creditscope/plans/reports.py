@@ -71,3 +71,8 @@ def npl_balance_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def cac_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acquisition cost charged repeatedly to repeat borrowers."""
     return reports.cac_double_count(LoanBook(spark, data_dir).enriched_loans)
+
+
+def channel_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger economics per acquisition channel."""
+    return reports.channel_unit_economics(LoanBook(spark, data_dir).enriched_loans)
