@@ -245,3 +245,42 @@ def early_delinquency(staged: DataFrame, first_months: int = 3, min_dpd: int = 3
     agg = flagged.groupBy("vintage_month").agg(F.count(F.lit(1)).alias("loans"),
                                                F.sum("early").cast("bigint").alias("early_delinquent"))
     return agg.withColumn("early_delinquency_rate", pct("early_delinquent", "loans"))
+
+
+def cohort_repeat_borrowing(staged: DataFrame, customers: DataFrame, hot_users: DataFrame | None = None) -> DataFrame:
+    """Share of each acquisition cohort that has taken a second loan, by months since acquisition.
+
+    A borrower's second loan is found without ranking loans per borrower:
+    the earliest loan comes from one partial aggregation, the earliest later
+    loan from a second one after joining the first back (salted for hot
+    borrowers), so a borrower with a large share of the book is never one task.
+    """
+    from creditscope.operators.joins import salted_join
+    loans = (staged.filter(F.col("snapshot_number") == 1)
+             .select("user_id", "loan_id", "disbursed_date").dropDuplicates(["user_id", "loan_id"]))
+    first = loans.groupBy("user_id").agg(F.min(F.struct("disbursed_date", "loan_id")).alias("_first"))
+    with_first = (salted_join(loans, first, "user_id", hot_users, spread_by="loan_id", how="inner")
+                  if hot_users is not None else loans.join(first, "user_id"))
+    second = (with_first.filter(F.struct("disbursed_date", "loan_id") > F.col("_first"))
+              .groupBy("user_id").agg(F.min("disbursed_date").alias("second_date")))
+    cohort = (customers.filter(F.col("acquisition_date").isNotNull())
+              .select("user_id", vintage_month("acquisition_date").alias("cohort_month"))
+              .join(second, "user_id", "left")
+              .withColumn("m", months_between_months("second_date", "cohort_month")))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"),
+                                               F.max("m").alias("max_m"))
+    per_m = (cohort.filter(F.col("m").isNotNull()).groupBy("cohort_month", "m")
+             .agg(F.count(F.lit(1)).alias("_n")))
+    grid = sizes.select("cohort_month", "customers",
+                        F.explode(F.sequence(F.lit(0), F.greatest(F.coalesce(F.col("max_m"), F.lit(0)),
+                                                                  F.lit(0)))).alias("months_since_acquisition"))
+    early = per_m.filter(F.col("m") < 0).groupBy("cohort_month").agg(F.sum("_n").alias("_before"))
+    w = (Window.partitionBy("cohort_month").orderBy("months_since_acquisition")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = (grid.join(per_m.withColumnRenamed("m", "months_since_acquisition"),
+                     ["cohort_month", "months_since_acquisition"], "left")
+           .join(early, "cohort_month", "left")
+           .withColumn("repeat_customers", (F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(w)
+                                            + F.coalesce(F.col("_before"), F.lit(0))).cast("bigint")))
+    return out.select("cohort_month", F.col("months_since_acquisition").cast("int"), "customers",
+                      "repeat_customers", pct("repeat_customers", "customers").alias("repeat_share"))

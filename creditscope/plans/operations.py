@@ -137,3 +137,9 @@ def vintage_collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans 30+ days past due within three months on book, per vintage."""
     return monitoring.early_delinquency(LoanBook(spark, data_dir).staged_snapshots)
+
+
+def cohort_repeat_borrowing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each acquisition cohort with a second loan, by months since acquisition."""
+    book = LoanBook(spark, data_dir)
+    return monitoring.cohort_repeat_borrowing(book.staged_snapshots, book.customers, book.hot_users)
