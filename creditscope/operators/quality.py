@@ -93,10 +93,29 @@ def _violations(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
         F.col("violations").cast("bigint"))
 
 
+def _not_null_counts(table: str, df: DataFrame, checks: list[Check]) -> DataFrame:
+    """All not-null checks of one table in a single aggregation pass."""
+    counts = df.agg(*[F.count_if(F.col(c.columns[0]).isNull()).alias(f"_{i}") for i, c in enumerate(checks)])
+    rows = F.array(*[F.struct(F.lit(c.name).alias("check_name"), F.lit(table).alias("table_name"),
+                              F.lit(c.columns[0]).alias("column_name"), F.lit(c.kind).alias("kind"),
+                              F.col(f"_{i}").cast("bigint").alias("violations"))
+                     for i, c in enumerate(checks)])
+    return counts.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def quality_report(tables: dict[str, DataFrame], checks: Iterable[Check] = DECLARED_CHECKS) -> DataFrame:
-    """One row per check with its violation count (unique: distinct duplicated keys; others: rows)."""
-    parts = [_violations(c, tables) for c in checks if c.table in tables
-             and (c.parent is None or c.parent in tables)]
+    """One row per check with its violation count (unique: distinct duplicated keys; others: rows).
+
+    The not-null checks of a table share one scan; each unique and
+    relationship check is one aggregation or anti join.
+    """
+    wanted = [c for c in checks if c.table in tables and (c.parent is None or c.parent in tables)]
+    parts = []
+    for table in dict.fromkeys(c.table for c in wanted):
+        nn = [c for c in wanted if c.table == table and c.kind == "not_null"]
+        if nn:
+            parts.append(_not_null_counts(table, tables[table], nn))
+    parts += [_violations(c, tables) for c in wanted if c.kind != "not_null"]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
