@@ -103,18 +103,21 @@ def snapshot_dpd_codes(staged: DataFrame) -> DataFrame:
                          rules.par_bucket(dpd).alias("par_bucket"))
 
 
-def delinquency_roll_rates(staged: DataFrame) -> DataFrame:
+def delinquency_roll_rates(staged: DataFrame, by_vintage: bool = False) -> DataFrame:
     """Transitions between consecutive snapshots of each loan history, as counts and roll rates.
 
     The window is keyed on (loan_id, user_id), which the staged table's
-    ``loan_id`` partitioning already satisfies: no extra shuffle.
+    ``loan_id`` partitioning already satisfies: no extra shuffle.  With
+    ``by_vintage`` the transitions are also split by origination month.
     """
     w = Window.partitionBy("loan_id", "user_id").orderBy("limit_month")
     status = F.coalesce(F.col("delinquency_status"), F.lit("Unknown"))
-    pairs = (staged.select(status.alias("from_status"), F.lead(status).over(w).alias("to_status"))
+    groups = [vintage_month("disbursed_date").alias("vintage_month")] if by_vintage else []
+    pairs = (staged.select(*groups, status.alias("from_status"), F.lead(status).over(w).alias("to_status"))
              .filter(F.col("to_status").isNotNull()))
-    counts = pairs.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))
-    leaving = F.sum("transitions").over(Window.partitionBy("from_status"))
+    keys = (["vintage_month"] if by_vintage else []) + ["from_status", "to_status"]
+    counts = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("transitions"))
+    leaving = F.sum("transitions").over(Window.partitionBy(*keys[:-1]))
     return counts.withColumn("roll_rate", pct("transitions", leaving))
 
 

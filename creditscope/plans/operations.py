@@ -143,3 +143,8 @@ def cohort_repeat_borrowing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each acquisition cohort with a second loan, by months since acquisition."""
     book = LoanBook(spark, data_dir)
     return monitoring.cohort_repeat_borrowing(book.staged_snapshots, book.customers, book.hot_users)
+
+
+def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month roll rates split by origination month."""
+    return monitoring.delinquency_roll_rates(LoanBook(spark, data_dir).staged_snapshots, by_vintage=True)

@@ -75,6 +75,7 @@ DEPENDS: dict[str, list[str]] = {
     "vintage_collection_curve": ["staged_snapshots", "staged_repayments"],
     "early_delinquency": ["staged_snapshots"],
     "channel_unit_economics": ["enriched_loans"],
+    "vintage_roll_rates": ["staged_snapshots"],
     "cohort_repeat_borrowing": ["staged_snapshots", "borrower_upsert"],
     "quality_report": ["borrower_upsert", "staged_snapshots", "staged_repayments", "loan_schedules",
                        "repayment_totals", "enriched_loans", "vintage_performance", "risk_segment_performance"],
