@@ -9,6 +9,7 @@ longest text.
 from __future__ import annotations
 
 import hashlib
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -41,7 +42,11 @@ def _powers(base: np.uint64) -> np.ndarray:
 def _tables() -> dict[str, np.ndarray]:
     if not _TABLES:
         codes = np.arange(256, dtype=np.uint8)
-        _TABLES["space"] = np.isin(codes, [9, 10, 11, 12, 13, 32])
+        space = _TABLES["space"] = np.isin(codes, [9, 10, 11, 12, 13, 32])
+        letter = (codes >= 128) | np.isin(codes, np.frombuffer(string.ascii_letters.encode() + string.digits.encode(), np.uint8))
+        _TABLES["word"] = (~space).astype(np.uint8)
+        _TABLES["letters"] = letter.astype(np.uint8)
+        _TABLES["letters or marks"] = np.where(space, 0, np.where(letter, 1, 2)).astype(np.uint8)
         _TABLES["lower"] = np.where((codes >= 65) & (codes <= 90), codes + 32, codes).astype(np.uint64) + np.uint64(1)
         _TABLES["power"] = _powers(_BASE)
         _TABLES["inverse"] = _powers(np.uint64(pow(int(_BASE), -1, 1 << 64)))
@@ -86,8 +91,12 @@ def _pieces(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
         low = high
 
 
-def words(texts: pa.Array) -> Words:
-    """Hash and place of every word of a string column."""
+def words(texts: pa.Array, kind: str = "word") -> Words:
+    """Hash and place of every word of a string column.
+
+    Kind ``letters`` leaves out ASCII punctuation, which then parts words like
+    white space; with ``letters or marks`` runs of it are words of their own.
+    """
     t = _tables()
     data, starts = text_bytes(texts)
     hashes, begins, ends = [], [], []
@@ -99,15 +108,12 @@ def words(texts: pa.Array) -> Words:
             begins.append(np.array([low]))
             ends.append(np.array([high]))
             continue
-        solid = ~t["space"][piece]
-        opens = solid.copy()
-        opens[1:] &= ~solid[:-1]
-        inner = starts[np.searchsorted(starts, low):np.searchsorted(starts, high)] - low
-        opens[inner] = solid[inner]
-        begin = np.flatnonzero(opens)
-        closes = solid.copy()
-        closes[:-1] &= ~solid[1:] | opens[1:]
-        end = np.flatnonzero(closes) + 1
+        codes = t[kind][piece]
+        changes = np.ones(len(piece) + 1, bool)
+        np.not_equal(codes[1:], codes[:-1], out=changes[1:-1])
+        changes[starts[np.searchsorted(starts, low):np.searchsorted(starts, high)] - low] = True
+        begin = np.flatnonzero(changes[:-1] & (codes > 0))
+        end = np.flatnonzero(changes[1:] & (codes > 0)) + 1
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(t["lower"][piece] * t["power"][:len(piece)], out=total[1:])
         hashes.append(mix((total[end] - total[begin]) * t["inverse"][begin]))
