@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditscope.llm import postings
 from creditscope.llm.components import connected_components
 from creditscope.llm.tables import checkpointed, read_table, stored
 from creditscope.llm.words import binary_column, distinct_shingles, slices, words
@@ -34,7 +35,6 @@ from creditscope.llm.words import binary_column, distinct_shingles, slices, word
 SHINGLE_WORDS = 5
 PERCENT = 80
 MOST_MATCHES = 6
-_HELD = 4_000_000   # shingles that a task holds before it passes them on
 
 
 def _least_overlap(n: np.ndarray) -> np.ndarray:
@@ -50,47 +50,27 @@ def _set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "n_shingles"])
 
 
-def _postings(ranges: int):
-    """Shingles and their documents, packed in one row for each range of hashes."""
-    def packed(values: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-        value, doc = np.concatenate(values), np.concatenate(ids)
-        part = (((value >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.uint32)
-        order = np.argsort(part, kind="stable")
-        first = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=ranges))])
-        base = int(doc.min())
-        narrow = np.uint32 if int(doc.max()) - base < 1 << 32 else np.uint64
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.full(ranges, base)),
-             binary_column(value[order], first), binary_column((doc - base).astype(narrow)[order], first)],
-            ["part", "base", "shingles", "docs"])
-
+def _entries(ranges: int):
+    """The shingles of all documents as packed index entries."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, ids, held = [], [], 0
         for batch in batches:
             for part in slices(batch):
                 value, first = distinct_shingles(words(part.column("text")), SHINGLE_WORDS)
-                if len(value):
-                    values.append(value)
-                    ids.append(np.repeat(part.column("doc_id").to_numpy(), np.diff(first)))
-                    held += len(value)
-                if held >= _HELD:
-                    yield packed(values, ids)
+                values.append(value)
+                ids.append(np.repeat(part.column("doc_id").to_numpy(), np.diff(first)))
+                held += len(value)
+                if held >= postings.HELD:
+                    yield postings.pack(np.concatenate(values), np.concatenate(ids), None, ranges)
                     values, ids, held = [], [], 0
         if held:
-            yield packed(values, ids)
+            yield postings.pack(np.concatenate(values), np.concatenate(ids), None, ranges)
     return run
 
 
 def _repeated(rows: pa.Table) -> pa.Table:
     """Of one range of hashes: the shingles that occur again, by document, with their frequency classes."""
-    value = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["shingles"]])
-    docs = []
-    for base, packed, shingles in zip(rows["base"].to_pylist(), rows["docs"], rows["shingles"]):
-        data, n = packed.as_buffer(), shingles.as_buffer().size // 8
-        docs.append(np.frombuffer(data, np.uint32 if data.size == 4 * n else np.uint64).astype(np.int64) + base)
-    doc = np.concatenate(docs)
-    order = np.argsort(value, kind="stable")
-    value, doc = value[order], doc[order]
+    value, doc, _ = postings.unpack(rows)
     edge = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1], [True]]))
     count = np.repeat(np.diff(edge), np.diff(edge))
     again = count > 1
@@ -190,7 +170,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     sizes = texts.mapInArrow(_set_sizes, "doc_id long, n_shingles long")
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     repeated = (texts.filter("doc_id is not null")
-                .mapInArrow(_postings(ranges), "part int, base long, shingles binary, docs binary")
+                .mapInArrow(_entries(ranges), postings.SCHEMA)
                 .groupBy("part").applyInArrow(_repeated, "doc_id long, shingles binary, classes binary"))
     by_document = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("shingles", "classes")).alias("found"))
     sizes = checkpointed(sizes)
