@@ -128,42 +128,36 @@ def _nearest(cols: Sequence[str], centers: list[list[float]]) -> Column:
     return F.array_min(F.array(*cands))["j"].cast("int")
 
 
-def _squared_distance(cols: Sequence[str], center_cols: Sequence[str]) -> Column:
-    d = None
-    for col, cc in zip(cols, center_cols):
-        term = (F.col(col) - F.col(cc)) * (F.col(col) - F.col(cc))
-        d = term if d is None else d + term
-    return d
+def _least_distance(cols: Sequence[str], centers: list[list[float]]) -> Column:
+    """Squared distance to the nearest center."""
+    return F.array_min(F.array(*[sum(((F.col(col) - F.lit(x)) * (F.col(col) - F.lit(x)) for col, x in zip(cols, c)), F.lit(0.0))
+                                 for c in centers]))
 
 
-def lloyd_refine(features: DataFrame, cols: Sequence[str], centers: list[list[float]],
-                 max_rounds: int = 50) -> tuple[DataFrame, list[list[float]]]:
-    """Alternate nearest-center assignment and mean update until the centers stop moving.
+def lloyd_refine(features: DataFrame, cols: Sequence[str],
+                 centers: list[list[float]]) -> tuple[DataFrame, list[list[float]], float]:
+    """Alternate nearest-center assignment and mean update until no row changes its cluster.
 
-    The result is a local optimum: every row is nearest to the mean of its
-    own cluster.  Each round is one distributed aggregation returning k means.
+    Returns the assignment, the mean of each cluster and the sum of squared
+    distances to them.  Every row is then nearest to the mean of its own
+    cluster.  Each round is one distributed aggregation returning k means and
+    the number of rows that moved.  The cost falls with every move, so the
+    rounds end; should rounding bring back earlier centers, that is an error.
     """
-    for _ in range(max_rounds):
-        assigned = features.withColumn("cluster_id", _nearest(cols, centers))
-        rows = assigned.groupBy("cluster_id").agg(*[F.avg(c).alias(c) for c in cols]).collect()
+    before, seen = None, set()
+    while True:
+        nearest = _nearest(cols, centers)
+        moved = F.count_if(nearest != _nearest(cols, before)) if before else F.count(F.lit(1))
+        rows = (features.groupBy(nearest.alias("cluster_id"))
+                .agg(moved.alias("moved"), F.sum(_least_distance(cols, centers)).alias("cost"),
+                     *[F.avg(c).alias(c) for c in cols]).collect())
+        if not sum(r["moved"] for r in rows):
+            return features.withColumn("cluster_id", nearest), centers, float(sum(r["cost"] for r in rows))
         means = {r["cluster_id"]: [float(r[c]) for c in cols] for r in rows}
-        new = [means.get(j, centers[j]) for j in range(len(centers))]
-        if new == centers:
-            break
-        centers = new
-    return features.withColumn("cluster_id", _nearest(cols, centers)), centers
-
-
-def within_cluster_cost(assigned: DataFrame, cols: Sequence[str], centers: list[list[float]]) -> Column:
-    """Squared distance of each row to its cluster's center (for a sum over rows)."""
-    expr = None
-    for j, c in enumerate(centers):
-        d = None
-        for col, x in zip(cols, c):
-            term = (F.col(col) - F.lit(x)) * (F.col(col) - F.lit(x))
-            d = term if d is None else d + term
-        expr = F.when(F.col("cluster_id") == j, d) if expr is None else expr.when(F.col("cluster_id") == j, d)
-    return expr
+        before, centers = centers, [means.get(j, centers[j]) for j in range(len(centers))]
+        if str(centers) in seen:
+            raise RuntimeError("k-means does not settle: rows move between equally near centers")
+        seen.add(str(centers))
 
 
 def elbow_curve(features: DataFrame, ks: Sequence[int] = range(2, 8), n_init: int = 10, seed: int = 42,
@@ -176,9 +170,7 @@ def elbow_curve(features: DataFrame, ks: Sequence[int] = range(2, 8), n_init: in
     vectors.unpersist()
     out = []
     for k in ks:
-        assigned, centers = lloyd_refine(plain, cols, best[k].centers)
-        wcss = assigned.agg(F.sum(within_cluster_cost(assigned, cols, centers))).first()[0]
-        out.append((int(k), float(wcss or 0.0)))
+        out.append((int(k), lloyd_refine(plain, cols, best[k].centers)[2]))
     return spark.createDataFrame(out, "k int, wcss double")
 
 
@@ -189,13 +181,13 @@ def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed:
     The lowest-cost of ``n_init`` seeded starts is refined to a local optimum,
     then clusters are numbered by descending mean ``net_margin_rate`` of
     their customers (ties: lower mean ``loss_rate``).  With ``model_path``
-    the final centers and the best start's cost are kept there (k rows).
+    the final centers and their cost are kept there (k rows).
     """
     vectors = _vectors(features.select("user_id", *cols), cols)
     plain = features.select("user_id", *cols).checkpoint(eager=True)
     fit = _best_fits(vectors, [k], seed, n_init, max_iter)[k]
     vectors.unpersist()
-    assigned, centers = lloyd_refine(plain, cols, fit.centers)
+    assigned, centers, cost = lloyd_refine(plain, cols, fit.centers)
     rates = (assigned.select("user_id", "cluster_id")
              .join(profiles.select("user_id", "net_margin_rate", "loss_rate"), "user_id", "left")
              .groupBy("cluster_id")
@@ -208,8 +200,8 @@ def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed:
     final = plain.withColumn("cluster_id", _nearest(cols, renumbered))
     if model_path:
         spark = features.sparkSession
-        model = spark.createDataFrame([(i, c, fit.cost) for i, c in enumerate(renumbered)],
-                                      "cluster_id int, center array<double>, best_start_cost double")
+        model = spark.createDataFrame([(i, c, cost) for i, c in enumerate(renumbered)],
+                                      "cluster_id int, center array<double>, cost double")
         model.write.mode("overwrite").parquet(model_path)
     return final.select("user_id", "cluster_id")
 
