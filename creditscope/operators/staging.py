@@ -8,6 +8,8 @@ network only once on its way to the loan ledger.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,13 +170,13 @@ VERSION_TIEBREAK = ("capital_balance", "delinquency_status", "founded_amount", "
                     "charge_off", "cogs_total_cost", "loan_term_months", "disbursed_date", "original_schedule")
 
 
-def _version_order():
-    return [F.col("loaded_at").desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in VERSION_TIEBREAK]
+def _version_order(columns: Sequence[str]):
+    return [F.col(c).desc_nulls_last() for c in ("loaded_at", *VERSION_TIEBREAK) if c in columns]
 
 
 def latest_snapshot_versions(typed: DataFrame) -> DataFrame:
     """One typed row per (loan_id, user_id, limit_month): the latest delivery."""
-    w = Window.partitionBy(*SNAPSHOT_KEY).orderBy(*_version_order())
+    w = Window.partitionBy(*SNAPSHOT_KEY).orderBy(*_version_order(typed.columns))
     return (typed.withColumn("_rn", F.row_number().over(w))
             .filter(F.col("_rn") == 1).drop("_rn"))
 
@@ -199,16 +201,21 @@ def add_snapshot_history(latest: DataFrame) -> DataFrame:
     })
 
 
-def stage_snapshots(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+def stage_snapshots(raw: DataFrame, keep_loaded_at: bool = False, schedules: bool = True) -> DataFrame:
     """Typed, deduplicated snapshots with per-loan history columns and ``_unique_id``.
 
     The latest delivery of each (loan, user, month) wins.  Rows are
     hash-partitioned on ``loan_id`` so that deduplication, history windows and
-    all loan-grain steps downstream reuse one exchange.
+    all loan-grain steps downstream reuse one exchange.  Without ``schedules``
+    the schedule text, by far the widest column, is neither read nor returned;
+    it is the last tie-break, so all other columns are the same.
     """
-    typed = keyed(type_snapshots(raw)).repartition("loan_id")
+    typed = keyed(type_snapshots(raw))
+    if not schedules:
+        typed = typed.drop("original_schedule")
+    typed = typed.repartition("loan_id")
     staged = add_snapshot_history(latest_snapshot_versions(typed))
-    cols = SNAPSHOT_COLUMNS + (["loaded_at"] if keep_loaded_at else [])
+    cols = [c for c in SNAPSHOT_COLUMNS if c in staged.columns] + (["loaded_at"] if keep_loaded_at else [])
     return staged.select(*cols)
 
 

@@ -48,6 +48,11 @@ class LoanBook:
     def staged_snapshots(self) -> DataFrame:
         return staging.stage_snapshots(self.raw.snapshots)
 
+    @cached_property
+    def snapshots_without_schedules(self) -> DataFrame:
+        """Staged snapshots for jobs that need no schedule text; it stays unread."""
+        return staging.stage_snapshots(self.raw.snapshots, schedules=False)
+
     @cached_property
     def staged_repayments(self) -> DataFrame:
         return staging.stage_repayments(self.raw.repayments)

@@ -49,12 +49,12 @@ def schedule_parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_dpd_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """DPD code, NPL flag and PAR bucket of every staged snapshot."""
-    return monitoring.snapshot_dpd_codes(LoanBook(spark, data_dir).staged_snapshots)
+    return monitoring.snapshot_dpd_codes(LoanBook(spark, data_dir).snapshots_without_schedules)
 
 
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month status transitions and roll rates."""
-    return monitoring.delinquency_roll_rates(LoanBook(spark, data_dir).staged_snapshots)
+    return monitoring.delinquency_roll_rates(LoanBook(spark, data_dir).snapshots_without_schedules)
 
 
 def collections_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def collections_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vintage_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative charge-off rate by vintage and months on book."""
-    return monitoring.vintage_loss_curve(LoanBook(spark, data_dir).staged_snapshots)
+    return monitoring.vintage_loss_curve(LoanBook(spark, data_dir).snapshots_without_schedules)
 
 
 def par_by_vintage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outstanding balance by vintage and PAR bucket."""
-    return monitoring.par_by_vintage(LoanBook(spark, data_dir).staged_snapshots)
+    return monitoring.par_by_vintage(LoanBook(spark, data_dir).snapshots_without_schedules)
 
 
 def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def risk_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vintage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct loans and customers per vintage."""
-    return monitoring.approx_vintage_customers(LoanBook(spark, data_dir).staged_snapshots)
+    return monitoring.approx_vintage_customers(LoanBook(spark, data_dir).snapshots_without_schedules)
 
 
 LOOKBACK_COLUMNS = ["loan_id", "user_id", "limit_month", "_unique_id", "delinquency_status", "capital_balance"]
@@ -131,20 +131,20 @@ def repayment_upsert(spark: SparkSession, data_dir: str, t0=DEFAULT_T0, t1=None)
 def vintage_collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative collections of each vintage by months on book."""
     book = LoanBook(spark, data_dir)
-    return monitoring.vintage_collection_curve(book.staged_snapshots, book.staged_repayments)
+    return monitoring.vintage_collection_curve(book.snapshots_without_schedules, book.staged_repayments)
 
 
 def early_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans 30+ days past due within three months on book, per vintage."""
-    return monitoring.early_delinquency(LoanBook(spark, data_dir).staged_snapshots)
+    return monitoring.early_delinquency(LoanBook(spark, data_dir).snapshots_without_schedules)
 
 
 def cohort_repeat_borrowing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each acquisition cohort with a second loan, by months since acquisition."""
     book = LoanBook(spark, data_dir)
-    return monitoring.cohort_repeat_borrowing(book.staged_snapshots, book.customers, book.hot_users)
+    return monitoring.cohort_repeat_borrowing(book.snapshots_without_schedules, book.customers, book.hot_users)
 
 
 def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month roll rates split by origination month."""
-    return monitoring.delinquency_roll_rates(LoanBook(spark, data_dir).staged_snapshots, by_vintage=True)
+    return monitoring.delinquency_roll_rates(LoanBook(spark, data_dir).snapshots_without_schedules, by_vintage=True)
