@@ -138,7 +138,9 @@ def _money_text(x) -> F.Column:
 
 
 def _rate_text(x) -> F.Column:
-    return F.format_string("%.1f%%", F.bround(x, 1) + F.lit(0.0))
+    """Nearest one-decimal text of the binary value (halves to even); NULL stays NULL."""
+    text = F.call_function("format_number", x, F.lit("0.0"))
+    return F.concat(F.when(text == "-0.0", F.lit("0.0")).otherwise(text), F.lit("%"))
 
 
 def vintage_summary_table(vintages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ and partition), so the expensive JSON work runs once per loan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditscope.functions.dates import iso_date_strict
@@ -30,6 +30,19 @@ def pick_schedule(staged_snapshots: DataFrame) -> DataFrame:
             .select("loan_id", F.col("_pick.original_schedule").alias("schedule_text")))
 
 
+_JSON_BLANKS = " \t\r\n"
+
+
+def _is_json(text: Column) -> Column:
+    """Whether a text is one complete JSON value (an object may repeat a key)."""
+    inside = F.concat(F.lit('{"value":'), text, F.lit(',"after":1}'))
+    return F.get_json_object(inside, "$.after").isNotNull()
+
+
+def _starts_array(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("[")
+
+
 def schedule_items(chosen: DataFrame) -> DataFrame:
     """Elements of a chosen schedule that is a JSON array, as raw text with their position.
 
@@ -38,7 +51,7 @@ def schedule_items(chosen: DataFrame) -> DataFrame:
     empty array and invalid (for example truncated) JSON yield no elements.
     """
     text = F.col("schedule_text")
-    is_array = F.ltrim(text).startswith("[") & F.try_parse_json(text).isNotNull()
+    is_array = _starts_array(text) & _is_json(text)
     arr = F.when(is_array, F.from_json(text, "array<string>"))
     return chosen.select("loan_id", F.posexplode(arr).alias("pos", "item"))
 
@@ -81,10 +94,8 @@ def schedule_problems(staged_snapshots: DataFrame) -> DataFrame:
     chosen = pick_schedule(staged_snapshots)
     text = F.col("schedule_text")
     as_any = F.from_json(text, "array<string>")
-    trimmed = F.ltrim(text)
-    # A JSON object or scalar parses as a one-field map/variant; try_parse_json detects any valid JSON.
-    valid = F.try_parse_json(text).isNotNull()
-    items = (chosen.filter(trimmed.startswith("[") & as_any.isNotNull())
+    valid = _is_json(text)
+    items = (chosen.filter(_starts_array(text) & as_any.isNotNull())
              .select("loan_id", F.explode(as_any).alias("item"))
              .withColumn("f", F.from_json("item", _ITEM_FIELDS))
              .withColumn("ok", F.coalesce(
@@ -97,7 +108,7 @@ def schedule_problems(staged_snapshots: DataFrame) -> DataFrame:
     classified = (chosen.join(items, "loan_id", "left")
                   .select("loan_id",
                           F.when(~valid, "invalid")
-                          .when(~trimmed.startswith("["), "not_array")
+                          .when(~_starts_array(text), "not_array")
                           .when(F.coalesce(F.col("n_items"), F.lit(0)) == 0, "empty")
                           .when(~F.col("all_ok"), "bad_item").alias("reason"),
                           F.length(text).cast("int").alias("schedule_chars")))

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 NULL_TEXT = "null"
+_KEEP_BLANKS = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, null_text: str = NULL_TEXT) -> None:
-    """Headed CSV without an index column; NULL is written as ``null``."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", null_text)
-     .option("emptyValue", "").csv(path))
+    """Headed CSV without an index column; NULL is written as ``null`` and an empty text as ``""``."""
+    (df.write.mode("overwrite").options(header=True, nullValue=null_text, emptyValue='""', **_KEEP_BLANKS).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -31,9 +31,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     With a schema the columns are typed exactly.  Without one, types are
     inferred except for ``text_columns``, which stay text (so band ``4.1``
-    stays ``4.1`` and ``2`` stays ``2``).
+    stays ``4.1`` and ``2`` stays ``2``).  A text that is itself ``null``
+    can't be told from NULL in this format.
     """
-    reader = spark.read.option("header", True).option("nullValue", null_text)
+    reader = spark.read.options(header=True, nullValue=null_text, emptyValue="", **_KEEP_BLANKS)
     if schema is not None:
         return reader.schema(schema).csv(path)
     raw = reader.option("inferSchema", False).csv(path)

@@ -51,7 +51,8 @@ def repayment_totals_stream(repayments: DataFrame) -> DataFrame:
 def daily_collections_stream(repayments: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
     """Per repayment day over distinct transactions, counting late arrivals (update mode)."""
     distinct = repayments.dropDuplicates(["repayment_transaction_id"])
-    late = F.col("loaded_at") > F.col("event_date") + F.expr(f"INTERVAL {int(late_days)} DAYS")
+    # Elapsed time, not calendar days: those would follow the session time zone.
+    late = F.unix_micros("loaded_at") - F.unix_micros("event_date") > int(late_days) * 86_400_000_000
     return (distinct.groupBy(utc_day("event_date").alias("repayment_date"))
             .agg(F.count(F.lit(1)).alias("transactions"),
                  F.coalesce(F.sum("amount_trans"), F.lit(0.0)).alias("collected"),
