@@ -12,6 +12,7 @@ part way leaves it intact and a rerun starts from it again.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,25 +176,51 @@ REFRESH_COLUMNS = ["loan_id", "user_id", "disbursed_date", "funded_amount", "req
                    "total_charge_off", "paid_principal", "paid_interest", "net_margin", "risk_band"]
 
 
+def _complete_states(spark: SparkSession, work_dir: str) -> list[int]:
+    """Numbers of the finished state folders, in order."""
+    numbers = [int(n.removeprefix("state-")) for n in list_folders(spark, work_dir) if re.fullmatch(r"state-\d+", n)]
+    return sorted(n for n in numbers if path_exists(spark, f"{work_dir}/state-{n}/_progress"))
+
+
+def _fixed_end(spark: SparkSession, folder: str, raw: RawFrames, after, until):
+    """The arrival time up to which the refresh into ``folder`` reads; None when nothing newer has arrived.
+
+    It is recorded before the first table is published.  A refresh that was
+    stopped goes on with the recorded time, so rows that arrived meanwhile are
+    left, all of them, to the next one.
+    """
+    if not path_exists(spark, f"{folder}/_until"):
+        new = raw_slice(raw, after, until, include_borrowers=False)
+        end = until if until is not None else _max_arrival(new.snapshots, new.repayments, new.borrower_updates, None)
+        if end is None or end.timestamp() <= after.timestamp():
+            return None
+        publish_table(spark.createDataFrame([(end,)], "until timestamp"), f"{folder}/_until")
+    return spark.read.parquet(f"{folder}/_until").first()["until"]
+
+
 def incremental_portfolio_refresh(spark: SparkSession, data_dir: str, t0=DEFAULT_T0, t1=None,
                                   work_dir: str | None = None) -> DataFrame:
-    """Build the state from rows arrived up to ``t0``, refresh it with rows in ``(t0, t1]``.
+    """Bring the portfolio in ``work_dir`` up to date with rows arrived up to ``t1`` (open: all there are).
 
-    Returns the refreshed loan ledger read back from the published state.
+    The first call builds the state from rows arrived up to ``t0``.  Every call
+    then goes on from the newest complete state: it finishes a refresh that was
+    stopped, and applies what has arrived since.  Called again without new rows
+    it changes nothing.  Returns the loan ledger read back from the published state.
     """
     raw = raw_frames(spark, data_dir)
     work_dir = work_dir or new_output_dir(spark, "incremental_portfolio_refresh")
-    base = f"{work_dir}/state-0"
-    if not path_exists(spark, f"{base}/_progress"):
+    if not _complete_states(spark, work_dir):
+        base = f"{work_dir}/state-0"
         built = build_state(raw_slice(raw, None, t0), last_arrival=t0, keep=publisher(spark, base))
         write_progress(spark, base, built.last_arrival)
-    state = read_state(spark, base)
-    nxt = f"{work_dir}/state-1"
-    if not path_exists(spark, f"{nxt}/_progress"):
-        refreshed = refresh_state(state, raw_slice(raw, include_borrowers=False), until=t1,
-                                  keep=publisher(spark, nxt))
-        write_progress(spark, nxt, refreshed.last_arrival)
-    return read_state(spark, nxt).enriched_loans.select(*REFRESH_COLUMNS)
+    while True:
+        number = _complete_states(spark, work_dir)[-1]
+        state, folder = read_state(spark, f"{work_dir}/state-{number}"), f"{work_dir}/state-{number + 1}"
+        end = _fixed_end(spark, folder, raw, state.last_arrival, t1)
+        if end is None:
+            return state.enriched_loans.select(*REFRESH_COLUMNS)
+        refresh_state(state, raw_slice(raw, include_borrowers=False), until=end, keep=publisher(spark, folder))
+        write_progress(spark, folder, end)
 
 
 REPLAY_COLUMNS = ["loan_id", "user_id", "disbursed_date", "funded_amount", "requested_amount", "interest_rate",

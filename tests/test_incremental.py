@@ -36,6 +36,37 @@ def test_refresh_equals_rebuild(spark, small_dir, odd_dir, which, tmp_path):
     assert same(again.enriched_loans.select(*refresh.REFRESH_COLUMNS), full)
 
 
+def test_a_stopped_refresh_goes_on_and_takes_later_rows(spark, odd_dir, tmp_path, monkeypatch):
+    """Stop in mid-refresh, let more rows arrive, go on: nothing is lost, and a further call changes nothing."""
+    early, work = str(tmp_path / "early"), str(tmp_path / "w")
+    arrived_by = {"loan_snapshots": "loaded_at", "repayments": "loaded_at", "borrowers": None, "borrower_updates": "updated_at"}
+    for table, column in arrived_by.items():
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        rows = rows.filter(F.col(column) <= dt.datetime(2025, 11, 15)) if column else rows
+        rows.write.parquet(f"{early}/{table}.parquet")
+    publisher = refresh.publisher
+
+    def stopping(spark, folder):
+        keep = publisher(spark, folder)
+
+        def run(name, df):
+            if folder.endswith("state-1") and name == "repayments":
+                raise KeyboardInterrupt
+            return keep(name, df)
+        return run
+
+    monkeypatch.setattr(refresh, "publisher", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        refresh.incremental_portfolio_refresh(spark, early, t0=T0, work_dir=work)
+    monkeypatch.setattr(refresh, "publisher", publisher)
+    full = enriched_loans(spark, odd_dir).select(*refresh.REFRESH_COLUMNS)
+    assert same(refresh.incremental_portfolio_refresh(spark, odd_dir, t0=T0, work_dir=work), full)
+    states = refresh._complete_states(spark, work)
+    assert states == [0, 1, 2]
+    refresh.incremental_portfolio_refresh(spark, odd_dir, t0=T0, work_dir=work)
+    assert refresh._complete_states(spark, work) == states
+
+
 def test_snapshot_upsert_equals_staging_and_replays(spark, odd_dir):
     raw = RawTables(spark, odd_dir).snapshots
     target = incremental.stage_snapshots_for_merge(incremental.arrived(raw, "loaded_at", None, T0))
