@@ -10,9 +10,11 @@ all shingles from rare to frequent:
    ``n - ceil(0.8 n) + 1`` of each, and ``m`` shingles among the first
    ``n - ceil(0.8 n) + m``.  Every document picks its own ``m``: a longer prefix
    costs more lookups, but fewer pairs share ``m`` shingles of it.
-3. Each prefix shingle first links its documents to the least of them only.
-   Pairs already in one component need no further check; all pairs across
-   components that share enough prefix shingles are compared.
+3. Each document is first compared with one other only: of the first documents
+   that have its prefix shingles, the one that shares most of them.  Pairs
+   already in one component need no further check; all pairs across components
+   that share enough prefix shingles are compared.  Where one shingle would make
+   very many pairs, its documents are compared in blocks instead.
 
 Large groups of copies therefore cost a number of comparisons in proportion to
 their size, and no link between components is lost.
@@ -29,12 +31,15 @@ from pyspark.sql import functions as F
 
 from creditscope.llm import postings
 from creditscope.llm.components import connected_components
-from creditscope.llm.tables import checkpointed, read_table, stored
-from creditscope.llm.words import binary_column, distinct_shingles, slices, words
+from creditscope.llm.tables import checkpointed, read_table, small_side, stored, without
+from creditscope.llm.words import distinct_shingles, mix, slices, words
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 MOST_MATCHES = 6
+#: Most pairs of documents that one shingle may bring together; beyond it they are compared in blocks.
+CROWD = 10_000
+BLOCK_DOCUMENTS = 1_000
 
 
 def _least_overlap(n: np.ndarray) -> np.ndarray:
@@ -42,16 +47,28 @@ def _least_overlap(n: np.ndarray) -> np.ndarray:
     return -(-n * PERCENT // 100)
 
 
-def _set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            _, first = distinct_shingles(words(part.column("text")), SHINGLE_WORDS)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first), pa.int64())],
-                                             ["doc_id", "n_shingles"])
+def _document_part(doc: np.ndarray, ranges: int) -> np.ndarray:
+    return postings.range_of(mix(doc.astype(np.uint64)), ranges)
+
+
+def _set_sizes(ranges: int):
+    """Number of shingles of each document, and the part that collects what is known about it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                _, first = distinct_shingles(words(part.column("text")), SHINGLE_WORDS)
+                doc = part.column("doc_id").fill_null(0).to_numpy()
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first), pa.int64()),
+                                                  pa.array(_document_part(doc, ranges))], ["doc_id", "n_shingles", "part"])
+    return run
 
 
 def _entries(ranges: int):
     """The shingles of all documents as packed index entries."""
+    def packed(values: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
+        value = np.concatenate(values)
+        return postings.pack(value, np.concatenate(ids), None, postings.range_of(value, ranges), ranges)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, ids, held = [], [], 0
         for batch in batches:
@@ -61,25 +78,24 @@ def _entries(ranges: int):
                 ids.append(np.repeat(part.column("doc_id").to_numpy(), np.diff(first)))
                 held += len(value)
                 if held >= postings.HELD:
-                    yield postings.pack(np.concatenate(values), np.concatenate(ids), None, ranges)
+                    yield packed(values, ids)
                     values, ids, held = [], [], 0
         if held:
-            yield postings.pack(np.concatenate(values), np.concatenate(ids), None, ranges)
+            yield packed(values, ids)
     return run
 
 
-def _repeated(rows: pa.Table) -> pa.Table:
-    """Of one range of hashes: the shingles that occur again, by document, with their frequency classes."""
-    value, doc, _ = postings.unpack(rows)
-    edge = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1], [True]]))
-    count = np.repeat(np.diff(edge), np.diff(edge))
-    again = count > 1
-    value, doc, count = value[again], doc[again], count[again]
-    order = np.argsort(doc, kind="stable")
-    value, doc, count = value[order], doc[order], count[order]
-    first = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1], [True]])) if len(doc) else np.zeros(1, np.int64)
-    return pa.table({"doc_id": pa.array(doc[first[:-1]]), "shingles": binary_column(value, first),
-                     "classes": binary_column(np.round(4 * np.log2(count)).astype(np.uint8), first)})
+def _repeated(ranges: int):
+    """Of one range of shingles: those that occur again, with frequency classes, dealt out by document."""
+    def run(rows: pa.Table) -> pa.Table:
+        value, doc, _ = postings.unpack(rows)
+        edge = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1], [True]]))
+        count = np.repeat(np.diff(edge), np.diff(edge))
+        again = count > 1
+        doc = doc[again]
+        classes = np.round(4 * np.log2(count[again]))
+        return pa.Table.from_batches([postings.pack(value[again], doc, classes, _document_part(doc, ranges), ranges)])
+    return run
 
 
 def _matches_wanted(least: int, n: int, frequency: np.ndarray, single: int) -> int:
@@ -95,67 +111,135 @@ def _matches_wanted(least: int, n: int, frequency: np.ndarray, single: int) -> i
     return int(m[np.argmin(found + found / m * n)])
 
 
-def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prefixes(sizes: pa.Table, entries: pa.Table) -> pa.Table:
     """Documents that can have links: their repeated shingles, and the prefix with the match number of each place."""
-    for batch in batches:
-        found = batch.column("found")
-        lists, inner = found.offsets.to_numpy(), found.values
-        value_at = inner.field("shingles").cast(pa.large_binary())
-        class_at = inner.field("classes").cast(pa.large_binary())
-        rows = []
-        for i, (doc, total) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("total").to_pylist())):
-            span = range(lists[i], lists[i + 1])
-            value = np.concatenate([np.frombuffer(value_at[k].as_buffer(), np.uint64) for k in span])
-            code = np.concatenate([np.frombuffer(class_at[k].as_buffer(), np.uint8) for k in span])
-            n = total - len(value)
-            value, where = np.unique(value, return_index=True)
-            single, n = n, n + len(value)
-            least = int(_least_overlap(np.int64(n)))
-            if len(value) < least:
-                continue
-            order = np.lexsort((value, code[where]))
-            wanted = _matches_wanted(least, n, np.exp2(code[where][order] / 4), single)
-            prefix = order[:n - least + wanted - single]
-            match = np.maximum(1, np.arange(len(prefix)) + single - (n - least)  + 1)
-            rows.append((doc, n, wanted, value.tobytes(), value[prefix].view(np.int64), match.astype(np.int32)))
-        names = ["doc_id", "n", "wanted", "shingles", "prefix", "match"]
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
+    rows = []
+    if entries.num_rows and sizes.num_rows:
+        value, doc, code = postings.unpack(entries)
+        order = np.argsort(doc, kind="stable")
+        value, doc, code = value[order], doc[order], code[order]
+        known, where = np.unique(sizes["doc_id"].to_numpy(), return_inverse=True)
+        total = np.bincount(where, sizes["n_shingles"].to_numpy()).astype(np.int64)
+        new = np.ones(len(doc), bool)
+        new[1:] = (doc[1:] != doc[:-1]) | (value[1:] != value[:-1])
+        ids, first, held = np.unique(doc, return_index=True, return_counts=True)
+        common = np.add.reduceat(new.astype(np.int64), first) if len(first) else first
+        n = total[np.searchsorted(known, ids)] - held + common
+        for k in np.flatnonzero(common >= _least_overlap(n)):
+            kept = new[first[k]:first[k] + held[k]]
+            shingle, frequency = value[first[k]:first[k] + held[k]][kept], code[first[k]:first[k] + held[k]][kept]
+            single, least = int(n[k] - common[k]), int(_least_overlap(n[k]))
+            order = np.lexsort((shingle, frequency))
+            wanted = _matches_wanted(least, int(n[k]), np.exp2(frequency[order] / 4), single)
+            prefix = order[:n[k] - least + wanted - single]
+            match = np.maximum(1, np.arange(len(prefix)) + single - (n[k] - least) + 1)
+            rows.append((int(ids[k]), int(n[k]), wanted, shingle.tobytes(), shingle[prefix].view(np.int64),
+                         match.astype(np.int32)))
+    names = ["doc_id", "n", "wanted", "shingles", "prefix", "match"]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+    return pa.table([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)], names)
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sets reach the similarity; only repeated shingles can be common."""
     for batch in batches:
-        sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
-        common = np.array([len(np.intersect1d(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), True))
-                           for a, b in zip(batch.column("shingles_a"), batch.column("shingles_b"))], np.int64)
-        yield batch.select(["a", "b"]).filter(pa.array(100 * common >= PERCENT * (sizes - common)))
+        keep = []
+        for sets in batch.column("sets"):
+            one, two = (np.frombuffer(x, np.uint64) for x in sets.values.field("shingles").to_pylist())
+            common = len(np.intersect1d(one, two, True))
+            keep.append(100 * common >= PERCENT * (sum(sets.values.field("n").to_pylist()) - common))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` that link."""
-    side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("shingles").alias(f"shingles_{s}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_similar, "a long, b long")
+    """The pairs ``(a, b)`` that link; each pair brings its own two sets together."""
+    pairs = checkpointed(pairs)
+    asked = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    return (sets.select("doc_id", "n", "shingles").join(small_side(asked, 2 * pairs.count()), "doc_id")
+            .groupBy("a", "b").agg(F.collect_list(F.struct("n", "shingles")).alias("sets"))
+            .mapInArrow(_similar, "a long, b long"))
+
 
+def _nearest_heads(placed: DataFrame) -> DataFrame:
+    """One pair for each document at most: with the head that it shares most prefix shingles with.
 
-def _across_components(prefixes: DataFrame, components: DataFrame) -> DataFrame:
+    The head of a shingle is the first document of the least component that has it.
+    """
+    heads = placed.groupBy("shingle").agg(F.min(F.struct("component", "doc_id")).alias("head"))
+    shared = (placed.join(heads, "shingle").filter("component != head.component")
+              .groupBy(F.col("doc_id").alias("b"), F.col("head.doc_id").alias("a")).agg(F.count(F.lit(1)).alias("shared")))
+    best = shared.groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best"))
+    return best.select("best.a", "b")
+
+
+def _across_components(placed: DataFrame) -> DataFrame:
     """Pairs of documents in different components that share enough prefix shingles."""
-    placed = checkpointed(prefixes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                          .withColumn("component", F.coalesce("component", "doc_id")))
     groups = placed.select("shingle", "component").distinct()
     mixed = groups.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("shingle")
     groups = groups.join(mixed, "shingle")
     side = lambda s: placed.select("shingle", F.col("component").alias(f"c_{s}"), F.col("doc_id").alias(s),
-                                   F.col("wanted").alias(f"wanted_{s}"), F.col("match").alias(f"match_{s}"))
+                                   *(F.col(c).alias(f"{c}_{s}") for c in ("wanted", "match", "n", "repeated")))
     c = lambda s: groups.select("shingle", F.col("component").alias(f"c_{s}"))
+    wanted, most = F.least("wanted_a", "wanted_b"), F.least("repeated_a", "repeated_b")
+    possible = ((F.greatest("match_a", "match_b") <= wanted)
+                & ((100 + PERCENT) * most >= PERCENT * (F.col("n_a") + F.col("n_b"))))   # all that is repeated is common
     shared = (c("a").join(c("b"), "shingle").filter("c_a < c_b")
-              .join(side("a"), ["shingle", "c_a"]).join(side("b"), ["shingle", "c_b"]))
-    return (shared.withColumn("wanted", F.least("wanted_a", "wanted_b"))
-            .filter("match_a <= wanted and match_b <= wanted")
-            .groupBy("a", "b", "wanted").agg(F.count(F.lit(1)).alias("shared"))
+              .join(side("a"), ["shingle", "c_a"]).join(side("b"), ["shingle", "c_b"]).filter(possible))
+    return (shared.groupBy("a", "b", wanted.alias("wanted")).agg(F.count(F.lit(1)).alias("shared"))
             .filter("shared >= wanted").select("a", "b"))
 
 
+def _crowded(placed: DataFrame) -> DataFrame:
+    """Shingles whose documents would make too many pairs across components, with their largest component."""
+    return (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("shingle").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("most"))
+            .filter((F.col("all") - F.col("most.n")) * F.col("all") > CROWD)
+            .select("shingle", F.col("most.component").alias("largest")))
+
+
+def _compare_blocks(_, strays: pa.Table, others: pa.Table) -> pa.Table:
+    """Links of a block of strays with a block of documents: one row for each stray and component."""
+    if not strays.num_rows or not others.num_rows:
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in strays["shingles"]]
+    owner, value = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
+    order = np.argsort(value)
+    owner, value, size = owner[order], value[order], strays["n"].to_numpy()
+    found = set()
+    for shingles, n, component in zip(others["shingles"], others["n"].to_pylist(), others["component"].to_pylist()):
+        own = np.frombuffer(shingles.as_buffer(), np.uint64)
+        low, high = np.searchsorted(value, own), np.searchsorted(value, own, "right")
+        at = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
+        common = np.bincount(owner[at], minlength=len(sets))
+        found.update((int(k), component) for k in np.flatnonzero(100 * common >= PERCENT * (size + n - common)))
+    a = strays["doc_id"].to_pylist()
+    return pa.table({"a": pa.array([a[k] for k, _ in found], pa.int64()), "b": pa.array([c for _, c in found], pa.int64())})
+
+
+def _links_in_crowds(placed: DataFrame, crowded: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links across components of documents that share a crowded shingle, as pairs of document and component.
+
+    Of two such documents one at least is a stray, outside the shingle's largest
+    component.  Documents connected by crowded shingles form a crowd; its strays
+    are compared with all of it, block by block, so no pair becomes a row.
+    """
+    members = placed.join(crowded, "shingle").select("shingle", "doc_id", "component", (F.col("component") != F.col("largest")).alias("stray"))
+    heads = members.groupBy("shingle").agg(F.min("doc_id").alias("a"))
+    crowds = connected_components(members.join(heads, "shingle").select("a", F.col("doc_id").alias("b")))
+    docs = checkpointed(members.groupBy("doc_id", "component").agg(F.bool_or("stray").alias("stray"))
+                        .join(crowds.select(F.col("node").alias("doc_id"), F.col("component").alias("crowd")), "doc_id"))
+    blocks = lambda n: F.ceil(n / F.lit(BLOCK_DOCUMENTS)).cast("int")
+    sizes = docs.groupBy("crowd").agg(blocks(F.count(F.lit(1))).alias("parts"), blocks(F.count_if("stray")).alias("stray_parts"))
+    full = docs.join(sizes, "crowd").join(sets.select("doc_id", "n", "shingles"), "doc_id")
+    own = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    strays = full.filter("stray").select("crowd", own("stray_parts").alias("i"), every("parts").alias("j"), "doc_id", "n", "shingles")
+    others = full.filter("stray_parts > 0").select("crowd", every("stray_parts").alias("i"), own("parts").alias("j"), "component", "n", "shingles")
+    keys = ["crowd", "i", "j"]
+    strays = strays.toDF(*strays.columns)   # new names for columns that both sides share
+    return strays.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(_compare_blocks, "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``, one row per document.
 
@@ -167,27 +251,33 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sizes = texts.mapInArrow(_set_sizes, "doc_id long, n_shingles long")
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    repeated = (texts.filter("doc_id is not null")
-                .mapInArrow(_entries(ranges), postings.SCHEMA)
-                .groupBy("part").applyInArrow(_repeated, "doc_id long, shingles binary, classes binary"))
-    by_document = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("shingles", "classes")).alias("found"))
-    sizes = checkpointed(sizes)
-    known = sizes.filter("doc_id is not null").groupBy("doc_id").agg(F.sum("n_shingles").alias("total"))
-    sets = stored(by_document.join(known, "doc_id").mapInArrow(
+    sizes = checkpointed(texts.mapInArrow(_set_sizes(ranges), "doc_id long, n_shingles long, part int"))
+    repeated = (texts.filter("doc_id is not null").mapInArrow(_entries(ranges), postings.SCHEMA)
+                .groupBy("part").applyInArrow(_repeated(ranges), postings.SCHEMA))
+    sets = stored(sizes.filter("doc_id is not null").groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(
         _prefixes, "doc_id long, n long, wanted int, shingles binary, prefix array<long>, match array<int>"), "sets")
-    prefixes = sets.select("doc_id", "wanted", F.inline(F.arrays_zip("prefix", "match")).alias("shingle", "match"))
-    heads = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("a"))
-    near = prefixes.join(heads, "shingle").filter("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-    links = checkpointed(_links(near, sets))
+    prefixes = sets.select("doc_id", "wanted", "n", (F.octet_length("shingles") / 8).cast("long").alias("repeated"),
+                           F.inline(F.arrays_zip("prefix", "match")).alias("shingle", "match"))
+    links = checkpointed(_links(_nearest_heads(prefixes.withColumn("component", F.col("doc_id"))), sets))
     components = connected_components(links)
-    more = _links(_across_components(prefixes, components), sets)
-    components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    placed = checkpointed(prefixes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                          .withColumn("component", F.coalesce("component", "doc_id")))
+    crowded = checkpointed(_crowded(placed))
+    if not crowded.isEmpty():
+        links = links.unionByName(_links_in_crowds(placed, crowded, sets))
+        placed = placed.join(crowded, "shingle", "left_anti")
+    components = connected_components(links.unionByName(_links(_across_components(placed), sets)))
     return (sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents with the least ``doc_id`` of their group, and all without ``doc_id``; columns as they are."""
+    others = near_duplicate_groups(documents).filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
+    return without(documents, others, F.col("doc_id") == F.col("_id"))
+
+
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups over all documents."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -17,13 +17,17 @@ SCHEMA = "part int, base long, entries binary, docs binary, places binary"
 HELD = 4_000_000
 
 
-def pack(value: np.ndarray, doc: np.ndarray, place: np.ndarray | None, ranges: int) -> pa.RecordBatch:
-    """One row for each of ``ranges`` equal ranges of hashes, with the entries in their order."""
-    part = (((value >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.uint32)
+def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Number of the range that each hash falls in, of ``ranges`` equal ones."""
+    return (((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int32)
+
+
+def pack(value: np.ndarray, doc: np.ndarray, place: np.ndarray | None, part: np.ndarray, ranges: int) -> pa.RecordBatch:
+    """One row for each of ``ranges`` parts, with the entries that ``part`` puts there in their order."""
     order = np.argsort(part, kind="stable")
     first = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=ranges))])
-    base = int(doc.min())
-    narrow = np.uint32 if int(doc.max()) - base < 1 << 32 else np.uint64
+    base = int(doc.min()) if len(doc) else 0
+    narrow = np.uint32 if not len(doc) or int(doc.max()) - base < 1 << 32 else np.uint64
     places = pa.nulls(ranges, pa.binary()) if place is None else binary_column(place.astype(np.uint32)[order], first)
     return pa.RecordBatch.from_arrays(
         [pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.full(ranges, base)), binary_column(value[order], first),
@@ -31,7 +35,7 @@ def pack(value: np.ndarray, doc: np.ndarray, place: np.ndarray | None, ranges: i
 
 
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
-    """Hashes, documents and places of all entries of one range, sorted by hash, then document, then place."""
+    """Hashes, documents and places of all entries of one part, sorted by hash, then document, then place."""
     value = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in rows["entries"]])
     docs = []
     for base, packed, entries in zip(rows["base"].to_pylist(), rows["docs"], rows["entries"]):

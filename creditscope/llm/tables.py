@@ -41,6 +41,12 @@ def small_side(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if rows <= limit else df
 
 
+def without(documents: DataFrame, dropped: DataFrame, same: Column) -> DataFrame:
+    """``documents`` but those that ``dropped`` has a row for, by the condition ``same``; columns as they are."""
+    dropped = checkpointed(dropped)
+    return documents.join(small_side(dropped, dropped.count()), same, "left_anti")
+
+
 def running_total(df: DataFrame, order_by: Sequence[str | Column], out: str, weight: str | None = None) -> DataFrame:
     """``df`` with the total weight of all rows that sort before each row (weight 1: its row number from 0).
 

@@ -7,6 +7,8 @@ import pytest
 
 from creditscope.llm import components, jaccard_join
 
+nearest = jaccard_join._nearest_heads
+
 
 def shingle_set(text):
     text = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
@@ -57,17 +59,13 @@ def test_components_equal_those_of_all_pairs(spark, seed):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
 
 
-def test_links_do_not_depend_on_common_leaders(spark, monkeypatch):
-    """All links are found by the search across components alone."""
+@pytest.mark.parametrize("first, crowd, block", [(0, 10_000, 1_000), (0, 3, 5), (10**6, 0, 1_000)])
+def test_links_do_not_depend_on_the_way_they_are_found(spark, monkeypatch, first, crowd, block):
+    """Without the first comparisons, and with most pairs compared in small blocks."""
     rows = invented_documents(3)
-    nothing = lambda edges: components.connected_components(edges.limit(0))
-    calls = []
-
-    def first_call_finds_nothing(edges):
-        calls.append(1)
-        return nothing(edges) if len(calls) == 1 else components.connected_components(edges)
-
-    monkeypatch.setattr(jaccard_join, "connected_components", first_call_finds_nothing)
+    monkeypatch.setattr(jaccard_join, "CROWD", crowd)
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(jaccard_join, "_nearest_heads", lambda placed: nearest(placed).limit(first))
     found = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
 
