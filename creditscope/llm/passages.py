@@ -60,6 +60,10 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _seed_entries(ranges: int):
+    def packed(held: list[tuple]) -> pa.RecordBatch:
+        value, doc, place = map(np.concatenate, zip(*held))
+        return postings.pack(value, doc, place, postings.range_of(value, ranges), ranges)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
@@ -68,10 +72,10 @@ def _seed_entries(ranges: int):
                 held.append((value, part.column("doc_id").to_numpy()[text], place))
                 n += len(value)
                 if n >= postings.HELD:
-                    yield postings.pack(*map(np.concatenate, zip(*held)), ranges)
+                    yield packed(held)
                     held, n = [], 0
         if n:
-            yield postings.pack(*map(np.concatenate, zip(*held)), ranges)
+            yield packed(held)
     return run
 
 
@@ -157,31 +161,23 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc", "block", "words"])
 
 
-def differences(a: np.ndarray, b: np.ndarray, most: int) -> int | None:
-    """Words to insert or delete to turn ``a`` into ``b``; None when more than ``most``.
+def differences(a: np.ndarray, b: np.ndarray) -> int:
+    """Words to insert and delete to turn ``a`` into ``b``.
 
-    Follows the furthest point that each number of changes reaches on each diagonal.
+    What remains equal is the longest common subsequence.  One row of its table
+    is a whole number with a bit for each word of ``b``: a bit is clear where
+    the length grows, so a row follows from the last one by a few operations.
     """
-    reach = {1: 0}
-    for d in range(most + 1):
-        for k in range(-d, d + 1, 2):
-            down = k == -d or (k != d and reach.get(k - 1, -1) < reach.get(k + 1, -1))
-            i = reach.get(k + 1, 0) if down else reach[k - 1] + 1
-            j = i - k
-            if i > len(a) or j > len(b) or j < 0:
-                reach[k] = min(i, len(a))
-                continue
-            while i < len(a) and j < len(b):
-                step = min(64, len(a) - i, len(b) - j)
-                unequal = a[i:i + step] != b[j:j + step]
-                run = int(unequal.argmax()) if unequal.any() else step
-                i, j = i + run, j + run
-                if run < step:
-                    break
-            reach[k] = i
-            if i >= len(a) and j >= len(b):
-                return d
-    return None
+    if np.array_equal(a, b):
+        return 0
+    places: dict[int, int] = {}
+    for j, word in enumerate(b.tolist()):
+        places[word] = places.get(word, 0) | 1 << j
+    full = row = (1 << len(b)) - 1
+    for word in a.tolist():
+        if match := row & places.get(word, 0):
+            row = (row + match | row - match) & full
+    return len(a) + len(b) - 2 * (len(b) - row.bit_count())
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,8 +197,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while j < len(a) and m < len(b) and a[j] == b[m]:
                 j, m = j + 1, m + 1
             total = (j - i) + (m - k)
-            changes = differences(a[i:j], b[k:m], int(DIFFERENT * total))
-            if j - i >= LEAST_WORDS and changes is not None:
+            if j - i < LEAST_WORDS or abs((j - i) - (m - k)) > DIFFERENT * total:
+                continue
+            changes = differences(a[i:j], b[k:m])
+            if changes <= DIFFERENT * total:
                 rows.append((row["a"], a0 + i, a0 + j, row["b"], b0 + k, b0 + m, 1 - changes / total))
         kinds = [pa.int64()] * 6 + [pa.float64()]
         yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)], names)

@@ -22,10 +22,7 @@ def test_differences_equal_the_full_table():
     for _ in range(400):
         a = [rng.randrange(4) for _ in range(rng.randint(0, 12))]
         b = list(a) if rng.random() < 0.3 else [rng.randrange(4) for _ in range(rng.randint(0, 12))]
-        least = longest_change(a, b)
-        assert passages.differences(np.array(a), np.array(b), 24) == least
-        assert passages.differences(np.array(a), np.array(b), least) == least
-        assert least == 0 or passages.differences(np.array(a), np.array(b), least - 1) is None
+        assert passages.differences(np.array(a, int), np.array(b, int)) == longest_change(a, b)
 
 
 def best_chain(x, y):
