@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +25,15 @@ from creditscope.llm.words import binary_column, mix, slices
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 2
 DIMENSIONS, BITS = 4, 12
-_BUCKETS = 1 << 12
-_CACHED_WORDS = 300_000
+_BUCKETS = 1 << 10
+_CACHED_WORDS = 600_000
+_LINE_WORDS = 500
+_MARKS = string.punctuation.replace("'", "")   # an apostrophe and the letters after it are one token run
+_DOTTED_I = "\u0130"                           # its small letter is an i and a mark
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNKS = re.compile(f"[^{_SPACE}]+")
-_SEPARATORS = re.compile("[\x1c-\x1f]")   # str.split() parts words there, the tokenizer doesn't
+_SEPARATORS = "\x1c\x1d\x1e\x1f"   # str.split() parts words there, the tokenizer doesn't
 
 _ENCODERS: dict[str, "WordEncoder"] = {}
 
@@ -37,8 +41,9 @@ _ENCODERS: dict[str, "WordEncoder"] = {}
 class WordEncoder:
     """Token ids of texts, for a tokenizer that drops white space and joins nothing across it.
 
-    Each word is then encoded by itself, and once per process while it stays in
-    a cache of bounded size.
+    Each word is encoded once per process while it stays in a cache of bounded
+    size.  New words of letters only are encoded many to a line, which the ids
+    that end a word part again.
     """
 
     def __init__(self, path: str):
@@ -47,23 +52,36 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers."""
-        split = [(_CHUNKS.findall(t) if _SEPARATORS.search(t) else t.split()) if t else [] for t in texts]
+        split = [(_CHUNKS.findall(t) if any(c in t for c in _SEPARATORS) else t.split()) if t else [] for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        self._learn({w for w in set().union(*split) if w not in self.known})
+        self._learn(set().union(*split) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; a stop or comma after a letter is a token of its own."""
-        closed = {w for w in words if w[-1] in ".," and w[-2:-1].lower().isalpha()}
-        plain = [w for w in words - closed | {w[:-1] for w in closed} | {".", ","} if w not in self.known]
-        for word, code in zip(plain, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
-        for word in closed:
-            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+        """Encode new words; marks after letters are a token run of their own."""
+        letters = set(filter(str.isalpha, words))
+        ended = {w: stem for w in words - letters if (stem := w.rstrip(_MARKS)).isalpha() and _DOTTED_I not in stem}
+        letters = list((letters | set(ended.values())) - self.known.keys())
+        lines = [letters[k:k + _LINE_WORDS] for k in range(0, len(letters), _LINE_WORDS)]
+        for line, code in zip(lines, self._ids([" ".join(line) for line in lines])):
+            ends = np.flatnonzero(self.ends_word[code]) + 1
+            if len(ends) == len(line):
+                data, cuts = code.tobytes(), [0, *(4 * ends).tolist()]
+                self.known.update(zip(line, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
+        single = words.union(letters, (w[len(stem):] for w, stem in ended.items())) - ended.keys() - self.known.keys()
+        self.known.update(zip(single, (code.tobytes() for code in self._ids(list(single)))))
+        for word, stem in ended.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem):]]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(code.ids, "<u4") for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _encoder(path: str) -> WordEncoder:
@@ -131,7 +149,7 @@ def tokenise(documents: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, size=2 << 20):
+            for part in slices(batch, size=4 << 20):
                 codes = [code + closing for code in encoder.encode(part.column("text").to_pylist())]
                 first = np.concatenate([[0], np.cumsum([len(code) // 4 for code in codes])])
                 ids = np.frombuffer(b"".join(codes), "<u4")
