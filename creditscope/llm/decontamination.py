@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditscope.llm.tables import checkpointed, read_table, small_side
+from creditscope.llm.tables import checkpointed, read_table, small_side, without
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -104,7 +104,7 @@ def _contained(texts: DataFrame, candidates: DataFrame, items: DataFrame, n_item
 def remove_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no item; columns as they are."""
     found = contaminated(documents, items).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return documents.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left_anti")
+    return without(documents, found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

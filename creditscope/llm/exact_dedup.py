@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditscope.llm.tables import checkpointed, read_table, running_total
+from creditscope.llm.tables import checkpointed, read_table, running_total, without
 
 BLOCK_BYTES = 8192
 _DOCUMENT = ["doc_id", "text_sha256"]
@@ -101,7 +101,7 @@ def drop_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Dat
                .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")))
     same = (F.col("doc_id").eqNullSafe(F.col("_id"))
             & (F.sha2(F.coalesce(F.col("text"), F.lit("")), 256) == F.col("_sha")))
-    return documents.join(dropped, same, "left_anti")
+    return without(documents, dropped, same)
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -142,6 +142,18 @@ def score_quality(documents: DataFrame, model: QualityModel, out: str = "score")
     return documents.select(*columns, F.col("text").alias("_text")).mapInArrow(run, schema)
 
 
+def drop_poor(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
+    """The documents that score at least ``least``; columns as they are."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array(quality_score(part.column("text"), shared.value) >= least))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """A third of all ids, kept from training."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % 3 == 1
