@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,6 +74,23 @@ DECLARED_CHECKS: tuple[Check, ...] = (
     Check("fct_risk_segment_performance", ("risk_segment", "risk_band"), "unique"),
 )
 
+# Checks on keys that the default report leaves out, each a scan or join of its own.
+FURTHER_CHECKS: tuple[Check, ...] = (
+    Check("staged_snapshots", ("_unique_id",), "not_null"),
+    Check("staged_repayments", ("repayment_id",), "not_null"),
+    Check("staged_repayments", ("user_id",), "not_null"),
+    Check("loan_schedules", ("loan_id",), "not_null"),
+    Check("repayment_totals", ("loan_id",), "not_null"),
+    Check("risk_segment_performance", ("risk_segment",), "not_null"),
+    Check("dim_loans", ("loan_id",), "not_null"),
+    Check("dim_loans", ("user_id",), "not_null"),
+    Check("dim_loans", ("loan_id",), "unique"),
+    Check("staged_repayments", ("user_id",), "relationship", "staged_customers", "user_id"),
+    Check("enriched_loans", ("user_id",), "relationship", "staged_customers", "user_id"),
+    Check("dim_loans", ("user_id",), "relationship", "staged_customers", "user_id"),
+    Check("repayment_totals", ("loan_id",), "relationship", "staged_snapshots", "loan_id"),
+)
+
 # Columns the segmentation input must carry.
 REQUIRED_LOAN_COLUMNS = ("loan_id", "user_id", "funded_amount", "interest_rate", "loan_term_months",
                          "disbursed_date", "risk_band", "risk_segment", "cac_amount", "expected_principal",
@@ -122,6 +140,37 @@ def quality_report(tables: dict[str, DataFrame], checks: Iterable[Check] = DECLA
     return out
 
 
+def offending_keys(tables: dict[str, DataFrame], checks: Iterable[Check] = FURTHER_CHECKS) -> DataFrame:
+    """``(check_name, key, occurrences)`` for every key that fails a check on one column.
+
+    Keys are counted before they are joined to a parent, so a key with many rows is one row there.
+    """
+    parts = []
+    for check in checks:
+        key = F.col(check.columns[0])
+        keys = tables[check.table].groupBy(key.cast("string").alias("key")).agg(F.count(F.lit(1)).alias("occurrences"))
+        if check.kind == "not_null":
+            bad = keys.filter("key is null")
+        elif check.kind == "unique":
+            bad = keys.filter("key is not null and occurrences > 1")
+        else:
+            parents = tables[check.parent].select(F.col(check.parent_key).cast("string").alias("key")).distinct()
+            bad = keys.filter("key is not null").join(parents, "key", "left_anti")
+        parts.append(bad.select(F.lit(check.name).alias("check_name"), "key", "occurrences"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def key_report(offending: DataFrame, checks: Sequence[Check] = FURTHER_CHECKS) -> DataFrame:
+    """One row per check, also without violations: duplicated keys of a uniqueness check, failing rows of the others."""
+    names = offending.sparkSession.createDataFrame(
+        [(c.name, c.table, c.columns[0], c.kind) for c in checks],
+        "check_name string, table_name string, column_name string, kind string")
+    counts = offending.groupBy("check_name").agg(F.count(F.lit(1)).alias("_keys"), F.sum("occurrences").alias("_rows"))
+    n = F.when(F.col("kind") == "unique", F.col("_keys")).otherwise(F.col("_rows"))
+    return (names.join(counts, "check_name", "left")
+            .select(*names.columns, F.coalesce(n, F.lit(0)).cast("bigint").alias("violations")))
+
+
 def missing_columns(df: DataFrame, required: Sequence[str] = REQUIRED_LOAN_COLUMNS) -> list[str]:
     """Required columns absent from ``df``, logged as a warning."""
     missing = [c for c in required if c not in df.columns]

@@ -244,3 +244,24 @@ def channel_unit_economics(enriched: DataFrame) -> DataFrame:
         "loss_rate": pct("total_charge_off", "total_funded"),
         "net_margin_rate": pct("total_net_margin", "total_funded"),
     })
+
+
+def state_risk_profile(enriched: DataFrame) -> DataFrame:
+    """Loss, margin and NPL rates per borrower state, with each state's share of funding and charge-offs.
+
+    Spellings that differ only in case are one state.  Loans without a state
+    form a row of their own, so the shares add up to 100.
+    """
+    state = F.lower(F.when(F.col("state") != "", F.col("state")))
+    rows = enriched.groupBy(state.alias("state")).agg(
+        F.count_distinct("loan_id").alias("loan_count"), F.count_distinct("user_id").alias("customer_count"),
+        F.sum("funded_amount").alias("total_funded"), F.sum("total_charge_off").alias("total_charge_off"),
+        F.sum("net_margin").alias("total_net_margin"), F.count_if("is_npl").alias("npl_count"),
+        F.count(F.lit(1)).alias("_rows"))
+    every = Window.partitionBy(F.lit(0))   # one row a state
+    rows = rows.withColumn("_funded", F.sum("total_funded").over(every)).withColumn("_charged", F.sum("total_charge_off").over(every))
+    return rows.select("state", "loan_count", "customer_count", "total_funded", pct("total_funded", "_funded").alias("funded_share"),
+                       "total_charge_off", pct("total_charge_off", "_charged").alias("charge_off_share"),
+                       pct("total_charge_off", "total_funded").alias("loss_rate"), "total_net_margin",
+                       pct("total_net_margin", "total_funded").alias("net_margin_rate"), "npl_count",
+                       pct("npl_count", "_rows").alias("npl_rate"))

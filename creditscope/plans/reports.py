@@ -76,3 +76,8 @@ def cac_double_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger economics per acquisition channel."""
     return reports.channel_unit_economics(LoanBook(spark, data_dir).enriched_loans)
+
+
+def state_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss, margin and NPL rates per borrower state."""
+    return reports.state_risk_profile(LoanBook(spark, data_dir).enriched_loans)
