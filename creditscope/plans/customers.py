@@ -102,7 +102,7 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustering_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardized feature matrix."""
-    return segmentation.clustering_features(CustomerBook(spark, data_dir).profiles)
+    return CustomerBook(spark, data_dir).features
 
 
 def weighted_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,14 +149,6 @@ def write_progress(spark: SparkSession, folder: str, last_arrival) -> None:
     publish_table(progress, f"{folder}/_progress")
 
 
-def write_state(state: PortfolioState, folder: str) -> None:
-    """Publish every table of a (lazy) state, then its progress record."""
-    spark = state.customers.sparkSession
-    for name, df in state.tables().items():
-        publish_table(df, f"{folder}/{name}")
-    write_progress(spark, folder, state.last_arrival)
-
-
 def read_state(spark: SparkSession, folder: str) -> PortfolioState:
     """Load a published state folder."""
     if not path_exists(spark, f"{folder}/_progress"):

@@ -8,7 +8,6 @@ tables (present) from unfinished ones (absent).
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -82,30 +81,21 @@ def write_partitioned(df: DataFrame, path: str, date_col: str, grain: str = "mon
 # --------------------------------------------------------------------------- atomic publish
 
 def _hadoop_fs(spark: SparkSession, path: str):
-    try:
-        jvm = spark._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath, jvm
-    except Exception:
-        return None, None, None
+    """The file system of a path, the path and the JVM."""
+    jvm = spark._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath, jvm
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath, _ = _hadoop_fs(spark, path)
-    if fs is not None:
-        return bool(fs.exists(jpath))
-    return os.path.exists(path.replace("file://", ""))
+    return bool(fs.exists(jpath))
 
 
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     fs, jpath, _ = _hadoop_fs(spark, path)
-    if fs is not None:
-        if not fs.exists(jpath):
-            return []
-        return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
-    local = path.replace("file://", "")
-    return sorted(n for n in os.listdir(local) if os.path.isdir(os.path.join(local, n))) if os.path.isdir(local) else []
+    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()) if fs.exists(jpath) else []
 
 
 def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -124,14 +114,9 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     staging = f"{path.rstrip('/')}.staging-{run}"
     write_table(df, staging, partition_by, sort_within)
     fs, src, jvm = _hadoop_fs(spark, staging)
-    if fs is not None:
-        dst = jvm.org.apache.hadoop.fs.Path(path)
-        if fs.exists(dst):
-            fs.rename(dst, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}"))
-        if not fs.rename(src, dst):
-            raise RuntimeError(f"could not publish {path}")
-    else:
-        if os.path.exists(path):
-            os.rename(path, f"{path.rstrip('/')}.replaced-{run}")
-        os.rename(staging, path)
+    dst = jvm.org.apache.hadoop.fs.Path(path)
+    if fs.exists(dst):
+        fs.rename(dst, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}"))
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish {path}")
     return True

@@ -6,11 +6,11 @@ delivered types; staging turns them into the typed relations.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from creditscope.sources.files import path_exists
+
 SNAPSHOTS = "loan_snapshots"
 REPAYMENTS = "repayments"
 BORROWERS = "borrowers"
@@ -62,24 +62,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     BORROWER_UPDATES: T.StructType(list(_BORROWER_FIELDS) + [T.StructField("updated_at", T.TimestampType())]),
 }
 
-# Business date of each raw table, used for load summaries and lookbacks.
-BUSINESS_DATE = {
-    SNAPSHOTS: "limit_month",
-    REPAYMENTS: "event_date",
-    BORROWERS: "acquisition_date",
-    BORROWER_UPDATES: "updated_at",
-}
-
-# Arrival-time column of each delivered table.
-ARRIVAL_TIME = {SNAPSHOTS: "loaded_at", REPAYMENTS: "loaded_at", BORROWER_UPDATES: "updated_at"}
-
-
 def table_path(location: str, table: str) -> str:
     """Path of a raw table inside a folder: ``<folder>/<table>.parquet`` or ``<folder>/<table>``."""
-    base = location.rstrip("/")
-    single = f"{base}/{table}.parquet"
-    if "://" not in base and not os.path.exists(single) and os.path.exists(f"{base}/{table}"):
-        return f"{base}/{table}"
+    single, folder = (f"{location.rstrip('/')}/{table}{end}" for end in (".parquet", ""))
+    spark = SparkSession.getActiveSession()
+    if spark is not None and not path_exists(spark, single) and path_exists(spark, folder):
+        return folder
     return single
 
 

@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from creditscope.operators import quality
 from creditscope.plans import build
-from creditscope.plans.ledger import risk_segment_performance, staged_snapshots
-from creditscope.sources.files import publish_table, read_csv, write_csv
+from creditscope.plans.ledger import risk_segment_performance, staged_repayments, staged_snapshots
+from creditscope.sources.files import path_exists, publish_table, read_csv, write_csv
 from tests.helpers import assert_same_rows
 
 
@@ -51,3 +52,35 @@ def test_publish_replace_keeps_the_old_table_aside(spark, tmp_path):
     assert spark.read.parquet(path).count() == 7
     aside = [p for p in tmp_path.iterdir() if p.name.startswith("r.replaced-")]
     assert len(aside) == 1 and spark.read.parquet(str(aside[0])).count() == 3
+
+
+def test_a_build_shows_new_deliveries_and_resumes_only_the_same_input(spark, odd_dir, tmp_path):
+    """A stopped build keeps its tables only while the raw files are the same."""
+    early, root = str(tmp_path / "early"), str(tmp_path / "tables")
+    for table in ("loan_snapshots", "repayments", "borrowers", "borrower_updates"):
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        (rows.filter("loaded_at < '2025-06-01'") if "loaded_at" in rows.columns else rows).write.parquet(f"{early}/{table}")
+    n_early = build.build_portfolio(spark, early, root)["staged_repayments"].count()
+    begun = path_exists(spark, f"{root}/_begun") and path_exists(spark, f"{root}/_finished")
+    built = build.build_portfolio(spark, odd_dir, root)
+    assert begun and n_early < built["staged_repayments"].count() == staged_repayments(spark, odd_dir).count()
+
+
+def test_further_key_checks_name_the_offending_keys(spark):
+    """Worked out by hand on a few made-up rows."""
+    t = lambda rows, schema: spark.createDataFrame(rows, schema)
+    loans = t([("1", "a"), ("1", "b"), ("2", None), (None, "x")], "loan_id string, user_id string")
+    tables = {"staged_customers": t([("a",), ("b",)], "user_id string"), "dim_loans": loans, "enriched_loans": loans,
+              "staged_snapshots": t([("1", None), ("2", "k")], "loan_id string, _unique_id string"),
+              "staged_repayments": t([("r", "a"), (None, "z"), ("s", "z")], "repayment_id string, user_id string"),
+              "loan_schedules": t([("1",)], "loan_id string"), "repayment_totals": t([("9",), ("9",)], "loan_id string"),
+              "risk_segment_performance": t([("Low",)], "risk_segment string")}
+    keys = quality.offending_keys(tables)
+    found = {r.check_name: r.violations for r in quality.key_report(keys).collect()}
+    assert len(found) == 13
+    assert {k: v for k, v in found.items() if v} == {
+        "staged_snapshots._unique_id.not_null": 1, "staged_repayments.repayment_id.not_null": 1, "dim_loans.loan_id.not_null": 1,
+        "dim_loans.user_id.not_null": 1, "dim_loans.loan_id.unique": 1, "staged_repayments.user_id.relationship": 2,
+        "enriched_loans.user_id.relationship": 1, "dim_loans.user_id.relationship": 1, "repayment_totals.loan_id.relationship": 2}
+    assert ("dim_loans.loan_id.unique", "1", 2) in {tuple(r) for r in keys.collect()}
+
