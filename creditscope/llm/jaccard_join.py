@@ -47,20 +47,14 @@ def _least_overlap(n: np.ndarray) -> np.ndarray:
     return -(-n * PERCENT // 100)
 
 
-def _document_part(doc: np.ndarray, ranges: int) -> np.ndarray:
-    return postings.range_of(mix(doc.astype(np.uint64)), ranges)
-
-
-def _set_sizes(ranges: int):
-    """Number of shingles of each document, and the part that collects what is known about it."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                _, first = distinct_shingles(words(part.column("text")), SHINGLE_WORDS)
-                doc = part.column("doc_id").fill_null(0).to_numpy()
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first), pa.int64()),
-                                                  pa.array(_document_part(doc, ranges))], ["doc_id", "n_shingles", "part"])
-    return run
+def _set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of shingles of each document, and the hash that deals out what is known about it."""
+    for batch in batches:
+        for part in slices(batch):
+            _, first = distinct_shingles(words(part.column("text")), SHINGLE_WORDS)
+            place = mix(part.column("doc_id").fill_null(0).to_numpy().astype(np.uint64)) >> np.uint64(32)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first), pa.int64()),
+                                              pa.array(place.astype(np.int64))], ["doc_id", "n_shingles", "place"])
 
 
 def _entries(ranges: int):
@@ -94,7 +88,7 @@ def _repeated(ranges: int):
         again = count > 1
         doc = doc[again]
         classes = np.round(4 * np.log2(count[again]))
-        return pa.Table.from_batches([postings.pack(value[again], doc, classes, _document_part(doc, ranges), ranges)])
+        return pa.Table.from_batches([postings.pack(value[again], doc, classes, postings.range_of(mix(doc.astype(np.uint64)), ranges), ranges)])
     return run
 
 
@@ -251,8 +245,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sizes = checkpointed(texts.mapInArrow(_set_sizes(ranges), "doc_id long, n_shingles long, part int"))
+    sizes = checkpointed(texts.mapInArrow(_set_sizes, "doc_id long, n_shingles long, place long"))
+    ranges = postings.ranges_for(spark, sizes.agg(F.sum("n_shingles")).first()[0])
+    sizes = sizes.withColumn("part", F.shiftright(F.col("place") * ranges, 32).cast("int"))
     repeated = (texts.filter("doc_id is not null").mapInArrow(_entries(ranges), postings.SCHEMA)
                 .groupBy("part").applyInArrow(_repeated(ranges), postings.SCHEMA))
     sets = stored(sizes.filter("doc_id is not null").groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(
@@ -274,8 +269,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents with the least ``doc_id`` of their group, and all without ``doc_id``; columns as they are."""
-    others = near_duplicate_groups(documents).filter("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return without(documents, others, F.col("doc_id") == F.col("_id"))
+    others = near_duplicate_groups(documents).filter("doc_id != component_id").select("doc_id").distinct()
+    return without(documents, others, lambda docs, copies: docs["doc_id"] == copies["doc_id"])
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

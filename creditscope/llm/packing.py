@@ -41,7 +41,7 @@ _ENCODERS: dict[str, "WordEncoder"] = {}
 class WordEncoder:
     """Token ids of texts, for a tokenizer that drops white space and joins nothing across it.
 
-    Each word is encoded once per process while it stays in a cache of bounded
+    Each word is encoded once per task while it stays in a cache of bounded
     size.  New words of letters only are encoded many to a line, which the ids
     that end a word part again.
     """
@@ -156,6 +156,7 @@ def tokenise(documents: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> Da
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(curve_places(ids, first)), pa.array(np.diff(first)),
                      binary_column(ids, first)], ["doc_id", "place", "doc_tokens", "ids"])
+        encoder.known.clear()   # the process goes on to other work
 
     schema = documents.select("doc_id").schema.add("place", "long").add("doc_tokens", "long").add("ids", "binary")
     return documents.select("doc_id", "text").mapInArrow(run, schema)

@@ -33,6 +33,7 @@ DIFFERENT = 0.2
 _MARGIN = SEED_WORDS + WINDOW     # a passage ends at most this far beyond its outer seeds
 _GAP_COST = 0.25                  # for each word between matches, in either text; a match is worth its words
 _BLOCK_WORDS = 256
+_BYTES_PER_SEED = 20              # two in nine words are seeds; for the number of index parts
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -217,7 +218,8 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     texts = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = postings.ranges_for(spark, size / _BYTES_PER_SEED)
     matches = (texts.mapInArrow(_seed_entries(ranges), postings.SCHEMA)
                .groupBy("part").applyInArrow(_matches, "a long, b long, x int, y int"))
     pairs = matches.groupBy("a", "b").agg(F.sort_array(F.collect_set(F.struct("x", "y"))).alias("matches"))

@@ -9,12 +9,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from creditscope.llm.words import binary_column
 
 SCHEMA = "part int, base long, entries binary, docs binary, places binary"
-#: Entries that a task holds before it passes them on.
-HELD = 4_000_000
+#: Entries that a task holds before it passes them on, and about as many as one part collects.
+HELD = 1_000_000
+
+
+def ranges_for(spark: SparkSession, entries: float | None) -> int:
+    """How many ranges to deal ``entries`` out to, so that each fits in a task's memory and all tasks have work."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int((entries or 0) // HELD) + 1)
 
 
 def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
@@ -23,14 +29,16 @@ def range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def pack(value: np.ndarray, doc: np.ndarray, place: np.ndarray | None, part: np.ndarray, ranges: int) -> pa.RecordBatch:
-    """One row for each of ``ranges`` parts, with the entries that ``part`` puts there in their order."""
+    """One row for each part from 0 to ``ranges - 1`` that ``part`` gives entries, which keep their order."""
     order = np.argsort(part, kind="stable")
-    first = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=ranges))])
+    counts = np.bincount(part, minlength=ranges)
+    parts = np.flatnonzero(counts)
+    first, ranges = np.concatenate([[0], np.cumsum(counts[parts])]), len(parts)
     base = int(doc.min()) if len(doc) else 0
     narrow = np.uint32 if not len(doc) or int(doc.max()) - base < 1 << 32 else np.uint64
     places = pa.nulls(ranges, pa.binary()) if place is None else binary_column(place.astype(np.uint32)[order], first)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(ranges, dtype=np.int32)), pa.array(np.full(ranges, base)), binary_column(value[order], first),
+        [pa.array(parts.astype(np.int32)), pa.array(np.full(ranges, base)), binary_column(value[order], first),
          binary_column((doc - base).astype(narrow)[order], first), places], ["part", "base", "entries", "docs", "places"])
 
 

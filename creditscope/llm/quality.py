@@ -8,7 +8,7 @@ product of its feature shares with the weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -127,19 +127,22 @@ def quality_score(texts: pa.Array, model: QualityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(model.bias + _SCALE * mean, -35, 35)))
 
 
-def score_quality(documents: DataFrame, model: QualityModel, out: str = "score") -> DataFrame:
-    """``documents`` with a quality score; NULL and empty texts get the score of a text without any sign."""
+def score_quality(documents: DataFrame, model: QualityModel, out: str = "score",
+                  keep: Sequence[str] | None = None) -> DataFrame:
+    """``documents``, or their columns ``keep``, with a quality score in column ``out``.
+
+    NULL and empty texts get the score of a text without any sign.
+    """
+    columns = [c for c in (documents.columns if keep is None else keep) if c != out]
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "_text"):
-                kept = part.drop_columns(["_text"])
-                yield kept.append_column(out, pa.array(quality_score(part.column("_text"), shared.value)))
+            for part in slices(batch):
+                yield part.select(columns).append_column(out, pa.array(quality_score(part.column("text"), shared.value)))
 
-    columns = [c for c in documents.columns if c != out]
     schema = documents.select(*columns).schema.add(out, "double")
-    return documents.select(*columns, F.col("text").alias("_text")).mapInArrow(run, schema)
+    return documents.select(*dict.fromkeys([*columns, "text"])).mapInArrow(run, schema)
 
 
 def drop_poor(documents: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
@@ -163,6 +166,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, from labels outside the held-out third."""
     documents = read_table(spark, folder, "documents")
     model = fit_quality(documents, read_table(spark, folder, "labels").filter(~held_out()))
-    scored = score_quality(documents.select("doc_id", "text"), model)
+    scored = score_quality(documents, model, keep=["doc_id"])
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,10 +41,11 @@ def small_side(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if rows <= limit else df
 
 
-def without(documents: DataFrame, dropped: DataFrame, same: Column) -> DataFrame:
+def without(documents: DataFrame, dropped: DataFrame, same: Callable[[DataFrame, DataFrame], Column]) -> DataFrame:
     """``documents`` but those that ``dropped`` has a row for, by the condition ``same``; columns as they are."""
     dropped = checkpointed(dropped)
-    return documents.join(small_side(dropped, dropped.count()), same, "left_anti")
+    dropped = small_side(dropped, dropped.count())
+    return documents.join(dropped, same(documents, dropped), "left_anti")
 
 
 def running_total(df: DataFrame, order_by: Sequence[str | Column], out: str, weight: str | None = None) -> DataFrame:
@@ -55,16 +56,16 @@ def running_total(df: DataFrame, order_by: Sequence[str | Column], out: str, wei
     so that no value fills a partition and the numbers are reproducible.
     """
     ordered = stored(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-                     .withColumn("_id", F.monotonically_increasing_id()), "sorted")
-    ordered = ordered.withColumn("_part", F.shiftright("_id", _INDEX_BITS))
+                     .withColumn("_sort_id", F.monotonically_increasing_id()), "sorted")
+    ordered = ordered.withColumn("_sort_part", F.shiftright("_sort_id", _INDEX_BITS))
     amount = F.col(weight) if weight else F.lit(1)
-    totals = ordered.groupBy("_part").agg(F.sum(amount).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    placed = ordered.join(F.broadcast(starts), "_part")
+    totals = ordered.groupBy("_sort_part").agg(F.sum(amount).alias("_sort_n"))
+    before = Window.orderBy("_sort_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_sort_part", F.coalesce(F.sum("_sort_n").over(before), F.lit(0)).alias("_sort_start"))
+    placed = ordered.join(F.broadcast(starts), "_sort_part")
     if weight:
-        earlier = Window.partitionBy("_part").orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy("_sort_part").orderBy("_sort_id").rowsBetween(Window.unboundedPreceding, -1)
         inside = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
     else:
-        inside = F.col("_id").bitwiseAND((1 << _INDEX_BITS) - 1)
-    return placed.withColumn(out, (F.col("_start") + inside).cast("long")).drop("_id", "_part", "_start")
+        inside = F.col("_sort_id").bitwiseAND((1 << _INDEX_BITS) - 1)
+    return placed.withColumn(out, (F.col("_sort_start") + inside).cast("long")).drop("_sort_id", "_sort_part", "_sort_start")
