@@ -13,6 +13,7 @@ import os
 import re
 import string
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -61,21 +62,24 @@ class WordEncoder:
         split = [(_CHUNKS.findall(t) if any(c in t for c in _SEPARATORS) else t.split()) if t else [] for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        self._learn(set().union(*split) - self.known.keys())
+        self._learn(self._new(set().union(*split)))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _new(self, words: set[str]) -> set[str]:
+        return set(filterfalse(self.known.__contains__, words))
+
     def _learn(self, words: set[str]) -> None:
         """Encode new words; marks after letters are a token run of their own."""
         letters = set(filter(str.isalpha, words))
         ended = {w: stem for w in words - letters if (stem := w.rstrip(_MARKS)).isalpha() and _DOTTED_I not in stem}
-        letters = list((letters | set(ended.values())) - self.known.keys())
+        letters = list(self._new(letters.union(ended.values())))
         lines = [letters[k:k + _LINE_WORDS] for k in range(0, len(letters), _LINE_WORDS)]
         for line, code in zip(lines, self._ids([" ".join(line) for line in lines])):
             ends = np.flatnonzero(self.ends_word[code]) + 1
             if len(ends) == len(line):
                 data, cuts = code.tobytes(), [0, *(4 * ends).tolist()]
                 self.known.update(zip(line, map(data.__getitem__, map(slice, cuts, cuts[1:]))))
-        single = words.union(letters, (w[len(stem):] for w, stem in ended.items())) - ended.keys() - self.known.keys()
+        single = self._new(words.union(letters, (w[len(stem):] for w, stem in ended.items())).difference(ended))
         self.known.update(zip(single, (code.tobytes() for code in self._ids(list(single)))))
         for word, stem in ended.items():
             self.known[word] = self.known[stem] + self.known[word[len(stem):]]
@@ -149,7 +153,7 @@ def tokenise(documents: DataFrame, tokenizer: str, end: int = END_OF_TEXT) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         for batch in batches:
-            for part in slices(batch, size=4 << 20):
+            for part in slices(batch, size=1 << 20):
                 codes = [code + closing for code in encoder.encode(part.column("text").to_pylist())]
                 first = np.concatenate([[0], np.cumsum([len(code) // 4 for code in codes])])
                 ids = np.frombuffer(b"".join(codes), "<u4")
