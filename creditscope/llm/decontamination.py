@@ -104,8 +104,8 @@ def _contained(texts: DataFrame, candidates: DataFrame, items: DataFrame, n_item
 def remove_contaminated(documents: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that contain no item; columns as they are."""
     found = contaminated(documents, items).select(*_KEY).distinct()
-    return without(documents, found, lambda docs, bad: docs["doc_id"].eqNullSafe(bad["doc_id"])
-                   & (F.xxhash64(docs["text"]) == bad["text_key"]))
+    return without(documents, found, F.col("doc_id").eqNullSafe(F.col("dropped_doc_id"))
+                   & (F.xxhash64("text") == F.col("dropped_text_key")))
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,8 +98,8 @@ def duplicate_groups(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 def drop_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents whose text no document with a larger ``doc_id`` repeats; columns as they are."""
     dropped = duplicate_groups(documents, block_bytes).filter("not kept").select("doc_id", "text_sha256")
-    return without(documents, dropped, lambda docs, copies: docs["doc_id"].eqNullSafe(copies["doc_id"])
-                   & (F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == copies["text_sha256"]))
+    return without(documents, dropped, F.col("doc_id").eqNullSafe(F.col("dropped_doc_id"))
+                   & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("dropped_text_sha256")))
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -270,7 +270,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """The documents with the least ``doc_id`` of their group, and all without ``doc_id``; columns as they are."""
     others = near_duplicate_groups(documents).filter("doc_id != component_id").select("doc_id").distinct()
-    return without(documents, others, lambda docs, copies: docs["doc_id"] == copies["doc_id"])
+    return without(documents, others, F.col("doc_id") == F.col("dropped_doc_id"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

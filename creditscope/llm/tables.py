@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,11 +41,13 @@ def small_side(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if rows <= limit else df
 
 
-def without(documents: DataFrame, dropped: DataFrame, same: Callable[[DataFrame, DataFrame], Column]) -> DataFrame:
-    """``documents`` but those that ``dropped`` has a row for, by the condition ``same``; columns as they are."""
-    dropped = checkpointed(dropped)
-    dropped = small_side(dropped, dropped.count())
-    return documents.join(dropped, same(documents, dropped), "left_anti")
+def without(documents: DataFrame, dropped: DataFrame, same: Column) -> DataFrame:
+    """``documents`` but those that ``dropped`` has a row for; columns as they are.
+
+    The condition ``same`` names the columns of ``dropped`` with ``dropped_`` before them.
+    """
+    dropped = checkpointed(dropped.toDF(*[f"dropped_{c}" for c in dropped.columns]))
+    return documents.join(small_side(dropped, dropped.count()), same, "left_anti")
 
 
 def running_total(df: DataFrame, order_by: Sequence[str | Column], out: str, weight: str | None = None) -> DataFrame:
