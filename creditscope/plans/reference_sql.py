@@ -40,6 +40,7 @@ DEPENDS: dict[str, list[str]] = {
     "band_ltv_cac": ["risk_segment_performance"],
     "segment_rollup": ["risk_segment_performance"],
     "npl_balance_rate": ["enriched_loans"],
+    "state_risk_profile": ["enriched_loans"],
     "cac_double_count": ["enriched_loans"],
     "behavioural_all": ["enriched_loans"],
     "behavioural_loans": ["behavioural_all"],
