@@ -1,15 +1,16 @@
 """Substring deduplication: passages that documents share, also with small changes.
 
-1. Each document is represented by seeds: hashes of six words in a row, of which
-   every window of eight keeps the least.  Two texts with 13 equal words in a
-   row share a seed.
+1. Each document is represented by seeds: hashes of five words in a row whose
+   least word is the first or the last one.  Whether a run is a seed depends on
+   its own words only, and two texts with eight equal words in a row share one.
 2. All occurrences of a seed are matched with its first one in the corpus, so
    the number of matches follows the number of seeds, however often one occurs.
 3. Matches of two documents are chained: in both texts they must come in the
    same order, and words between them cost.  A Fenwick tree finds the best
    predecessor of each match.
-4. The words of both sides of a long chain are aligned.  A passage is kept when
-   it is long enough and few words differ.
+4. From each chain the words of both texts are aligned to both sides, past
+   changed words, until the texts stop being alike.  A passage is kept when it is
+   long enough and few words differ.
 """
 
 from __future__ import annotations
@@ -25,33 +26,34 @@ from creditscope.llm import postings
 from creditscope.llm.tables import read_table, small_side, stored
 from creditscope.llm.words import binary_column, mix, shingles, slices, words
 
-SEED_WORDS, WINDOW = 6, 8
+SEED_WORDS = 5
 LEAST_WORDS = 50
 #: Largest share of an aligned passage that may differ.
 DIFFERENT = 0.2
 
-_MARGIN = SEED_WORDS + WINDOW     # a passage ends at most this far beyond its outer seeds
+_REACH = 64                       # words beyond the outer seeds of a chain in which its passage may end
+_LEAST_SPAN = 12                  # words of the shortest chain that is aligned
 _GAP_COST = 0.25                  # for each word between matches, in either text; a match is worth its words
-_BLOCK_WORDS = 256
-_BYTES_PER_SEED = 20              # two in nine words are seeds; for the number of index parts
+_DROP = 20                        # an alignment ends when so many more words changed than stayed
+_BLOCK_WORDS = 128
+_PASSAGE = ["doc_id", "begin", "end", "source_id", "source_begin", "source_end", "equal"]
+_BYTES_PER_SEED = 14              # two in five words start a seed; for the number of index parts
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and word position of every seed; the n-th time in a text, a seed has a hash of its own."""
-    value, first = shingles(words(texts), SEED_WORDS)
-    n = len(value) - WINDOW + 1
-    if n < 1:
-        return value[:0], first[:0], first[:0]
-    least = value[:n].copy()
-    for k in range(1, WINDOW):
-        np.minimum(least, value[k:n + k], out=least)
+    found = words(texts)
+    value, first = shingles(found, SEED_WORDS)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    inside = text[:n] == text[WINDOW - 1:]
-    chosen = np.zeros(len(value), bool)
-    for k in range(WINDOW):
-        chosen[k:n + k] |= inside & (value[k:n + k] == least)
-    at = np.flatnonzero(chosen)
-    value, text, place = value[at], text[at], at - first[text[at]]
+    place = np.arange(len(value)) - first[text]
+    run = found.first[text] + place
+    long = np.diff(found.first)[text] >= SEED_WORDS
+    value, text, place, run = value[long], text[long], place[long], run[long]
+    inner = np.full(len(run), np.iinfo(np.uint64).max, np.uint64)
+    for k in range(1, SEED_WORDS - 1):
+        np.minimum(inner, found.hashes[run + k], out=inner)
+    at = np.flatnonzero(np.minimum(found.hashes[run], found.hashes[run + SEED_WORDS - 1]) <= inner)
+    value, text, place = value[at], text[at], place[at]
     order = np.argsort(value ^ mix(text.astype(np.uint64)), kind="stable")
     v, t = value[order], text[order]
     new = np.concatenate([[True], (v[1:] != v[:-1]) | (t[1:] != t[:-1])]) if len(v) else np.empty(0, bool)
@@ -138,10 +140,8 @@ def _long_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b, matches in zip(*(batch.column(c) for c in ("a", "b", "matches"))):
             inner = matches.values
             x, y = inner.field("x").to_pylist(), inner.field("y").to_pylist()
-            if x[-1] - x[0] + SEED_WORDS + 2 * _MARGIN < LEAST_WORDS:
-                continue
             for x0, x1, y0, y1 in chains(x, y):
-                if x1 - x0 + SEED_WORDS + 2 * _MARGIN >= LEAST_WORDS:
+                if x1 - x0 + SEED_WORDS >= _LEAST_SPAN:
                     rows.append((a.as_py(), b.as_py(), x0, x1 + SEED_WORDS, y0, y1 + SEED_WORDS))
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],
                                          ["a", "b", "a_begin", "a_end", "b_begin", "b_end"])
@@ -181,9 +181,68 @@ def differences(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) + len(b) - 2 * (len(b) - row.bit_count())
 
 
+def alike(a: list[int], b: list[int], cost: int) -> tuple[int, int]:
+    """How many words of ``a`` and of ``b`` are alike from the start, past changed words.
+
+    An equal word counts one, an inserted or deleted one takes ``cost``; the
+    best total ends the passage.  For each number of changes only the furthest
+    place on each diagonal is kept, and none that fell ``_DROP`` below the best.
+    """
+    n, m = len(a), len(b)
+    best, end, changes = 0.0, (0, 0), 0
+    reached = {0: 0}
+    while reached:
+        further = {}
+        for diagonal, i in reached.items():
+            j = i - diagonal
+            while i < n and j < m and a[i] == b[j]:
+                i, j = i + 1, j + 1
+            total = (i + j - changes) / 2 - cost * changes
+            if total > best:
+                best, end = total, (i, j)
+            if total > best - _DROP * cost:
+                if i < n and further.get(diagonal + 1, -1) < i + 1:
+                    further[diagonal + 1] = i + 1
+                if j < m and further.get(diagonal - 1, -1) < i:
+                    further[diagonal - 1] = i
+        reached, changes = further, changes + 1
+    return end
+
+
+def _next_run(a: list[int], b: list[int]) -> tuple[int, int] | None:
+    """The first run of ``SEED_WORDS`` words of ``a`` that is in ``b`` too, and its place there."""
+    runs = lambda text: zip(*(text[k:] for k in range(SEED_WORDS)))
+    places: dict[tuple, int] = {}
+    for j, run in enumerate(runs(b)):
+        places.setdefault(run, j)
+    return next(((i, places[run]) for i, run in enumerate(runs(a)) if run in places), None)
+
+
+def passages_along(a: np.ndarray, b: np.ndarray, begin: tuple[int, int], end: tuple[int, int]) -> list[tuple]:
+    """``(begin, end, begin in b, end in b, equal)`` of the passages on a chain from ``begin`` to ``end``."""
+    x, y = a.tolist(), b.tolist()
+    back_x, back_y = x[::-1], y[::-1]
+    (i, k), found = begin, []
+    while True:
+        for cost in (1, 2):     # with 2, never more than a fifth differs
+            left, right = alike(back_x[len(x) - i:], back_y[len(y) - k:], cost), alike(x[i:], y[k:], cost)
+            i0, i1, k0, k1 = i - left[0], i + right[0], k - left[1], k + right[1]
+            total = i1 - i0 + k1 - k0
+            if i1 - i0 < LEAST_WORDS or abs((i1 - i0) - (k1 - k0)) > DIFFERENT * total:
+                continue
+            changes = differences(a[i0:i1], b[k0:k1])
+            if changes <= DIFFERENT * total:
+                found.append((i0, i1, k0, k1, 1 - changes / total))
+                break
+        i, k = max(i + right[0], i + 1), max(k + right[1], k + 1)
+        following = _next_run(x[i:end[0]], y[k:end[1]])
+        if following is None:
+            return found
+        i, k = i + following[0], k + following[1]
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains extended over the equal words at both ends, with the share of equal words."""
-    names = ["doc_id", "begin", "end", "source_id", "source_begin", "source_end", "equal"]
+    """The passages of each chain, with the share of equal words."""
     for batch in batches:
         rows = []
         for row in batch.to_pylist():
@@ -192,19 +251,26 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 blocks = sorted((p["block"], p["words"]) for p in row["parts"] if p["side"] == s)
                 side[s] = np.frombuffer(b"".join(w for _, w in blocks), np.uint32), blocks[0][0] * _BLOCK_WORDS
             (a, a0), (b, b0) = side["a"], side["b"]
-            i, j, k, m = row["a_begin"] - a0, row["a_end"] - a0, row["b_begin"] - b0, row["b_end"] - b0
-            while i > 0 and k > 0 and a[i - 1] == b[k - 1]:
-                i, k = i - 1, k - 1
-            while j < len(a) and m < len(b) and a[j] == b[m]:
-                j, m = j + 1, m + 1
-            total = (j - i) + (m - k)
-            if j - i < LEAST_WORDS or abs((j - i) - (m - k)) > DIFFERENT * total:
-                continue
-            changes = differences(a[i:j], b[k:m])
-            if changes <= DIFFERENT * total:
-                rows.append((row["a"], a0 + i, a0 + j, row["b"], b0 + k, b0 + m, 1 - changes / total))
+            for i, j, k, m, equal in passages_along(a, b, (row["a_begin"] - a0, row["b_begin"] - b0),
+                                                    (row["a_end"] - a0, row["b_end"] - b0)):
+                rows.append((row["a"], a0 + i, a0 + j, row["b"], b0 + k, b0 + m, equal))
         kinds = [pa.int64()] * 6 + [pa.float64()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)], names)
+        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)], _PASSAGE)
+
+
+def _each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of each document without those inside a passage from the same or an earlier source."""
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            open_ones: list[dict] = []
+            for p in sorted(row["found"], key=lambda p: (p["begin"], -p["end"], p["source_id"])):
+                open_ones = [q for q in open_ones if q["end"] > p["begin"]]
+                if not any(p["end"] <= q["end"] and q["source_id"] <= p["source_id"] for q in open_ones):
+                    open_ones.append(p)
+                    rows.append({"doc_id": row["doc_id"], **p})
+        yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.float64() if c == "equal" else pa.int64())
+                                          for c in _PASSAGE], _PASSAGE)
 
 
 def shared_passages(documents: DataFrame) -> DataFrame:
@@ -232,15 +298,17 @@ def _align(texts: DataFrame, long: DataFrame, bounds: list[str]) -> DataFrame:
     """Bring the words of both sides of each chain together, block by block, and align them."""
     block = lambda word: F.floor(word / F.lit(_BLOCK_WORDS)).cast("long")
     side = lambda s: long.select("a", "b", *bounds, F.lit(s).alias("side"), F.col(s).alias("doc"), F.explode(F.sequence(
-        block(F.greatest(F.lit(0), F.col(f"{s}_begin") - _MARGIN)), block(F.col(f"{s}_end") + _MARGIN))).alias("block"))
+        block(F.greatest(F.lit(0), F.col(f"{s}_begin") - _REACH)), block(F.col(f"{s}_end") + _REACH))).alias("block"))
     ids = stored(long.select("a").union(long.select("b")).distinct().withColumnRenamed("a", "doc_id"), "chained")
     blocks = (texts.join(small_side(ids, ids.count()), "doc_id", "left_semi")
               .mapInArrow(_word_blocks, "doc long, block long, words binary")
               .dropDuplicates(["doc", "block"]))
-    return (side("a").unionByName(side("b")).join(blocks, ["doc", "block"])
-            .groupBy("a", "b", *bounds).agg(F.collect_list(F.struct("side", "block", "words")).alias("parts"))
-            .mapInArrow(_aligned, "doc_id long, begin long, end long, source_id long, source_begin long, "
-                                  "source_end long, equal double"))
+    schema = "doc_id long, begin long, end long, source_id long, source_begin long, source_end long, equal double"
+    found = (side("a").unionByName(side("b")).join(blocks, ["doc", "block"])
+             .groupBy("a", "b", *bounds).agg(F.collect_list(F.struct("side", "block", "words")).alias("parts"))
+             .mapInArrow(_aligned, schema))
+    return (found.groupBy("doc_id").agg(F.collect_set(F.struct(*_PASSAGE[1:])).alias("found"))
+            .mapInArrow(_each_once, schema))
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,5 +72,26 @@ def test_planted_passages_are_found_and_nothing_else(spark):
     assert found[40, 30].end - found[40, 30].begin == 119 and 0.9 < found[40, 30].equal < 1
 
 
+def test_passages_with_many_changed_words_are_found(spark):
+    rng = random.Random(8)
+    prose = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    rows, planted = [], {}
+    for n in (60, 100, 200):
+        for share in (0.05, 0.1, 0.15):
+            for _ in range(20):
+                passage, doc = prose(n), len(rows)
+                changed = list(passage)
+                for i in rng.sample(range(n), round(n * share)):
+                    changed[i] = f"other{i}"
+                rows += [(doc, " ".join(prose(80) + passage + prose(80)), None),
+                         (doc + 1, " ".join(prose(50) + changed + prose(90)), None)]
+                planted[doc + 1, doc] = n, share
+    found = found_pairs(spark, rows)
+    assert set(found) <= set(planted)
+    for n, share in set(planted.values()):
+        whole = [p in found and found[p].end - found[p].begin >= 0.8 * n for p, kind in planted.items() if kind == (n, share)]
+        assert sum(whole) >= (0.8 if share > 0.1 else 1) * len(whole), (n, share)
+
+
 def test_empty_table(spark):
     assert found_pairs(spark, []) == {}
