@@ -3,18 +3,23 @@
 1. Each document is represented by seeds: hashes of five words in a row whose
    least word is the first or the last one.  Whether a run is a seed depends on
    its own words only, and two texts with eight equal words in a row share one.
-2. All occurrences of a seed are matched with its first one in the corpus, so
+2. Each seed is also joined with one 6 to 14 seeds further on, which the hashes of
+   both choose.  Parts of a passage may stand in different earlier documents,
+   which then are the first with all its seeds; the joined seeds across two parts
+   lead to the first document that holds the passage as a whole.
+3. All occurrences of a seed are matched with its first one in the corpus, so
    the number of matches follows the number of seeds, however often one occurs.
-3. Matches of two documents are chained: in both texts they must come in the
+4. Matches of two documents are chained: in both texts they must come in the
    same order, and words between them cost.  A Fenwick tree finds the best
    predecessor of each match.
-4. From each chain the words of both texts are aligned to both sides, past
+5. From each chain the words of both texts are aligned to both sides, past
    changed words, until the texts stop being alike.  A passage is kept when it is
    long enough and few words differ.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +32,8 @@ from creditscope.llm.tables import read_table, small_side, stored
 from creditscope.llm.words import binary_column, mix, shingles, slices, words
 
 SEED_WORDS = 5
+#: How many seeds further on the second one of joined seeds is looked for.
+JOINED = range(6, 15)
 LEAST_WORDS = 50
 #: Largest share of an aligned passage that may differ.
 DIFFERENT = 0.2
@@ -37,7 +44,7 @@ _GAP_COST = 0.25                  # for each word between matches, in either tex
 _DROP = 20                        # an alignment ends when so many more words changed than stayed
 _BLOCK_WORDS = 128
 _PASSAGE = ["doc_id", "begin", "end", "source_id", "source_begin", "source_end", "equal"]
-_BYTES_PER_SEED = 14              # two in five words start a seed; for the number of index parts
+_BYTES_PER_SEED = 7               # two in five words start a seed and joined seeds; for the number of index parts
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,6 +69,18 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return value, text, place
 
 
+def _joined(value: np.ndarray, text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word of all joined seeds.  Their hashes are odd, those of single seeds even."""
+    n = max(len(value) - JOINED[0], 0)
+    least = np.full(n, np.iinfo(np.uint64).max, np.uint64)
+    for k in JOINED:
+        m = max(len(value) - k, 0)
+        both = mix(value[:m] + (value[k:] << np.uint64(1)))
+        np.minimum(least[:m], np.where(text[:m] == text[k:], both, least[:m]), out=least[:m])
+    at = np.flatnonzero(text[:n] == text[JOINED[0]:])
+    return mix(least[at]) | np.uint64(1), text[at], place[at]
+
+
 def _seed_entries(ranges: int):
     def packed(held: list[tuple]) -> pa.RecordBatch:
         value, doc, place = map(np.concatenate, zip(*held))
@@ -71,7 +90,8 @@ def _seed_entries(ranges: int):
         held, n = [], 0
         for batch in batches:
             for part in slices(batch):
-                value, text, place = _seeds(part.column("text"))
+                single = _seeds(part.column("text"))
+                value, text, place = map(np.concatenate, zip((single[0] & ~np.uint64(1), *single[1:]), _joined(*single)))
                 held.append((value, part.column("doc_id").to_numpy()[text], place))
                 n += len(value)
                 if n >= postings.HELD:
@@ -89,7 +109,7 @@ def _matches(rows: pa.Table) -> pa.Table:
     head = np.flatnonzero(edge)[np.cumsum(edge) - 1]
     other = doc[head] != doc
     return pa.table({"a": doc[other], "b": doc[head][other], "x": place[other].astype(np.int32),
-                     "y": place[head][other].astype(np.int32)})
+                     "y": place[head][other].astype(np.int32), "joined": (value[other] & np.uint64(1)).astype(bool)})
 
 
 def chains(x: list[int], y: list[int]) -> list[tuple[int, int, int, int]]:
@@ -140,8 +160,9 @@ def _long_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b, matches in zip(*(batch.column(c) for c in ("a", "b", "matches"))):
             inner = matches.values
             x, y = inner.field("x").to_pylist(), inner.field("y").to_pylist()
+            joined = [i for i, far in zip(x, inner.field("joined").to_pylist()) if far]
             for x0, x1, y0, y1 in chains(x, y):
-                if x1 - x0 + SEED_WORDS >= _LEAST_SPAN:
+                if x1 - x0 + SEED_WORDS >= _LEAST_SPAN or bisect_left(joined, x0) < bisect_right(joined, x1):
                     rows.append((a.as_py(), b.as_py(), x0, x1 + SEED_WORDS, y0, y1 + SEED_WORDS))
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],
                                          ["a", "b", "a_begin", "a_end", "b_begin", "b_end"])
@@ -287,8 +308,8 @@ def shared_passages(documents: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = postings.ranges_for(spark, size / _BYTES_PER_SEED)
     matches = (texts.mapInArrow(_seed_entries(ranges), postings.SCHEMA)
-               .groupBy("part").applyInArrow(_matches, "a long, b long, x int, y int"))
-    pairs = matches.groupBy("a", "b").agg(F.sort_array(F.collect_set(F.struct("x", "y"))).alias("matches"))
+               .groupBy("part").applyInArrow(_matches, "a long, b long, x int, y int, joined boolean"))
+    pairs = matches.groupBy("a", "b").agg(F.sort_array(F.collect_set(F.struct("x", "y", "joined"))).alias("matches"))
     bounds = ["a_begin", "a_end", "b_begin", "b_end"]
     long = stored(pairs.mapInArrow(_long_chains, ", ".join(f"{c} long" for c in ["a", "b", *bounds])), "chains")
     return _align(texts, long, bounds)

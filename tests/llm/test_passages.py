@@ -93,5 +93,17 @@ def test_passages_with_many_changed_words_are_found(spark):
         assert sum(whole) >= (0.8 if share > 0.1 else 1) * len(whole), (n, share)
 
 
+def test_a_passage_whose_halves_stand_in_two_earlier_documents_is_found(spark):
+    rng = random.Random(9)
+    prose = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    one, two = prose(35), prose(40)
+    text = lambda *parts: " ".join(sum(parts, []))
+    rows = [(1, text(prose(50), one, prose(50)), None), (2, text(prose(60), two, prose(30)), None),
+            (3, text(prose(20), one, two, prose(70)), None), (4, text(prose(90), one, two, prose(10)), None)]
+    found = found_pairs(spark, rows)
+    assert set(found) == {(4, 3)}
+    assert (found[4, 3].begin, found[4, 3].end, found[4, 3].source_begin, found[4, 3].equal) == (90, 165, 20, 1)
+
+
 def test_empty_table(spark):
     assert found_pairs(spark, []) == {}
