@@ -48,7 +48,7 @@ _BYTES_PER_SEED = 7               # two in five words start a seed and joined se
 
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text and word position of every seed; the n-th time in a text, a seed has a hash of its own."""
+    """Hash, text and word position of every seed."""
     found = words(texts)
     value, first = shingles(found, SEED_WORDS)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
@@ -60,13 +60,7 @@ def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for k in range(1, SEED_WORDS - 1):
         np.minimum(inner, found.hashes[run + k], out=inner)
     at = np.flatnonzero(np.minimum(found.hashes[run], found.hashes[run + SEED_WORDS - 1]) <= inner)
-    value, text, place = value[at], text[at], place[at]
-    order = np.argsort(value ^ mix(text.astype(np.uint64)), kind="stable")
-    v, t = value[order], text[order]
-    new = np.concatenate([[True], (v[1:] != v[:-1]) | (t[1:] != t[:-1])]) if len(v) else np.empty(0, bool)
-    again = np.arange(len(v)) - np.maximum.accumulate(np.where(new, np.arange(len(v)), 0))
-    value[order] = np.where(again > 0, mix(v + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), v)
-    return value, text, place
+    return value[at], text[at], place[at]
 
 
 def _joined(value: np.ndarray, text: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,11 +97,20 @@ def _seed_entries(ranges: int):
 
 
 def _matches(rows: pa.Table) -> pa.Table:
-    """Every occurrence of a seed in another document than its first one, with that first one."""
+    """Every occurrence of a seed in another document than its first one, with a place in that first one.
+
+    The second occurrence in a document goes to the second place, and so on;
+    after the last place the first one follows again.
+    """
     value, doc, place = postings.unpack(rows)
-    edge = np.concatenate([[True], value[1:] != value[:-1]])
+    new = np.concatenate([[True], (value[1:] != value[:-1]) | (doc[1:] != doc[:-1]) | (place[1:] != place[:-1])])
+    value, doc, place = value[new], doc[new], place[new]
+    at, edge = np.arange(len(value)), np.concatenate([[True], value[1:] != value[:-1]])
     head = np.flatnonzero(edge)[np.cumsum(edge) - 1]
-    other = doc[head] != doc
+    begins = np.flatnonzero(edge | np.concatenate([[True], doc[1:] != doc[:-1]]))
+    counts = np.diff(np.append(begins, len(value)))
+    again, held = at - np.repeat(begins, counts), counts[np.searchsorted(begins, head)]
+    other, head = doc[head] != doc, head + again % held
     return pa.table({"a": doc[other], "b": doc[head][other], "x": place[other].astype(np.int32),
                      "y": place[head][other].astype(np.int32), "joined": (value[other] & np.uint64(1)).astype(bool)})
 

@@ -105,5 +105,15 @@ def test_a_passage_whose_halves_stand_in_two_earlier_documents_is_found(spark):
     assert (found[4, 3].begin, found[4, 3].end, found[4, 3].source_begin, found[4, 3].equal) == (90, 165, 20, 1)
 
 
+def test_each_copy_in_a_later_document_is_found(spark):
+    rng = random.Random(10)
+    prose = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    passage = prose(70)
+    text = lambda *parts: " ".join(sum(parts, []))
+    rows = [(1, text(prose(50), passage, prose(50))), (2, text(prose(30), passage, prose(60), passage, prose(20)))]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.begin, r.end, r.source_begin) for r in found) == [(2, 30, 100, 50), (2, 160, 230, 50)]
+
+
 def test_empty_table(spark):
     assert found_pairs(spark, []) == {}
