@@ -252,6 +252,8 @@ def passages_along(a: np.ndarray, b: np.ndarray, begin: tuple[int, int], end: tu
             left, right = alike(back_x[len(x) - i:], back_y[len(y) - k:], cost), alike(x[i:], y[k:], cost)
             i0, i1, k0, k1 = i - left[0], i + right[0], k - left[1], k + right[1]
             total = i1 - i0 + k1 - k0
+            if total * (1 + DIFFERENT) / 2 < LEAST_WORDS:     # too short, and a higher cost only shortens it
+                break
             if i1 - i0 < LEAST_WORDS or abs((i1 - i0) - (k1 - k0)) > DIFFERENT * total:
                 continue
             changes = differences(a[i0:i1], b[k0:k1])
