@@ -1,7 +1,7 @@
 """License scan: find known license notices inside documents.
 
 A notice of ``s`` word shingles lies whole in one of the overlapping windows of
-``2 s`` shingles that start every ``s``.  MinHash bands of the windows retrieve
+``3 s`` shingles that start every ``s``.  MinHash bands of the windows retrieve
 the notices that may stand there; exact shingle containment then decides.
 """
 
@@ -50,7 +50,7 @@ class _Retrieval:
     def __init__(self, size: int, notices: list[tuple[int, np.ndarray]]):
         self.size = size
         common = math.ceil(CONTAINMENT * size)
-        self.bands = bands_needed(common / (3 * size - common))
+        self.bands = bands_needed(common / (4 * size - common))
         self.factors = mix(np.arange(1, self.bands + 1, dtype=np.uint64)) | np.uint64(1)
         self.numbers = [k for k, _ in notices]
         self.minima = np.array([[(values * f).min() for f in self.factors] for _, values in notices])
@@ -60,14 +60,15 @@ class _Retrieval:
         blocks = -(-np.diff(first) // self.size)
         text = np.repeat(np.arange(len(blocks)), blocks)
         begin = first[text] + (np.arange(len(text)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * self.size
-        end = np.minimum(begin + 2 * self.size, first[text + 1])
+        end = np.minimum(begin + 3 * self.size, first[text + 1])
         if not len(begin):
             return begin, begin, begin
         hit = np.zeros((len(self.numbers), len(begin)), bool)
         for band, factor in enumerate(self.factors):
             least = np.minimum.reduceat(values * factor, begin)
             follows = text[1:] == text[:-1]
-            least[:-1][follows] = np.minimum(least[:-1], least[1:])[follows]
+            for _ in range(2):
+                least[:-1][follows] = np.minimum(least[:-1], least[1:])[follows]
             for k, minimum in enumerate(self.minima[:, band]):
                 hit[k] |= least == minimum
         which, window = np.nonzero(hit)

@@ -1,5 +1,7 @@
 """The license scan, on made-up documents."""
 
+import pyarrow as pa
+
 from creditscope.llm import licenses
 
 
@@ -21,3 +23,15 @@ def test_bands_keep_the_chance_of_a_miss():
     for similarity in (0.2, 0.5, 0.9):
         bands = licenses.bands_needed(similarity)
         assert (1 - similarity) ** bands <= licenses.MISS < (1 - similarity) ** (bands - 1)
+
+
+def licenses_in(*texts):
+    return [{licenses.NOTICES[notice][0] for text, notice, _, _ in licenses.find_notices(pa.array(texts)) if text == k}
+            for k in range(len(texts))]
+
+
+def test_a_notice_with_inserted_words_is_found_at_every_position():
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction")
+    filler = [f"w{k}" for k in range(90)]
+    assert licenses_in(*(" ".join([*filler[:k], mit, *filler]) for k in range(60))) == [{"MIT"}] * 60
