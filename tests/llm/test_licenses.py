@@ -30,6 +30,20 @@ def licenses_in(*texts):
             for k in range(len(texts))]
 
 
+def test_similar_licenses_are_told_apart():
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd_2, bsd_3 = (next(text for name, text in licenses.NOTICES if name == wanted) for wanted in ("BSD-2-Clause", "BSD-3-Clause"))
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy"
+    lesser = gnu.format("Lesser General", "3")
+    assert licenses_in(gnu.format("General", "2"), gnu.format("General", "3"), lesser, gnu.format("Affero General", "3"),
+                       bsd_2, bsd_3, isc, mpl, f"{gnu.format('General', '2')} {lesser}") == [
+        {"GPL-2.0-or-later"}, {"GPL-3.0-or-later"}, {"LGPL-3.0-or-later"}, {"AGPL-3.0-or-later"},
+        {"BSD-2-Clause"}, {"BSD-3-Clause"}, {"ISC"}, {"MPL-2.0"}, {"GPL-2.0-or-later", "LGPL-3.0-or-later"}]
+
+
 def test_a_notice_with_inserted_words_is_found_at_every_position():
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files (the \"Software\"), to deal in the Software without restriction")
