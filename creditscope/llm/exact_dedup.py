@@ -96,10 +96,21 @@ def duplicate_groups(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def drop_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The documents whose text no document with a larger ``doc_id`` repeats; columns as they are."""
+    """One row of each text, that with the largest ``doc_id``; columns as they are.
+
+    Of rows that repeat both ``doc_id`` and text any one stays.
+    """
     dropped = duplicate_groups(documents, block_bytes).filter("not kept").select("doc_id", "text_sha256")
-    return without(documents, dropped, F.col("doc_id").eqNullSafe(F.col("dropped_doc_id"))
-                   & (F.sha2(F.coalesce("text", F.lit("")), 256) == F.col("dropped_text_sha256")))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_doc_id")) & (digest == F.col("dropped_text_sha256"))
+    kept = without(documents, dropped, same)
+    keys = ["dropped_doc_id", "dropped_text_sha256"]
+    repeated = checkpointed(documents.groupBy(F.col("doc_id").alias(keys[0]), digest.alias(keys[1]))
+                            .agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1").select(*keys))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, same).dropDuplicates(keys).drop(*keys)
+    return kept.join(repeated, same, "left_anti").unionByName(once)
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,5 +40,7 @@ def test_blocks_with_the_same_digest_are_told_apart(spark):
 def test_one_row_of_each_text_stays(spark):
     kept = exact_dedup.drop_duplicates(spark.createDataFrame(ROWS, SCHEMA))
     assert kept.columns == ["doc_id", "text", "name"]
-    assert sorted({r.doc_id for r in kept.collect()}, key=str) == sorted([2, 3, 5, 6, 8, 10, 12, 13, 15, None], key=str)
+    assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([2, 3, 5, 6, 8, 10, 12, 13, 15, None], key=str)
+    nameless = spark.createDataFrame([(None, "abc", "x"), (None, "abc", "y"), (None, "abd", "x")], SCHEMA)
+    assert sorted(r.text for r in exact_dedup.drop_duplicates(nameless).collect()) == ["abc", "abd"]
     assert exact_dedup.drop_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
