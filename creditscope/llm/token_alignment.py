@@ -44,7 +44,8 @@ _HELD_LINKS = 6_000_000
 _HELD_DOCUMENTS = 1_000_000
 _BLOCK = 1 << 16                  # pairs of a run that are unpacked at once
 _TASK_BYTES = 32 << 20            # compressed runs that one task merges
-_CACHED_WORDS = 200_000
+_CACHED_WORDS = 400_000
+_LINE_WORDS = 500
 _SPACE_MARK = "▁"
 
 #: A single space between two other characters.  Neither tokenizer has a token that goes on after it.
@@ -118,6 +119,7 @@ class Aligner:
         spelled = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         self.b_bytes = list(map(_piece_bytes, spelled))
         self.whole = any(_SPACE_MARK in p.lstrip(_SPACE_MARK) for p in spelled)   # a piece goes on after a space
+        self.lengths = [np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes)]
         self.numbers = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
         self.digits = np.array(list(map(len, self.numbers)))
         self.forget()
@@ -132,36 +134,40 @@ class Aligner:
         return [text] if self.whole else _WORD_GAP.split(text)
 
     def learn(self, words: set[str]) -> None:
-        """Align the words that aren't known yet."""
+        """Align the words that aren't known yet, many to a line; one that a tokenizer changes gets no number."""
         if len(self.known) > _CACHED_WORDS:
             self.forget()
         new = [w for w in words if w not in self.known]
-        if not new:
-            return
-        a = [code.ids for code in self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)]
-        b = self.b.encode(new, num_threads=1)
-        right = [b"".join(map(self.a_bytes.__getitem__, x)) == (whole := (" " + w).encode())
-                 == b"".join(map(self.b_bytes.__getitem__, y)) and len(whole) > 1 for w, x, y in zip(new, a, b)]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, right)] for side in (a, b))
-        self._add(a, b)
-        at = len(self.known)
-        self.known.update((w, at + k if ok else -1 - at - k) for k, (w, ok) in enumerate(zip(new, right)))
-
-    def _add(self, a: list[list[int]], b: list[list[int]]) -> None:
+        alone = [w for w in new if self.whole or w[0].isspace() or w[-1].isspace()]
+        together = list(set(new).difference(alone)) if alone else new
+        lines = [together[k:k + _LINE_WORDS] for k in range(0, len(together), _LINE_WORDS)] + [[w] for w in alone]
+        while lines:
+            texts = [" ".join(line) for line in lines]
+            a = [code.ids for code in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+            b = self.b.encode(texts, num_threads=1)
+            same = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == (" " + t).encode()
+                    for t, x, y in zip(texts, a, b)]
+            self._add(*([x for x, ok in zip(side, same) if ok] for side in (lines, a, b)))
+            changed = [line for line, ok in zip(lines, same) if not ok]
+            self.known.update((line[0], -1) for line in changed if len(line) == 1)
+            lines = [[w] for line in changed if len(line) > 1 for w in line]
+
+    def _add(self, lines: list[list[str]], a: list[list[int]], b: list[list[int]]) -> None:
         """Lay all words end to end and align the tokens of both sides there."""
-        ids, ends, word = [], [], []
-        for tokens, spelled in ((a, self.a_bytes), (b, self.b_bytes)):
-            flat = np.fromiter(chain.from_iterable(tokens), np.int64)
-            ids.append(flat)
-            ends.append(np.cumsum(np.fromiter((len(spelled[k]) for k in flat), np.int64, len(flat))))
-            word.append(np.repeat(np.arange(len(tokens)), list(map(len, tokens))))
+        words = list(chain.from_iterable(lines))
+        if not words:
+            return
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        ids = [np.array(list(chain.from_iterable(side))) for side in (a, b)]
+        ends = [np.cumsum(length[x]) for length, x in zip(self.lengths, ids)]
+        word = [np.searchsorted(word_ends, e) for e in ends]
         begins = [np.concatenate([[0], e])[:-1] for e in ends]
         low, high = np.searchsorted(ends[1], begins[0], "right"), np.searchsorted(begins[1], ends[0], "left")
         n = high - low
         left = np.repeat(np.arange(len(n)), n)
         other = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + low[left]
         links = pair_key(ids[0][left], ids[1][other])
-        common = np.intersect1d(*ends)
+        common = ends[0][ends[1][np.searchsorted(ends[1], ends[0])] == ends[0]]
         # The tokens in printed order: by group, first those of side a.
         group = np.concatenate([np.searchsorted(common, e) for e in ends])
         side = np.repeat([0, 1], list(map(len, ids)))
@@ -171,11 +177,12 @@ class Aligner:
         mark[:-1][side[1:] > side[:-1]] = "|"
         mark[:-1][group[1:] > group[:-1]] = ";"
         text = "".join(chain.from_iterable(zip(map(self.numbers.__getitem__, token.tolist()), mark.tolist())))
-        count = lambda of: np.bincount(of, minlength=len(a))
-        cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, self.digits[token] + 1, len(a)))]).astype(np.int64).tolist()
+        count = lambda of: np.bincount(of, minlength=len(words))
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, self.digits[token] + 1, len(words)))]).astype(np.int64).tolist()
         self.groups.extend(text[i:max(i, j - 1)] for i, j in zip(cuts, cuts[1:]))
-        of_group = word[0][np.searchsorted(ends[0], common)]
-        sizes = np.stack([count(word[0]), count(word[1]), count(of_group), count(word[0][left])])
+        sizes = np.stack([count(word[0]), count(word[1]), count(np.searchsorted(word_ends, common)), count(word[0][left])])
+        at = self.sizes.shape[1]
+        self.known.update(zip(words, range(at, at + len(words))))
         self.sizes = np.concatenate([self.sizes, sizes], axis=1)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes[3])])
         self.links = np.concatenate([self.links, links])
@@ -185,7 +192,7 @@ class Aligner:
         split = [self.words_of(t) if t else [] for t in texts]
         self.learn(set().union(*split))
         codes = [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in split]
-        codes = [code if len(code) and code.min() >= 0 else code[:0] for code in codes]   # one differing word: no tokens
+        codes = [code if len(code) and code.min() >= 0 else code[:0] for code in codes]   # one changed word: no tokens
         groups = [hashlib.sha256(";".join(map(self.groups.__getitem__, c.tolist())).encode()).hexdigest() if len(c) else ""
                   for c in codes]
         sizes = np.stack([self.sizes[:, code].sum(axis=1) for code in codes])
