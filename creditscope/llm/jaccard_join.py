@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from creditscope.llm import postings
 from creditscope.llm.components import connected_components
+from creditscope.llm.crowds import links_in_crowds
 from creditscope.llm.tables import checkpointed, read_table, small_side, stored, without
 from creditscope.llm.words import distinct_shingles, mix, slices, words
 
@@ -39,7 +40,6 @@ PERCENT = 80
 MOST_MATCHES = 6
 #: Most pairs of documents that one shingle may bring together; beyond it they are compared in blocks.
 CROWD = 10_000
-BLOCK_DOCUMENTS = 1_000
 
 
 def _least_overlap(n: np.ndarray) -> np.ndarray:
@@ -184,54 +184,10 @@ def _across_components(placed: DataFrame) -> DataFrame:
 
 
 def _crowded(placed: DataFrame) -> DataFrame:
-    """Shingles whose documents would make too many pairs across components, with their largest component."""
+    """Shingles whose documents would make too many pairs across components."""
     return (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("shingle").agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("most"))
-            .filter((F.col("all") - F.col("most.n")) * F.col("all") > CROWD)
-            .select("shingle", F.col("most.component").alias("largest")))
-
-
-def _compare_blocks(_, strays: pa.Table, others: pa.Table) -> pa.Table:
-    """Links of a block of strays with a block of documents: one row for each stray and component."""
-    if not strays.num_rows or not others.num_rows:
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in strays["shingles"]]
-    owner, value = np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.concatenate(sets)
-    order = np.argsort(value)
-    owner, value, size = owner[order], value[order], strays["n"].to_numpy()
-    found = set()
-    for shingles, n, component in zip(others["shingles"], others["n"].to_pylist(), others["component"].to_pylist()):
-        own = np.frombuffer(shingles.as_buffer(), np.uint64)
-        low, high = np.searchsorted(value, own), np.searchsorted(value, own, "right")
-        at = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
-        common = np.bincount(owner[at], minlength=len(sets))
-        found.update((int(k), component) for k in np.flatnonzero(100 * common >= PERCENT * (size + n - common)))
-    a = strays["doc_id"].to_pylist()
-    return pa.table({"a": pa.array([a[k] for k, _ in found], pa.int64()), "b": pa.array([c for _, c in found], pa.int64())})
-
-
-def _links_in_crowds(placed: DataFrame, crowded: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links across components of documents that share a crowded shingle, as pairs of document and component.
-
-    Of two such documents one at least is a stray, outside the shingle's largest
-    component.  Documents connected by crowded shingles form a crowd; its strays
-    are compared with all of it, block by block, so no pair becomes a row.
-    """
-    members = placed.join(crowded, "shingle").select("shingle", "doc_id", "component", (F.col("component") != F.col("largest")).alias("stray"))
-    heads = members.groupBy("shingle").agg(F.min("doc_id").alias("a"))
-    crowds = connected_components(members.join(heads, "shingle").select("a", F.col("doc_id").alias("b")))
-    docs = checkpointed(members.groupBy("doc_id", "component").agg(F.bool_or("stray").alias("stray"))
-                        .join(crowds.select(F.col("node").alias("doc_id"), F.col("component").alias("crowd")), "doc_id"))
-    blocks = lambda n: F.ceil(n / F.lit(BLOCK_DOCUMENTS)).cast("int")
-    sizes = docs.groupBy("crowd").agg(blocks(F.count(F.lit(1))).alias("parts"), blocks(F.count_if("stray")).alias("stray_parts"))
-    full = docs.join(sizes, "crowd").join(sets.select("doc_id", "n", "shingles"), "doc_id")
-    own = lambda parts: F.pmod(F.xxhash64("doc_id"), F.col(parts)).cast("int")
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    strays = full.filter("stray").select("crowd", own("stray_parts").alias("i"), every("parts").alias("j"), "doc_id", "n", "shingles")
-    others = full.filter("stray_parts > 0").select("crowd", every("stray_parts").alias("i"), own("parts").alias("j"), "component", "n", "shingles")
-    keys = ["crowd", "i", "j"]
-    strays = strays.toDF(*strays.columns)   # new names for columns that both sides share
-    return strays.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(_compare_blocks, "a long, b long")
+            .groupBy("shingle").agg(F.sum("n").alias("all"), F.max("n").alias("most"))
+            .filter((F.col("all") - F.col("most")) * F.col("all") > CROWD).select("shingle"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -260,7 +216,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                           .withColumn("component", F.coalesce("component", "doc_id")))
     crowded = checkpointed(_crowded(placed))
     if not crowded.isEmpty():
-        links = links.unionByName(_links_in_crowds(placed, crowded, sets))
+        members = placed.join(crowded, "shingle").select(F.col("shingle").alias("key"), "doc_id", "component")
+        links = links.unionByName(links_in_crowds(members, sets, PERCENT))
         placed = placed.join(crowded, "shingle", "left_anti")
     components = connected_components(links.unionByName(_links(_across_components(placed), sets)))
     return (sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from creditscope.llm import components, jaccard_join
+from creditscope.llm import components, crowds, jaccard_join
 
 nearest = jaccard_join._nearest_heads
 
@@ -64,7 +64,7 @@ def test_links_do_not_depend_on_the_way_they_are_found(spark, monkeypatch, first
     """Without the first comparisons, and with most pairs compared in small blocks."""
     rows = invented_documents(3)
     monkeypatch.setattr(jaccard_join, "CROWD", crowd)
-    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(crowds, "BLOCK_DOCUMENTS", block)
     monkeypatch.setattr(jaccard_join, "_nearest_heads", lambda placed: nearest(placed).limit(first))
     found = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
