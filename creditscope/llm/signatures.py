@@ -94,7 +94,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _nearest_heads(placed: DataFrame) -> DataFrame:
     """For each document the pair with the head that shares most keys; the head of a key is its first document."""
-    heads = placed.groupBy("key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    heads = placed.groupBy("key").agg(F.min("doc_id").alias("head"))
     shared = (placed.join(heads, "key").filter("doc_id != head").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("shared")))
     return shared.groupBy(F.col("doc_id").alias("b")).agg(F.max(F.struct("shared", "head")).alias("best")).select(F.col("best.head").alias("a"), "b")
 
@@ -112,13 +112,15 @@ def near_copies(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.mapInArrow(_signed, "doc_id long, n_shingles long, print binary, keys array<long>"), "signatures")
     known = signed.filter("doc_id is not null and n_shingles > 0")
-    same = known.groupBy("print").agg(F.min(F.struct("doc_id", "keys")).alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = known.select("print", "doc_id").join(same.filter("n > 1").select("print", F.col("first.doc_id").alias("a")), "print")
-    placed = checkpointed(same.select("first.doc_id", F.explode("first.keys").alias("key")))
+    same = known.groupBy("print").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    copies = checkpointed(known.select("print", "doc_id").join(same.drop("n"), "print").filter("a != doc_id"))
+    others = small_side(copies.select("print", "doc_id"), copies.count())
+    keyed = known.join(others, ["print", "doc_id"], "left_anti").select("doc_id", F.explode("keys").alias("key"))
+    repeated = checkpointed(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"))
+    placed = checkpointed(keyed.join(small_side(repeated, repeated.count()), "key"))
 
     pairs = checkpointed(_nearest_heads(placed))
-    repeated = placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
-    related = checkpointed(placed.join(repeated, "key").select("doc_id").distinct())
+    related = checkpointed(placed.select("doc_id").distinct())
     sets = stored(texts.join(small_side(related, related.count()), "doc_id", "left_semi")
                   .mapInArrow(_sets, "doc_id long, n long, shingles binary"), "sets")
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
@@ -129,7 +131,7 @@ def near_copies(documents: DataFrame) -> DataFrame:
     members = placed.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     crowded = checkpointed(members.join(mixed.select("key"), "key"))
-    every = links.union(links_in_crowds(crowded, sets, PERCENT)).union(copies.filter("a != doc_id").select("a", F.col("doc_id").alias("b")))
+    every = links.union(links_in_crowds(crowded, sets, PERCENT)).union(copies.select("a", F.col("doc_id").alias("b")))
     components = connected_components(every).toDF("doc_id", "component")
     return (signed.select("doc_id", "n_shingles").join(components, "doc_id", "left")
             .withColumn("component_id", F.coalesce("component", "doc_id"))
