@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditscope.operators import incremental, monitoring, schedules, staging
+from creditscope.operators import incremental, instalments, monitoring, rollforward, schedules, staging
 from creditscope.plans.book import LoanBook
 from creditscope.plans.refresh import DEFAULT_T0, raw_frames
 from creditscope.session import new_output_dir
@@ -148,3 +148,31 @@ def cohort_repeat_borrowing(spark: SparkSession, data_dir: str) -> DataFrame:
 def vintage_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month roll rates split by origination month."""
     return monitoring.delinquency_roll_rates(LoanBook(spark, data_dir).snapshots_without_schedules, by_vintage=True)
+
+
+def instalment_payments(spark: SparkSession, data_dir: str, as_of: dt.date = incremental.DEFAULT_AS_OF) -> DataFrame:
+    """What payments up to ``as_of`` settled of each instalment, and how late."""
+    book = LoanBook(spark, data_dir)
+    return instalments.instalment_payments(book.loan_schedules, book.staged_repayments, as_of)
+
+
+def delinquency_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported delinquency against what schedules and payments imply, for every snapshot."""
+    book = LoanBook(spark, data_dir)
+    return instalments.delinquency_reconciliation(book.snapshots_without_schedules, book.loan_schedules, book.staged_repayments)
+
+
+def balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outstanding principal from month to month; what no flow explains is written per loan and month."""
+    book = LoanBook(spark, data_dir)
+    snapshots, out = book.snapshots_without_schedules, new_output_dir(spark, "balance_rollforward")
+    publish_table(rollforward.loan_flows(snapshots, book.staged_repayments), f"{out}/loan_flows")
+    flows = spark.read.parquet(f"{out}/loan_flows")
+    publish_table(flows.filter("unexplained != 0").select("loan_id", "month", (F.col("unexplained") / 100).alias("unexplained")),
+                  f"{out}/unexplained")
+    return rollforward.balance_rollforward(flows, snapshots)
+
+
+def vintage_loss_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge-offs of each vintage at the age of the oldest one."""
+    return rollforward.vintage_loss_forecast(LoanBook(spark, data_dir).snapshots_without_schedules)

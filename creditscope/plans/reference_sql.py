@@ -75,6 +75,10 @@ DEPENDS: dict[str, list[str]] = {
     "schedule_parse_quarantine": ["staged_snapshots"],
     "vintage_collection_curve": ["staged_snapshots", "staged_repayments"],
     "early_delinquency": ["staged_snapshots"],
+    "instalment_payments": ["loan_schedules", "staged_repayments"],
+    "delinquency_reconciliation": ["staged_snapshots", "loan_schedules", "staged_repayments"],
+    "balance_rollforward": ["staged_snapshots", "staged_repayments"],
+    "vintage_loss_forecast": ["staged_snapshots"],
     "channel_unit_economics": ["enriched_loans"],
     "vintage_roll_rates": ["staged_snapshots"],
     "cohort_repeat_borrowing": ["staged_snapshots", "borrower_upsert"],
