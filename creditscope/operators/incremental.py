@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditscope.operators import loans, repayments, schedules, staging
-from creditscope.operators.staging import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, replace_groups, upsert
+from creditscope.operators.staging import SNAPSHOT_COLUMNS, replace_groups, upsert
 
 DEFAULT_AS_OF = dt.date(2026, 1, 31)
 DEFAULT_LOOKBACK_DAYS = 15
@@ -56,30 +56,18 @@ def refresh_repayment_totals(totals: DataFrame, staged_repayments: DataFrame, as
 
 # ------------------------------------------------------------------ keyed batch merges
 
-class ConflictingBatchError(ValueError):
-    """A batch carries differing versions of one key delivered at the same time."""
-
-
-def batch_conflicts(typed_batch: DataFrame, keys: list[str]) -> int:
-    """Number of keys with differing versions at their latest delivery time in a typed batch."""
-    latest = typed_batch.groupBy(*keys).agg(F.max("loaded_at").alias("loaded_at"))
-    at_latest = typed_batch.join(latest, keys + ["loaded_at"], "left_semi").dropDuplicates()
-    return (at_latest.groupBy(*keys, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1).count())
-
-
-def snapshot_upsert(target: DataFrame, raw_batch: DataFrame, check_conflicts: bool = True) -> DataFrame:
+def snapshot_upsert(target: DataFrame, raw_batch: DataFrame) -> DataFrame:
     """Merge newly arrived raw snapshot rows into staged snapshots kept in merge form.
 
     ``target`` comes from ``stage_snapshots_for_merge`` (it keeps
     ``loaded_at`` and each row's own ``_founded_amount``).  Each batch key
     replaces or inserts its row when it is the newer delivery; the history
     columns of every touched loan are recomputed over its full history.
-    Replaying a batch changes nothing.
+    Replaying a batch changes nothing.  Of differing versions delivered at the
+    same time one stays, the same as in staging;
+    ``staging.conflicting_snapshot_versions`` lists their keys.
     """
     typed = staging.type_snapshots(raw_batch)
-    if check_conflicts and batch_conflicts(typed, SNAPSHOT_KEY):
-        raise ConflictingBatchError("snapshot batch has conflicting versions of a key")
     touched = typed.select("loan_id", "user_id").distinct()
     history = (target.join(touched, ["loan_id", "user_id"], "left_semi")
                .withColumn("founded_amount", F.col("_founded_amount"))

@@ -31,6 +31,7 @@ def pick_schedule(staged_snapshots: DataFrame) -> DataFrame:
 
 
 _JSON_BLANKS = " \t\r\n"
+_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _is_json(text: Column) -> Column:
@@ -43,30 +44,45 @@ def _starts_array(text: Column) -> Column:
     return F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("[")
 
 
-def schedule_items(chosen: DataFrame) -> DataFrame:
-    """Elements of a chosen schedule that is a JSON array, as raw text with their position.
+def _items(text: Column) -> Column:
+    """Elements of a JSON array as structs of their raw text and whether they are objects.
 
-    Every element is kept as text first so that a non-object element or a
-    number written as text does not null the whole array.  A bare object, an
-    empty array and invalid (for example truncated) JSON yield no elements.
+    Elements are kept as text first, so that a non-object element or a number
+    written as text does not null the whole array.  Unquoted like that, a text
+    element that itself holds an object looks like one; only where a text may
+    start so are the elements' types looked up.
     """
-    text = F.col("schedule_text")
-    is_array = _starts_array(text) & _is_json(text)
-    arr = F.when(is_array, F.from_json(text, "array<string>"))
-    return chosen.select("loan_id", F.posexplode(arr).alias("pos", "item"))
+    elements = F.from_json(text, "array<string>")
+    kinds = F.when(text.rlike(r'\\|"[ \t\r\n]*\{'), F.transform(
+        F.from_json(text, "array<variant>"), lambda item: F.schema_of_variant(item).startswith("OBJECT")))
+    looks = lambda item: F.ltrim(item, F.lit(_JSON_BLANKS)).startswith("{")
+    return F.transform(elements, lambda item, k: F.struct(
+        item.alias("item"), F.coalesce(F.get(kinds, k), looks(item), F.lit(False)).alias("is_object")))
+
+
+def _fields() -> list[Column]:
+    """The parsed fields of an element ``f``: its due date and three amounts; NULL where they can't be read."""
+    number = lambda c: F.when(F.col(c).rlike(_NUMBER), F.col(c).try_cast("double"))
+    return [iso_date_strict(F.col("f.due_date")).alias("expected_due_date"), number("f.payment_due").alias("expected_total_payment"),
+            number("f.principal_due").alias("expected_principal"), number("f.interest_due").alias("expected_interest")]
+
+
+def _parsed(chosen: DataFrame, text: Column) -> DataFrame:
+    """One row for each element of the arrays in ``text``, with its position and fields."""
+    return (chosen.select("loan_id", F.posexplode(_items(text)).alias("pos", "element"))
+            .withColumn("f", F.when(F.col("element.is_object"), F.from_json("element.item", _ITEM_FIELDS)))
+            .select("loan_id", "pos", "element.is_object", *_fields()))
 
 
 def flatten_schedules(staged_snapshots: DataFrame) -> DataFrame:
-    """One row per instalment of each loan's chosen schedule, numbered by due date."""
-    items = schedule_items(pick_schedule(staged_snapshots))
-    parsed = items.withColumn("f", F.from_json("item", _ITEM_FIELDS))
-    rows = parsed.select(
-        "loan_id", "pos",
-        iso_date_strict(F.col("f.due_date")).alias("expected_due_date"),
-        F.col("f.payment_due").try_cast("double").alias("expected_total_payment"),
-        F.col("f.principal_due").try_cast("double").alias("expected_principal"),
-        F.col("f.interest_due").try_cast("double").alias("expected_interest"),
-    )
+    """One row per instalment of each loan's chosen schedule, numbered by due date.
+
+    A bare object, an empty array and invalid (for example truncated) JSON yield
+    no rows, an element that is no object a row of NULLs.  Amounts are read from
+    JSON numbers and from texts that hold a decimal number, nothing else.
+    """
+    text = F.col("schedule_text")
+    rows = _parsed(pick_schedule(staged_snapshots), F.when(_starts_array(text) & _is_json(text), text))
     w = Window.partitionBy("loan_id").orderBy(F.col("expected_due_date").asc_nulls_first(), F.col("pos"))
     return (rows.withColumn("installment_number", F.row_number().over(w).cast("bigint"))
             .withColumn("_schedule_id", schedule_key("loan_id", "expected_due_date"))
@@ -93,18 +109,12 @@ def schedule_problems(staged_snapshots: DataFrame) -> DataFrame:
     loans = staged_snapshots.select("loan_id").distinct()
     chosen = pick_schedule(staged_snapshots)
     text = F.col("schedule_text")
-    as_any = F.from_json(text, "array<string>")
     valid = _is_json(text)
-    items = (chosen.filter(_starts_array(text) & as_any.isNotNull())
-             .select("loan_id", F.explode(as_any).alias("item"))
-             .withColumn("f", F.from_json("item", _ITEM_FIELDS))
-             .withColumn("ok", F.coalesce(
-                 F.ltrim(F.col("item")).startswith("{")
-                 & iso_date_strict(F.col("f.due_date")).isNotNull()
-                 & F.col("f.payment_due").try_cast("double").isNotNull()
-                 & F.col("f.principal_due").try_cast("double").isNotNull()
-                 & F.col("f.interest_due").try_cast("double").isNotNull(), F.lit(False)))
-             .groupBy("loan_id").agg(F.count(F.lit(1)).alias("n_items"), F.bool_and("ok").alias("all_ok")))
+    readable = F.col("is_object")
+    for name in SCHEDULE_COLUMNS[1:5]:
+        readable = readable & F.col(name).isNotNull()
+    items = (_parsed(chosen, F.when(_starts_array(text), text)).groupBy("loan_id")
+             .agg(F.count(F.lit(1)).alias("n_items"), F.bool_and(readable).alias("all_ok")))
     classified = (chosen.join(items, "loan_id", "left")
                   .select("loan_id",
                           F.when(~valid, "invalid")

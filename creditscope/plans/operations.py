@@ -107,11 +107,18 @@ def refresh_repayment_totals(spark: SparkSession, data_dir: str, as_of: dt.date
 
 
 def snapshot_upsert(spark: SparkSession, data_dir: str, t0=DEFAULT_T0, t1=None) -> DataFrame:
-    """Staged snapshots up to ``t0`` merged with the rows arrived in ``(t0, t1]``."""
+    """Staged snapshots up to ``t0`` merged with the rows arrived in ``(t0, t1]``.
+
+    Keys that the batch delivers in differing versions at one time are written to
+    the table ``tied_keys`` beside the merged one.
+    """
     raw = raw_frames(spark, data_dir).snapshots
     target = incremental.stage_snapshots_for_merge(incremental.arrived(raw, "loaded_at", None, t0))
-    merged = incremental.snapshot_upsert(target, incremental.arrived(raw, "loaded_at", t0, t1))
-    path = f"{new_output_dir(spark, 'snapshot_upsert')}/staged_snapshots"
+    batch = incremental.arrived(raw, "loaded_at", t0, t1)
+    merged = incremental.snapshot_upsert(target, batch)
+    out = new_output_dir(spark, "snapshot_upsert")
+    publish_table(staging.conflicting_snapshot_versions(batch), f"{out}/tied_keys")
+    path = f"{out}/staged_snapshots"
     publish_table(merged, path)
     return spark.read.parquet(path).select("loan_id", "user_id", "limit_month", "delinquency_status", "funded_amount",
                          "last_delinquency_status", "is_latest_snapshot", "snapshot_number", "_unique_id")

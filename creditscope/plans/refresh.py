@@ -100,7 +100,7 @@ def refresh_state(state: PortfolioState, new: RawFrames, until=None, keep=_lazy)
     accepted, _ = staging.latest_customer_versions(staging.type_customers(upd_new))
     accepted = keep("_changed_customers", accepted.select(*staging.CUSTOMER_COLUMNS))
     customers = keep("customers", staging.upsert(state.customers, accepted, ["user_id"], null_safe=False))
-    snaps = keep("snapshots", incremental.snapshot_upsert(state.snapshots, snaps_new, check_conflicts=False))
+    snaps = keep("snapshots", incremental.snapshot_upsert(state.snapshots, snaps_new))
     reps = keep("repayments", incremental.repayment_upsert(state.repayments, reps_new))
 
     new_snapshot_loans = staging.type_snapshots(snaps_new).select("loan_id").distinct()

@@ -18,9 +18,12 @@ rows AS (
         loan_id, pos,
         CASE WHEN is_obj AND regexp_full_match(json_extract_string(item, '$.due_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
              THEN TRY_CAST(json_extract_string(item, '$.due_date') AS DATE) END AS expected_due_date,
-        CASE WHEN is_obj THEN TRY_CAST(json_extract_string(item, '$.payment_due') AS DOUBLE) END AS expected_total_payment,
-        CASE WHEN is_obj THEN TRY_CAST(json_extract_string(item, '$.principal_due') AS DOUBLE) END AS expected_principal,
-        CASE WHEN is_obj THEN TRY_CAST(json_extract_string(item, '$.interest_due') AS DOUBLE) END AS expected_interest
+        CASE WHEN is_obj AND regexp_full_match(json_extract_string(item, '$.payment_due'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+             THEN TRY_CAST(json_extract_string(item, '$.payment_due') AS DOUBLE) END AS expected_total_payment,
+        CASE WHEN is_obj AND regexp_full_match(json_extract_string(item, '$.principal_due'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+             THEN TRY_CAST(json_extract_string(item, '$.principal_due') AS DOUBLE) END AS expected_principal,
+        CASE WHEN is_obj AND regexp_full_match(json_extract_string(item, '$.interest_due'), '\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*')
+             THEN TRY_CAST(json_extract_string(item, '$.interest_due') AS DOUBLE) END AS expected_interest
     FROM items
 )
 SELECT

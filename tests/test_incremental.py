@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditscope.operators import incremental, staging
-from creditscope.plans import refresh
+from creditscope.plans import operations, refresh
 from creditscope.plans.ledger import enriched_loans, staged_repayments, staged_snapshots
 from creditscope.sources.raw import RawTables
 from tests.helpers import assert_same_rows
@@ -71,18 +71,20 @@ def test_snapshot_upsert_equals_staging_and_replays(spark, odd_dir):
     raw = RawTables(spark, odd_dir).snapshots
     target = incremental.stage_snapshots_for_merge(incremental.arrived(raw, "loaded_at", None, T0))
     batch = incremental.arrived(raw, "loaded_at", T0, None)
-    merged = incremental.snapshot_upsert(target, batch, check_conflicts=False)
+    merged = incremental.snapshot_upsert(target, batch)
     cols = staging.SNAPSHOT_COLUMNS
     assert same(merged.select(*cols), staged_snapshots(spark, odd_dir))
-    replayed = incremental.snapshot_upsert(merged, batch, check_conflicts=False)
+    replayed = incremental.snapshot_upsert(merged, batch)
     assert same(replayed.select(*cols), staged_snapshots(spark, odd_dir))
 
 
-def test_snapshot_batch_with_conflicts_is_rejected(spark, odd_dir):
-    raw = RawTables(spark, odd_dir).snapshots
-    target = incremental.stage_snapshots_for_merge(raw.limit(0))
-    with pytest.raises(incremental.ConflictingBatchError):
-        incremental.snapshot_upsert(target, raw)
+def test_tied_versions_stay_once_and_are_reported(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(operations, "new_output_dir", lambda spark, name: str(tmp_path / name))
+    merged = operations.snapshot_upsert(spark, odd_dir)
+    assert merged.count() == merged.select("loan_id", "user_id", "limit_month").distinct().count()
+    tied = spark.read.parquet(str(tmp_path / "snapshot_upsert" / "tied_keys"))
+    assert tied.count() > 0 and tied.filter("versions < 2").count() == 0
+    assert tied.join(merged, ["loan_id", "user_id", "limit_month"], "left_anti").count() == 0
 
 
 def test_repayment_upsert_equals_staging(spark, odd_dir):
