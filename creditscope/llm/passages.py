@@ -213,23 +213,29 @@ def alike(a: list[int], b: list[int], cost: int) -> tuple[int, int]:
     place on each diagonal is kept, and none that fell ``_DROP`` below the best.
     """
     n, m = len(a), len(b)
-    best, end, changes = 0.0, (0, 0), 0
-    reached = {0: 0}
+    a, b = [*a, -1], [*b, -2]                # two ends are never equal
+    best, end, changes = 0, (0, 0), 0
+    reached, low = [0], 0                    # places in a on the diagonals low, low + 2, ...; -1 where given up
     while reached:
-        further = {}
-        for diagonal, i in reached.items():
-            j = i - diagonal
-            while i < n and j < m and a[i] == b[j]:
-                i, j = i + 1, j + 1
-            total = (i + j - changes) / 2 - cost * changes
-            if total > best:
-                best, end = total, (i, j)
-            if total > best - _DROP * cost:
-                if i < n and further.get(diagonal + 1, -1) < i + 1:
-                    further[diagonal + 1] = i + 1
-                if j < m and further.get(diagonal - 1, -1) < i:
-                    further[diagonal - 1] = i
-        reached, changes = further, changes + 1
+        further, diagonal = [-1] * (len(reached) + 1), low
+        for k, i in enumerate(reached):
+            if i >= 0:
+                j = i - diagonal
+                while a[i] == b[j]:
+                    i, j = i + 1, j + 1
+                total = (i + j - changes) // 2 - cost * changes
+                if total > best:
+                    best, end = total, (i, j)
+                if total > best - _DROP * cost:
+                    if i < n:
+                        further[k + 1] = i + 1
+                    if j < m and further[k] < i:
+                        further[k] = i
+            diagonal += 2
+        while further and further[-1] < 0:
+            further.pop()
+        skipped = next((k for k, i in enumerate(further) if i >= 0), 0)
+        reached, low, changes = further[skipped:], low - 1 + 2 * skipped, changes + 1
     return end
 
 
