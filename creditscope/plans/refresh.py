@@ -1,18 +1,18 @@
 """Stored portfolio state and its incremental refresh.
 
-The state is a folder of Parquet tables (customers, staged snapshots in
-merge form, staged repayments, schedules, repayment and schedule totals,
-the loan ledger, both marts) plus a one-row progress table holding the last
-arrival time processed.  A refresh reads only rows that arrived after that
-time, recomputes the touched loans from full history, and publishes a new
-state folder table by table; the old state is never overwritten, so a stop
-part way leaves it intact and a rerun starts from it again.
+The state holds customers, staged snapshots in merge form, staged repayments,
+schedules, repayment and schedule totals, the loan ledger and both marts, in
+buckets of loans or borrowers, with the last arrival time processed.  A refresh
+reads only rows that arrived after that time, recomputes the touched loans from
+full history, and rewrites only the buckets that hold them.  A new version of the
+state counts when it is complete; a refresh that was stopped starts again from
+the version before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from creditscope.operators import incremental, joins, loans, marts, repayments,
 from creditscope.operators.incremental import arrived
 from creditscope.plans.book import RawFrames
 from creditscope.session import new_output_dir
-from creditscope.sources.files import list_folders, path_exists, publish_table
+from creditscope.sources.buckets import BucketedTables
 from creditscope.sources.raw import RawTables
 
 STATE_TABLES = ("customers", "snapshots", "repayments", "schedules", "repayment_totals", "schedule_totals",
@@ -134,28 +134,47 @@ def _max_arrival(snaps: DataFrame, reps: DataFrame, upd: DataFrame, default):
     return row[0] if row and row[0] is not None else default
 
 
-def publisher(spark: SparkSession, folder: str):
-    """A ``keep`` callback that publishes each table under ``folder`` and reads it back (lineage cut)."""
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        cols = df.columns
-        publish_table(df, f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}").select(*cols)
-    return keep
+#: What the rows of each stored table are dealt to buckets by; the marts are a bucket each.
+KEYS = {"customers": "user_id", "vintage_performance": None, "risk_segment_performance": None}
 
 
-def write_progress(spark: SparkSession, folder: str, last_arrival) -> None:
-    """Publish the progress record last: its presence marks the state folder complete."""
-    progress = spark.createDataFrame([(last_arrival,)], "last_arrival timestamp")
-    publish_table(progress, f"{folder}/_progress")
+def read_state(store: BucketedTables) -> PortfolioState:
+    """The stored state as whole tables."""
+    return PortfolioState(**{name: store.read(name) for name in STATE_TABLES}, last_arrival=store.last_arrival)
 
 
-def read_state(spark: SparkSession, folder: str) -> PortfolioState:
-    """Load a published state folder."""
-    if not path_exists(spark, f"{folder}/_progress"):
-        raise FileNotFoundError(f"no complete state in {folder}")
-    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in STATE_TABLES}
-    last = spark.read.parquet(f"{folder}/_progress").first()["last_arrival"]
-    return PortfolioState(**tables, last_arrival=last)
+def advance(store: BucketedTables, raw: RawFrames, until: dt.datetime) -> None:
+    """Apply what arrived since the stored version, up to ``until``, and publish the next one.
+
+    An empty store takes the borrower export and all rows up to ``until``.
+    """
+    spark, after = store.spark, store.last_arrival
+    if after is None:
+        loans_only = users_only = None
+    else:
+        new = raw_slice(raw, after, until, include_borrowers=False)
+        users = new.borrower_updates.select(F.col("user_id").cast("string").alias("user_id")).distinct()
+        arrived_loans = [df.select(F.col("loan_id").cast("string").alias("loan_id")) for df in (new.snapshots, new.repayments)]
+        of_users = store.read("snapshots").select("loan_id", "user_id").join(users, "user_id", "left_semi").select("loan_id")
+        loans_only = store.touched(arrived_loans[0].union(arrived_loans[1]).union(of_users))
+        users_only = store.touched(users)
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        if name not in STATE_TABLES:
+            folder = f"{store.root}/{name}/{uuid.uuid4().hex[:12]}"
+            df.write.parquet(folder)
+            return spark.read.schema(df.schema).parquet(folder)
+        key = KEYS.get(name, "loan_id")
+        store.write(name, df, key, {"loan_id": loans_only, "user_id": users_only, None: None}[key])
+        # Later tables of touched loans need all customers, and the marts the whole ledger.
+        return store.read(name, None if name in ("customers", "enriched_loans") else loans_only if key else None)
+
+    if after is None:
+        build_state(raw_slice(raw, None, until), last_arrival=until, keep=keep)
+    else:
+        parts = {name: store.read(name, None if KEYS.get(name, "loan_id") != "loan_id" else loans_only) for name in STATE_TABLES}
+        refresh_state(PortfolioState(**parts, last_arrival=after), raw_slice(raw, include_borrowers=False), until, keep)
+    store.publish(until)
 
 
 def raw_frames(spark: SparkSession, data_dir: str) -> RawFrames:
@@ -168,51 +187,24 @@ REFRESH_COLUMNS = ["loan_id", "user_id", "disbursed_date", "funded_amount", "req
                    "total_charge_off", "paid_principal", "paid_interest", "net_margin", "risk_band"]
 
 
-def _complete_states(spark: SparkSession, work_dir: str) -> list[int]:
-    """Numbers of the finished state folders, in order."""
-    numbers = [int(n.removeprefix("state-")) for n in list_folders(spark, work_dir) if re.fullmatch(r"state-\d+", n)]
-    return sorted(n for n in numbers if path_exists(spark, f"{work_dir}/state-{n}/_progress"))
-
-
-def _fixed_end(spark: SparkSession, folder: str, raw: RawFrames, after, until):
-    """The arrival time up to which the refresh into ``folder`` reads; None when nothing newer has arrived.
-
-    It is recorded before the first table is published.  A refresh that was
-    stopped goes on with the recorded time, so rows that arrived meanwhile are
-    left, all of them, to the next one.
-    """
-    if not path_exists(spark, f"{folder}/_until"):
-        new = raw_slice(raw, after, until, include_borrowers=False)
-        end = until if until is not None else _max_arrival(new.snapshots, new.repayments, new.borrower_updates, None)
-        if end is None or end.timestamp() <= after.timestamp():
-            return None
-        publish_table(spark.createDataFrame([(end,)], "until timestamp"), f"{folder}/_until")
-    return spark.read.parquet(f"{folder}/_until").first()["until"]
-
-
 def incremental_portfolio_refresh(spark: SparkSession, data_dir: str, t0=DEFAULT_T0, t1=None,
                                   work_dir: str | None = None) -> DataFrame:
     """Bring the portfolio in ``work_dir`` up to date with rows arrived up to ``t1`` (open: all there are).
 
     The first call builds the state from rows arrived up to ``t0``.  Every call
-    then goes on from the newest complete state: it finishes a refresh that was
-    stopped, and applies what has arrived since.  Called again without new rows
-    it changes nothing.  Returns the loan ledger read back from the published state.
+    then goes on from the newest complete version and applies what has arrived
+    since.  Called again without new rows it changes nothing.  Returns the loan
+    ledger read back from the stored state.
     """
     raw = raw_frames(spark, data_dir)
-    work_dir = work_dir or new_output_dir(spark, "incremental_portfolio_refresh")
-    if not _complete_states(spark, work_dir):
-        base = f"{work_dir}/state-0"
-        built = build_state(raw_slice(raw, None, t0), last_arrival=t0, keep=publisher(spark, base))
-        write_progress(spark, base, built.last_arrival)
-    while True:
-        number = _complete_states(spark, work_dir)[-1]
-        state, folder = read_state(spark, f"{work_dir}/state-{number}"), f"{work_dir}/state-{number + 1}"
-        end = _fixed_end(spark, folder, raw, state.last_arrival, t1)
-        if end is None:
-            return state.enriched_loans.select(*REFRESH_COLUMNS)
-        refresh_state(state, raw_slice(raw, include_borrowers=False), until=end, keep=publisher(spark, folder))
-        write_progress(spark, folder, end)
+    store = BucketedTables(spark, work_dir or new_output_dir(spark, "incremental_portfolio_refresh"))
+    if store.last_arrival is None:
+        advance(store, raw, t0)
+    new = raw_slice(raw, store.last_arrival, t1, include_borrowers=False)
+    end = t1 if t1 is not None else _max_arrival(new.snapshots, new.repayments, new.borrower_updates, None)
+    if end is not None and end.timestamp() > store.last_arrival.timestamp():
+        advance(store, raw, end)
+    return store.read("enriched_loans").select(*REFRESH_COLUMNS)
 
 
 REPLAY_COLUMNS = ["loan_id", "user_id", "disbursed_date", "funded_amount", "requested_amount", "interest_rate",
@@ -238,28 +230,15 @@ def _end_of(day: dt.date) -> dt.datetime:
 def replay_daily(spark: SparkSession, raw: RawFrames, work_dir: str) -> PortfolioState:
     """Apply the refresh once per arrival day, in order, starting from empty tables.
 
-    Each day's state is published under ``work_dir/day=<date>`` with its
-    progress record; a rerun resumes after the last completed day.  The
-    borrower export is loaded with the first day.
+    Each day ends with a version of the state in ``work_dir`` that records it; a
+    rerun resumes after the last one.  The borrower export is loaded with the
+    first day.
     """
-    days = arrival_days(raw)
-    done = [f[4:] for f in list_folders(spark, work_dir)
-            if f.startswith("day=") and path_exists(spark, f"{work_dir}/{f}/_progress")]
-    state = None
-    if done:
-        last = max(done)
-        state = read_state(spark, f"{work_dir}/day={last}")
-        days = [d for d in days if d.isoformat() > last]
-    for day in days:
-        folder = f"{work_dir}/day={day.isoformat()}"
-        keep = publisher(spark, folder)
-        if state is None:
-            nxt = build_state(raw_slice(raw, None, _end_of(day)), last_arrival=_end_of(day), keep=keep)
-        else:
-            nxt = refresh_state(state, raw_slice(raw, include_borrowers=False), until=_end_of(day), keep=keep)
-        write_progress(spark, folder, nxt.last_arrival)
-        state = read_state(spark, folder)
-    return state
+    store = BucketedTables(spark, work_dir)
+    for end in map(_end_of, arrival_days(raw)):
+        if store.last_arrival is None or end.timestamp() > store.last_arrival.timestamp():
+            advance(store, raw, end)
+    return read_state(store)
 
 
 def daily_refresh_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

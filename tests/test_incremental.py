@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditscope.operators import incremental, staging
 from creditscope.plans import operations, refresh
 from creditscope.plans.ledger import enriched_loans, staged_repayments, staged_snapshots
+from creditscope.sources.buckets import BucketedTables
 from creditscope.sources.raw import RawTables
 from tests.helpers import assert_same_rows
 
@@ -31,7 +32,7 @@ def test_refresh_equals_rebuild(spark, small_dir, odd_dir, which, tmp_path):
     full = enriched_loans(spark, folder).select(*refresh.REFRESH_COLUMNS)
     assert same(out, full)
     # Running the same refresh again on the refreshed state changes nothing.
-    state = refresh.read_state(spark, str(tmp_path / "w" / "state-1"))
+    state = refresh.read_state(BucketedTables(spark, str(tmp_path / "w")))
     again = refresh.refresh_state(state, refresh.raw_slice(refresh.raw_frames(spark, folder), include_borrowers=False))
     assert same(again.enriched_loans.select(*refresh.REFRESH_COLUMNS), full)
 
@@ -44,27 +45,64 @@ def test_a_stopped_refresh_goes_on_and_takes_later_rows(spark, odd_dir, tmp_path
         rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
         rows = rows.filter(F.col(column) <= dt.datetime(2025, 11, 15)) if column else rows
         rows.write.parquet(f"{early}/{table}.parquet")
-    publisher = refresh.publisher
+    write = BucketedTables.write
 
-    def stopping(spark, folder):
-        keep = publisher(spark, folder)
+    def stopping(store, table, *rest):
+        if store.last_arrival is not None and table == "repayments":
+            raise KeyboardInterrupt
+        write(store, table, *rest)
 
-        def run(name, df):
-            if folder.endswith("state-1") and name == "repayments":
-                raise KeyboardInterrupt
-            return keep(name, df)
-        return run
-
-    monkeypatch.setattr(refresh, "publisher", stopping)
+    monkeypatch.setattr(BucketedTables, "write", stopping)
     with pytest.raises(KeyboardInterrupt):
         refresh.incremental_portfolio_refresh(spark, early, t0=T0, work_dir=work)
-    monkeypatch.setattr(refresh, "publisher", publisher)
+    monkeypatch.setattr(BucketedTables, "write", write)
+    assert BucketedTables(spark, work).version == 0
     full = enriched_loans(spark, odd_dir).select(*refresh.REFRESH_COLUMNS)
     assert same(refresh.incremental_portfolio_refresh(spark, odd_dir, t0=T0, work_dir=work), full)
-    states = refresh._complete_states(spark, work)
-    assert states == [0, 1, 2]
+    assert BucketedTables(spark, work).version == 1
     refresh.incremental_portfolio_refresh(spark, odd_dir, t0=T0, work_dir=work)
-    assert refresh._complete_states(spark, work) == states
+    assert BucketedTables(spark, work).version == 1
+
+
+def test_a_refresh_leaves_untouched_buckets_alone(spark, tmp_path):
+    """One repayment arrives: only the bucket of its loan gets new files, and marts and ledger equal a rebuild."""
+    from creditscope.plans.book import LoanBook, RawFrames
+    from tests.portfolio_fixture import raw_frames as fixture_frames
+    base, at = fixture_frames(spark), lambda day: F.lit(day).cast("timestamp")
+    last = base.repayments.agg(F.max("repayment_transaction_id")).first()[0]
+    late = F.when(F.col("repayment_transaction_id") == last, at("2026-03-01")).otherwise(at("2026-01-01"))
+    raw = RawFrames(base.snapshots.withColumn("loaded_at", at("2026-01-01")), base.repayments.withColumn("loaded_at", late),
+                    base.borrowers, base.borrower_updates.filter("false"))
+    store = BucketedTables(spark, str(tmp_path / "w"), buckets=16)
+    refresh.advance(store, raw, dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc))
+    before = {name: dict(folders) for name, folders in store.folders.items()}
+    refresh.advance(store, raw, dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc))
+    after = BucketedTables(spark, str(tmp_path / "w")).folders
+    loan = base.repayments.filter(F.col("repayment_transaction_id") == last).select(F.col("loan_id").cast("string"))
+    for name in ("snapshots", "repayments", "enriched_loans", "schedules"):
+        assert {b for b in after[name] if after[name][b] != before[name].get(b)} <= store.touched(loan)
+        assert len(after[name]) > 1
+    assert after["customers"] == before["customers"] and after["repayments"] != before["repayments"]
+    state, full = refresh.read_state(store), LoanBook(spark, raw=raw)
+    assert same(state.enriched_loans, full.enriched_loans) and same(state.vintage_performance, full.vintage_performance)
+
+
+def test_a_half_written_version_is_never_read(spark, tmp_path):
+    rows = spark.createDataFrame([(str(k), k) for k in range(50)], "loan_id string, x long")
+    store = BucketedTables(spark, str(tmp_path), buckets=4)
+    store.write("t", rows, "loan_id")
+    store.publish(T0)
+    store.write("t", rows.withColumn("x", F.lit(-1).cast("long")), "loan_id", {1})
+    (tmp_path / "version-1").mkdir()
+    again = BucketedTables(spark, str(tmp_path))
+    assert again.version == 0 and again.buckets == 4 and again.read("t").filter("x < 0").count() == 0
+    store.publish(T0)
+    assert store.version == 2
+    changed = BucketedTables(spark, str(tmp_path)).read("t")
+    assert changed.count() == 50 and changed.filter("x < 0").count() == rows.filter(store.bucket("loan_id") == 1).count() > 0
+    store.write("t", rows.limit(0), "loan_id")
+    store.publish(T0)
+    assert BucketedTables(spark, str(tmp_path)).read("t").count() == 0
 
 
 def test_snapshot_upsert_equals_staging_and_replays(spark, odd_dir):
