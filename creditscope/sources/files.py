@@ -115,8 +115,9 @@ def publish_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     write_table(df, staging, partition_by, sort_within)
     fs, src, jvm = _hadoop_fs(spark, staging)
     dst = jvm.org.apache.hadoop.fs.Path(path)
-    if fs.exists(dst):
-        fs.rename(dst, jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}"))
+    aside = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}.replaced-{run}")
+    if fs.exists(dst) and not fs.rename(dst, aside):
+        raise RuntimeError(f"could not move the old table at {path} aside")
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not publish {path}")
     return True
