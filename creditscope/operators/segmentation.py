@@ -29,6 +29,9 @@ FEATURE_WEIGHTS = (1.0, 1.0, 1.5, 1.2, 1.3, 1.5, 1.0, 1.2)
 Z_COLUMNS = tuple(f"z_{f}" for f in FEATURES)
 W_COLUMNS = tuple(f"w_{f}" for f in FEATURES)
 
+# Squared distance up to which rounding alone may part a point from the mean of its copies.
+_ON_CENTER = 1e-18
+
 # Cluster label thresholds on cluster means (percent).
 PROFITABLE_CORE = "Profitable_Core"
 LOW_RISK_THIN_MARGIN = "Low_Risk_Thin_Margin"
@@ -36,27 +39,38 @@ TOXIC_HIGH_RISK = "Toxic_High_Risk"
 STRUGGLING_ATTEMPTING = "Struggling_Attempting"
 
 
-def impute_features(profiles: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+def feature_medians(profiles: DataFrame, cols: Sequence[str] = FEATURES) -> dict[str, float | None]:
+    """Exact median of the finite values of each feature: one bounded row per feature."""
+    return {r["feature"]: r["median"] for r in exact_medians(profiles, cols, tiebreak="user_id").collect()}
+
+
+def impute_features(profiles: DataFrame, cols: Sequence[str] = FEATURES,
+                    medians: dict[str, float | None] | None = None) -> DataFrame:
     """Replace NULL, NaN and infinite feature values by the exact median of the finite ones.
 
-    The medians are one bounded row per feature; they enter the projection as literals.
+    The medians enter the projection as literals; ``medians`` gives those of an earlier fit.
     """
-    med = {r["feature"]: r["median"] for r in exact_medians(profiles, cols, tiebreak="user_id").collect()}
+    med = feature_medians(profiles, cols) if medians is None else medians
     return profiles.select("user_id", *[
         F.when(finite(c), F.col(c).cast("double")).otherwise(F.lit(med[c]).cast("double")).alias(c)
         for c in cols])
 
 
-def standardize_features(imputed: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
+def feature_moments(imputed: DataFrame, cols: Sequence[str] = FEATURES) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population deviation of each feature, from one aggregated row."""
+    stats = imputed.agg(*[F.avg(c).alias(f"_mu_{c}") for c in cols],
+                        *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols]).first()
+    return {c: (stats[f"_mu_{c}"], stats[f"_sd_{c}"]) for c in cols}
+
+
+def standardize_features(imputed: DataFrame, cols: Sequence[str] = FEATURES,
+                         moments: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
     """z-scores with the population deviation; a constant column becomes 0.
 
-    Means and deviations are one aggregated row; they enter the projection as literals.
+    Means and deviations enter the projection as literals; ``moments`` gives those of an earlier fit.
     """
-    stats = imputed.agg(*[F.avg(c).alias(f"_mu_{c}") for c in cols],
-                        *[F.stddev_pop(c).alias(f"_sd_{c}") for c in cols]).first()
     out = []
-    for c in cols:
-        mu, sd = stats[f"_mu_{c}"], stats[f"_sd_{c}"]
+    for c, (mu, sd) in (feature_moments(imputed, cols) if moments is None else moments).items():
         if sd is not None and sd > 0:
             out.append(((F.col(c) - F.lit(mu)) / F.lit(sd)).alias(f"z_{c}"))
         else:
@@ -116,7 +130,7 @@ def _best_fits(vectors: DataFrame, ks: Sequence[int], seed: int, n_init: int, ma
     return best
 
 
-def _nearest(cols: Sequence[str], centers: list[list[float]]) -> Column:
+def nearest_center(cols: Sequence[str], centers: list[list[float]]) -> Column:
     """Index of the nearest center (squared Euclidean), ties to the lower index."""
     cands = []
     for j, c in enumerate(centers):
@@ -128,12 +142,19 @@ def _nearest(cols: Sequence[str], centers: list[list[float]]) -> Column:
     return F.array_min(F.array(*cands))["j"].cast("int")
 
 
-def _least_distance(cols: Sequence[str], centers: list[list[float]]) -> Column:
+def least_distance(cols: Sequence[str], centers: list[list[float]]) -> Column:
     """Squared distance to the nearest center."""
     return F.array_min(F.array(*[sum(((F.col(col) - F.lit(x)) * (F.col(col) - F.lit(x)) for col, x in zip(cols, c)), F.lit(0.0))
                                  for c in centers]))
 
 
+def _furthest_points(features: DataFrame, cols: Sequence[str], centers: list[list[float]], n: int) -> list[list[float]]:
+    """Up to ``n`` different points that are furthest from their nearest center and not on it."""
+    points = (features.select(least_distance(cols, centers).alias("_distance"), *cols)
+              .filter(F.col("_distance") > _ON_CENTER).distinct())
+    return [[float(r[c]) for c in cols] for r in points.orderBy(F.desc("_distance"), *cols).limit(n).collect()]
+
+
 def lloyd_refine(features: DataFrame, cols: Sequence[str],
                  centers: list[list[float]]) -> tuple[DataFrame, list[list[float]], float]:
     """Alternate nearest-center assignment and mean update until no row changes its cluster.
@@ -146,15 +167,17 @@ def lloyd_refine(features: DataFrame, cols: Sequence[str],
     """
     before, seen = None, set()
     while True:
-        nearest = _nearest(cols, centers)
-        moved = F.count_if(nearest != _nearest(cols, before)) if before else F.count(F.lit(1))
+        nearest = nearest_center(cols, centers)
+        moved = F.count_if(nearest != nearest_center(cols, before)) if before else F.count(F.lit(1))
         rows = (features.groupBy(nearest.alias("cluster_id"))
-                .agg(moved.alias("moved"), F.sum(_least_distance(cols, centers)).alias("cost"),
+                .agg(moved.alias("moved"), F.sum(least_distance(cols, centers)).alias("cost"),
                      *[F.avg(c).alias(c) for c in cols]).collect())
-        if not sum(r["moved"] for r in rows):
-            return features.withColumn("cluster_id", nearest), centers, float(sum(r["cost"] for r in rows))
         means = {r["cluster_id"]: [float(r[c]) for c in cols] for r in rows}
-        before, centers = centers, [means.get(j, centers[j]) for j in range(len(centers))]
+        empty = [j for j in range(len(centers)) if j not in means]
+        anew = dict(zip(empty, _furthest_points(features, cols, centers, len(empty)))) if empty else {}
+        if not anew and not sum(r["moved"] for r in rows):
+            return features.withColumn("cluster_id", nearest), centers, float(sum(r["cost"] for r in rows))
+        before, centers = centers, [anew.get(j) or means.get(j, centers[j]) for j in range(len(centers))]
         if str(centers) in seen:
             raise RuntimeError("k-means does not settle: rows move between equally near centers")
         seen.add(str(centers))
@@ -174,6 +197,19 @@ def elbow_curve(features: DataFrame, ks: Sequence[int] = range(2, 8), n_init: in
     return spark.createDataFrame(out, "k int, wcss double")
 
 
+def least_cost(features: DataFrame, start: list[list[float]], start_cost: float, seed: int = 42, n_init: int = 10,
+               max_iter: int = 30, cols: Sequence[str] = Z_COLUMNS) -> float:
+    """Cost of the best of ``n_init`` seeded k-means starts.
+
+    If that exceeds ``start_cost``, the cost of the centers ``start``, the fit goes on from those instead.
+    """
+    vectors = _vectors(features.select("user_id", *cols), cols)
+    fit = _best_fits(vectors, [len(start)], seed, n_init, max_iter)[len(start)]
+    vectors.unpersist()
+    cost = lloyd_refine(features, cols, fit.centers)[2]
+    return cost if cost <= start_cost else min(start_cost, lloyd_refine(features, cols, start)[2])
+
+
 def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed: int = 42, n_init: int = 10,
                     max_iter: int = 30, cols: Sequence[str] = Z_COLUMNS, model_path: str | None = None) -> DataFrame:
     """k-means cluster per customer: ``user_id, cluster_id``.
@@ -197,7 +233,7 @@ def assign_clusters(features: DataFrame, profiles: DataFrame, k: int = 4, seed:
                                            r["l"] if r["l"] is not None else float("inf"), r["cluster_id"]))
     order = [r["cluster_id"] for r in present]
     renumbered = [centers[j] for j in order]
-    final = plain.withColumn("cluster_id", _nearest(cols, renumbered))
+    final = plain.withColumn("cluster_id", nearest_center(cols, renumbered))
     if model_path:
         spark = features.sparkSession
         model = spark.createDataFrame([(i, c, cost) for i, c in enumerate(renumbered)],

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditscope.operators import behavioural, segmentation
-from creditscope.plans.book import LoanBook
+from creditscope.operators import behavioural, revalidation, segmentation
+from creditscope.plans.book import LoanBook, RawFrames
 from creditscope.session import new_output_dir
 from creditscope.sources.files import write_csv
+from creditscope.sources.raw import RawTables
 
 log = logging.getLogger(__name__)
 
@@ -20,8 +25,9 @@ SEGMENTATION_COLUMNS = ["user_id", "loan_count", "total_funded", "loss_rate", "n
 class CustomerBook:
     """Behavioural loans, profiles, features and segments of one raw folder, lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, k: int = 4, seed: int = 42, n_init: int = 10):
-        self.book = LoanBook(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, k: int = 4, seed: int = 42, n_init: int = 10,
+                 raw: RawFrames | None = None):
+        self.book = LoanBook(spark, data_dir, raw)
         self.k, self.seed, self.n_init = k, seed, n_init
         self._segmented = None
         self._features = None
@@ -164,6 +170,62 @@ def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.select(*SEGMENTATION_COLUMNS)
 
 
+REVALIDATION_SCHEMA = ("month_end date, customers bigint, stored_cost double, refit_cost double, cost_ratio double, "
+                       "moved_customers bigint")
+
+
+# Months are independent of each other, and their k-means rounds are many short jobs.
+MONTHS_AT_ONCE = 4
+
+
+def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+    """The last days of all months from the month of ``first`` up to the day ``last``."""
+    months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    ends = [dt.date(m // 12, m % 12 + 1, calendar.monthrange(m // 12, m % 12 + 1)[1]) for m in months]
+    return [day for day in ends if day <= last]
+
+
+def raw_until(raw: RawTables | RawFrames, day: dt.date) -> RawFrames:
+    """Snapshots and repayments with a business date up to ``day`` (UTC), and all borrower rows."""
+    after = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return RawFrames(raw.snapshots.filter(F.col("limit_month") <= F.lit(day)),
+                     raw.repayments.filter(F.col("event_date") < F.lit(after)), raw.borrowers, raw.borrower_updates)
+
+
+def revalidate_clusters(spark: SparkSession, raw: RawTables | RawFrames, base: dt.date, model_dir: str,
+                        n_init: int = 10) -> DataFrame:
+    """Fit the segments at the month-end ``base`` and hold them against each later month.
+
+    One row per month-end up to the latest snapshot: the cost of the stored
+    centers, that of a new fit, their ratio (NULL where the new one is 0) and the
+    customers whose nearest stored center changed.  The model stays in the new
+    folder ``model_dir`` for later runs (see ``revalidation.read_segments``).
+    ``base`` must be the last day of a month.  Without snapshots from then on there are no rows.
+    """
+    latest = raw.snapshots.agg(F.max("limit_month")).first()[0]
+    days = month_ends(base, latest) if latest else []
+    if not days:
+        return spark.createDataFrame([], REVALIDATION_SCHEMA)
+    profiles = lambda day: CustomerBook(spark, raw=raw_until(raw, day)).stored_profiles
+    first = profiles(base)
+    model = revalidation.fit_segments(first, model_dir, n_init=n_init)
+
+    def held_against(day: dt.date) -> tuple:
+        features = model.features(first if day == base else profiles(day)).checkpoint(eager=True)
+        customers, stored, moved = revalidation.stored_fit(features, model)
+        refit = stored if day == base else revalidation.refit_cost(features, model, stored, n_init=n_init)
+        return day, customers, stored, refit, stored / refit if refit else None, moved
+
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        return spark.createDataFrame(list(pool.map(held_against, days)), REVALIDATION_SCHEMA)
+
+
+def cluster_revalidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the customer segments of June 2025 still fit how the same customers behave now?"""
+    return revalidate_clusters(spark, RawTables(spark, data_dir), dt.date(2025, 6, 30),
+                               f"{new_output_dir(spark, 'cluster_revalidation')}/model")
+
+
 def _segmented(spark: SparkSession, data_dir: str) -> DataFrame:
     return CustomerBook(spark, data_dir).segmented
 
