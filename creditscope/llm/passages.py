@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,9 @@ _LEAST_SPAN = 12                  # words of the shortest chain that is aligned
 _GAP_COST = 0.25                  # for each word between matches, in either text; a match is worth its words
 _DROP = 20                        # an alignment ends when so many more words changed than stayed
 _BLOCK_WORDS = 128
+_CELLS = 1 << 20                  # words compared at once
+_WORDS_AT_ONCE = 1 << 22          # of the chains that are aligned together, or one longer chain
+_CHAIN = ["a", "b", "a_begin", "a_end", "b_begin", "b_end"]
 _PASSAGE = ["doc_id", "begin", "end", "source_id", "source_begin", "source_end", "equal"]
 _BYTES_PER_SEED = 7               # two in five words start a seed and joined seeds; for the number of index parts
 
@@ -168,7 +172,7 @@ def _long_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if x1 - x0 + SEED_WORDS >= _LEAST_SPAN or bisect_left(joined, x0) < bisect_right(joined, x1):
                     rows.append((a.as_py(), b.as_py(), x0, x1 + SEED_WORDS, y0, y1 + SEED_WORDS))
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],
-                                         ["a", "b", "a_begin", "a_end", "b_begin", "b_end"])
+                                         _CHAIN)
 
 
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,37 +209,50 @@ def differences(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) + len(b) - 2 * (len(b) - row.bit_count())
 
 
-def alike(a: list[int], b: list[int], cost: int) -> tuple[int, int]:
-    """How many words of ``a`` and of ``b`` are alike from the start, past changed words.
-
-    An equal word counts one, an inserted or deleted one takes ``cost``; the
-    best total ends the passage.  For each number of changes only the furthest
-    place on each diagonal is kept, and none that fell ``_DROP`` below the best.
+def _equal_words(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many words of ``a`` from each ``i`` on equal those of ``b`` from ``j`` on, up to the first other one."""
+    length, going, step = np.zeros(len(i), np.int64), np.arange(len(i)), 4
+    while len(going):
+        ahead = np.arange(step)
+        same = a[np.minimum((i + length)[going, None] + ahead, len(a) - 1)] == \
+            b[np.minimum((j + length)[going, None] + ahead, len(b) - 1)]
+        whole = same.all(axis=1)
+        length[going] += np.where(whole, step, same.argmin(axis=1))
+        going = going[whole]
+        step = max(4, min(8 * step, _CELLS // max(len(going), 1)))
+    return length
+
+
+def alike(a: np.ndarray, b: np.ndarray, start: np.ndarray, size: np.ndarray, cost: int) -> np.ndarray:
+    """How many words of ``a`` and of ``b`` are alike from each ``start`` on, past changed words.
+
+    ``start`` and ``size`` have a row for each pair of texts, which lie in ``a`` and ``b``
+    with a word after each that the other array lacks: the place in both and the words
+    left there.  An equal word counts one, an inserted or deleted one takes ``cost``; the
+    best total ends the passage.  For each number of changes only the furthest place on
+    each diagonal is kept, and none that fell ``_DROP`` below the best.
     """
-    n, m = len(a), len(b)
-    a, b = [*a, -1], [*b, -2]                # two ends are never equal
-    best, end, changes = 0, (0, 0), 0
-    reached, low = [0], 0                    # places in a on the diagonals low, low + 2, ...; -1 where given up
-    while reached:
-        further, diagonal = [-1] * (len(reached) + 1), low
-        for k, i in enumerate(reached):
-            if i >= 0:
-                j = i - diagonal
-                while a[i] == b[j]:
-                    i, j = i + 1, j + 1
-                total = (i + j - changes) // 2 - cost * changes
-                if total > best:
-                    best, end = total, (i, j)
-                if total > best - _DROP * cost:
-                    if i < n:
-                        further[k + 1] = i + 1
-                    if j < m and further[k] < i:
-                        further[k] = i
-            diagonal += 2
-        while further and further[-1] < 0:
-            further.pop()
-        skipped = next((k for k, i in enumerate(further) if i >= 0), 0)
-        reached, low, changes = further[skipped:], low - 1 + 2 * skipped, changes + 1
+    best, end, changes = np.zeros(len(start), np.int64), np.zeros((len(start), 2), np.int64), 0
+    pair, diagonal, i = np.arange(len(start)), np.zeros(len(start), np.int64), np.zeros(len(start), np.int64)
+    while len(pair):
+        i = i + _equal_words(a, b, start[pair, 0] + i, start[pair, 1] + i - diagonal)
+        total = (2 * i - diagonal - changes) // 2 - cost * changes
+        order = np.lexsort((-total, pair))                  # stable: of equal totals the lowest diagonal
+        top = order[np.flatnonzero(np.diff(pair[order], prepend=-1))]
+        top = top[total[top] > best[pair[top]]]
+        best[pair[top]] = total[top]
+        end[pair[top], 0], end[pair[top], 1] = i[top], (i - diagonal)[top]
+        kept = total > best[pair] - _DROP * cost
+        pair, diagonal, i = pair[kept], diagonal[kept], i[kept]
+        deleted, inserted = i < size[pair, 0], i - diagonal < size[pair, 1]
+        pair = np.concatenate([pair[inserted], pair[deleted]])
+        diagonal = np.concatenate([diagonal[inserted] - 1, diagonal[deleted] + 1])
+        i = np.concatenate([i[inserted], i[deleted] + 1])
+        key = pair << 32 | diagonal + (1 << 31)
+        order = np.argsort(key, kind="stable")
+        first = np.flatnonzero(np.diff(key[order], prepend=-1))
+        i = np.maximum.reduceat(i[order], first) if len(first) else i
+        pair, diagonal, changes = pair[order][first], diagonal[order][first], changes + 1
     return end
 
 
@@ -248,44 +265,73 @@ def _next_run(a: list[int], b: list[int]) -> tuple[int, int] | None:
     return next(((i, places[run]) for i, run in enumerate(runs(a)) if run in places), None)
 
 
-def passages_along(a: np.ndarray, b: np.ndarray, begin: tuple[int, int], end: tuple[int, int]) -> list[tuple]:
-    """``(begin, end, begin in b, end in b, equal)`` of the passages on a chain from ``begin`` to ``end``."""
-    x, y = a.tolist(), b.tolist()
-    back_x, back_y = x[::-1], y[::-1]
-    (i, k), found = begin, []
-    while True:
+def _in_line(texts: list[np.ndarray], between: int) -> tuple[np.ndarray, np.ndarray]:
+    """All texts in one array with the word ``between`` around each, and where each begins."""
+    parts = [np.array([between], np.uint64)]
+    for text in texts:
+        parts += [text.astype(np.uint64), parts[0]]
+    return np.concatenate(parts), 1 + np.cumsum([0, *[len(t) + 1 for t in texts[:-1]]])
+
+
+def passages_along(a: list[np.ndarray], b: list[np.ndarray], begin: list[tuple[int, int]],
+                   end: list[tuple[int, int]]) -> list[tuple]:
+    """``(chain, begin, end, begin in b, end in b, equal)`` of the passages on chains of two texts each."""
+    (x, x_first), (y, y_first) = _in_line(a, 1 << 32), _in_line(b, 1 << 33)
+    first, size = np.stack([x_first, y_first], 1), np.array([(len(p), len(q)) for p, q in zip(a, b)])
+    place, found, going = np.array(begin), [], np.arange(len(a))
+    while len(going):
+        right, asked = np.zeros_like(place), going
         for cost in (1, 2):     # with 2, never more than a fifth differs
-            left, right = alike(back_x[len(x) - i:], back_y[len(y) - k:], cost), alike(x[i:], y[k:], cost)
-            i0, i1, k0, k1 = i - left[0], i + right[0], k - left[1], k + right[1]
-            total = i1 - i0 + k1 - k0
-            if total * (1 + DIFFERENT) / 2 < LEAST_WORDS:     # too short, and a higher cost only shortens it
-                break
-            if i1 - i0 < LEAST_WORDS or abs((i1 - i0) - (k1 - k0)) > DIFFERENT * total:
-                continue
-            changes = differences(a[i0:i1], b[k0:k1])
-            if changes <= DIFFERENT * total:
-                found.append((i0, i1, k0, k1, 1 - changes / total))
-                break
-        i, k = max(i + right[0], i + 1), max(k + right[1], k + 1)
-        following = _next_run(x[i:end[0]], y[k:end[1]])
-        if following is None:
-            return found
-        i, k = i + following[0], k + following[1]
+            at, unsettled = place[asked], []
+            left = alike(x[::-1], y[::-1], (len(x), len(y)) - first[asked] - at, at, cost)
+            right[asked] = alike(x, y, first[asked] + at, size[asked] - at, cost)
+            for c, (i0, k0), (i1, k1) in zip(asked.tolist(), (at - left).tolist(), (at + right[asked]).tolist()):
+                total = i1 - i0 + k1 - k0
+                if total * (1 + DIFFERENT) / 2 < LEAST_WORDS:     # too short, and a higher cost only shortens it
+                    continue
+                if i1 - i0 >= LEAST_WORDS and abs((i1 - i0) - (k1 - k0)) <= DIFFERENT * total:
+                    changes = differences(a[c][i0:i1], b[c][k0:k1])
+                    if changes <= DIFFERENT * total:
+                        found.append((c, i0, i1, k0, k1, 1 - changes / total))
+                        continue
+                unsettled.append(c)
+            asked = np.array(unsettled, np.int64)
+        place, further = place + np.maximum(right, 1), []
+        for c in going.tolist():
+            i, k = place[c].tolist()
+            following = _next_run(a[c][i:end[c][0]].tolist(), b[c][k:end[c][1]].tolist())
+            if following is not None:
+                place[c] += following
+                further.append(c)
+        going = np.array(further, np.int64)
+    return found
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The passages of each chain, with the share of equal words."""
     for batch in batches:
+        if not batch.num_rows:
+            continue
+        chained, texts, first = batch.select(_CHAIN).to_pylist(), {}, {}
+        parts, lists = batch.column("parts").flatten(), batch.column("parts").offsets.to_numpy()
+        held = parts.field("words")
+        _, ends, content = held.buffers()
+        word = np.frombuffer(ends, np.int32)[held.offset:held.offset + len(held) + 1] // 4
+        begins = lists - lists[0]
+        middle = begins[:-1] + np.add.reduceat(pc.equal(parts.field("side"), "a").to_numpy(False), begins[:-1], dtype=int)
+        block, content = parts.field("block").to_numpy(), np.frombuffer(content, np.uint32)
+        for s, low, high in (("a", begins[:-1], middle), ("b", middle, begins[1:])):
+            texts[s] = [content[i:j] for i, j in zip(word[low], word[high])]
+            first[s] = (block[low] * _BLOCK_WORDS).tolist()
+        places = {e: [(r[f"a_{e}"] - i, r[f"b_{e}"] - k) for r, i, k in zip(chained, first["a"], first["b"])] for e in ("begin", "end")}
+        cuts = [0, *(np.flatnonzero(np.diff(word[begins[1:]] // _WORDS_AT_ONCE)) + 1).tolist(), len(chained)]
         rows = []
-        for row in batch.to_pylist():
-            side = {}
-            for s in "ab":
-                blocks = sorted((p["block"], p["words"]) for p in row["parts"] if p["side"] == s)
-                side[s] = np.frombuffer(b"".join(w for _, w in blocks), np.uint32), blocks[0][0] * _BLOCK_WORDS
-            (a, a0), (b, b0) = side["a"], side["b"]
-            for i, j, k, m, equal in passages_along(a, b, (row["a_begin"] - a0, row["b_begin"] - b0),
-                                                    (row["a_end"] - a0, row["b_end"] - b0)):
-                rows.append((row["a"], a0 + i, a0 + j, row["b"], b0 + k, b0 + m, equal))
+        for low, high in zip(cuts, cuts[1:]):
+            some = slice(low, high)
+            for c, i, j, k, m, equal in passages_along(texts["a"][some], texts["b"][some], places["begin"][some], places["end"][some]):
+                c += low
+                rows.append((chained[c]["a"], first["a"][c] + i, first["a"][c] + j,
+                             chained[c]["b"], first["b"][c] + k, first["b"][c] + m, equal))
         kinds = [pa.int64()] * 6 + [pa.float64()]
         yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], kind) for c, kind in enumerate(kinds)], _PASSAGE)
 
@@ -337,7 +383,7 @@ def _align(texts: DataFrame, long: DataFrame, bounds: list[str]) -> DataFrame:
               .dropDuplicates(["doc", "block"]))
     schema = "doc_id long, begin long, end long, source_id long, source_begin long, source_end long, equal double"
     found = (side("a").unionByName(side("b")).join(blocks, ["doc", "block"])
-             .groupBy("a", "b", *bounds).agg(F.collect_list(F.struct("side", "block", "words")).alias("parts"))
+             .groupBy("a", "b", *bounds).agg(F.sort_array(F.collect_list(F.struct("side", "block", "words"))).alias("parts"))
              .mapInArrow(_aligned, schema))
     return (found.groupBy("doc_id").agg(F.collect_set(F.struct(*_PASSAGE[1:])).alias("found"))
             .mapInArrow(_each_once, schema))

@@ -117,3 +117,37 @@ def test_each_copy_in_a_later_document_is_found(spark):
 
 def test_empty_table(spark):
     assert found_pairs(spark, []) == {}
+
+
+def changed(text, rng, share):
+    return np.array([rng.integers(900, 999) if rng.random() < share else word for word in text], np.uint32)
+
+
+def test_chains_aligned_together_give_what_each_gives_alone():
+    rng = np.random.default_rng(8)
+    a, b, begin, end = [], [], [], []
+    for share in [0, 0.05, 0.1, 0.15, 0.3] * 6:
+        passage = rng.integers(0, 800, rng.integers(40, 300)).astype(np.uint32)
+        x, y = rng.integers(1000, 2000, 90).astype(np.uint32), rng.integers(2000, 3000, 70).astype(np.uint32)
+        passage_again = changed(passage, rng, share)
+        passage_again[20:25] = passage[20:25]
+        a.append(np.concatenate([x[:30], passage, x[30:]]))
+        b.append(np.concatenate([y[:50], passage_again, y[50:]]))
+        begin.append((50, 70))
+        end.append((55, 75))
+    together = passages.passages_along(a, b, begin, end)
+    alone = [(c, *row[1:]) for c in range(len(a)) for row in passages.passages_along(a[c:c + 1], b[c:c + 1], begin[c:c + 1], end[c:c + 1])]
+    assert sorted(together) == sorted(alone)
+    exact = {row[0]: row[1:] for row in together}
+    for c in range(0, 30, 5):
+        length = len(a[c]) - 90
+        assert exact.get(c) == ((30, 30 + length, 50, 50 + length, 1.0) if length >= 50 else None)
+    for c, i, j, k, m, equal in together:
+        assert equal == 1 - passages.differences(a[c][i:j], b[c][k:m]) / (j - i + m - k) >= 0.8
+
+
+def test_equal_words_are_counted_up_to_the_first_other_one():
+    a, b = np.array([7] * 3000 + [1], np.uint64), np.array([7] * 3000 + [2], np.uint64)
+    start = np.array([0, 5, 2990, 3000])
+    assert passages._equal_words(a, b, start, start).tolist() == [3000, 2995, 10, 0]
+    assert passages._equal_words(a, b, start, np.array([1, 5, 3000, 3000])).tolist() == [2999, 2995, 0, 0]
