@@ -224,11 +224,10 @@ def conflicting_snapshot_versions(raw: DataFrame) -> DataFrame:
     typed = type_snapshots(raw)
     value_cols = [c for c in typed.columns if c not in SNAPSHOT_KEY + ["loaded_at"]]
     digest = F.sha2(F.to_json(F.struct(*value_cols)), 256)
-    latest = typed.groupBy(*SNAPSHOT_KEY).agg(F.max("loaded_at").alias("loaded_at"))
-    at_latest = typed.join(latest, SNAPSHOT_KEY + ["loaded_at"], "left_semi")
-    return (at_latest.select(*SNAPSHOT_KEY, "loaded_at", digest.alias("_v")).dropDuplicates()
-            .groupBy(*SNAPSHOT_KEY, "loaded_at").agg(F.count(F.lit(1)).alias("versions"))
-            .filter(F.col("versions") > 1))
+    at_time = (typed.filter("loaded_at is not null").select(*SNAPSHOT_KEY, "loaded_at", digest.alias("_v")).distinct()
+               .groupBy(*SNAPSHOT_KEY, "loaded_at").agg(F.count(F.lit(1)).alias("versions")))
+    return (at_time.groupBy(*SNAPSHOT_KEY).agg(F.max(F.struct("loaded_at", "versions")).alias("latest"))
+            .select(*SNAPSHOT_KEY, "latest.*").filter(F.col("versions") > 1))
 
 
 # --------------------------------------------------------------------------- repayments

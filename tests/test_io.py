@@ -66,6 +66,28 @@ def test_a_build_shows_new_deliveries_and_resumes_only_the_same_input(spark, odd
     assert begun and n_early < built["staged_repayments"].count() == staged_repayments(spark, odd_dir).count()
 
 
+def test_a_build_stores_what_it_could_not_take(spark, odd_dir, tmp_path):
+    """Two made-up conflicts and an unreadable schedule, delivered after all other rows."""
+    raw, loan = str(tmp_path / "raw"), 987654321
+    for table in ("loan_snapshots", "repayments", "borrowers", "borrower_updates"):
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        one, late = rows.limit(1), F.lit("2031-01-01").cast("timestamp")
+        if table == "loan_snapshots":
+            one = one.withColumns({"loan_id": F.lit(loan).cast("long"), "loaded_at": late, "original_schedule": F.lit("{cut off")})
+            rows = rows.unionByName(one.withColumn("capital_balance", F.explode(F.array(F.lit(1.0), F.lit(2.0), F.lit(2.0)))))
+        if table == "borrower_updates":
+            one = one.withColumns({"user_id": F.lit(loan).cast("long"), "updated_at": late})
+            rows = rows.unionByName(one.withColumn("city", F.explode(F.array(F.lit("Here"), F.lit("There")))))
+        rows.write.parquet(f"{raw}/{table}")
+    built = build.build_portfolio(spark, raw, str(tmp_path / "tables"))
+    of_loan = lambda name, key: [r.asDict() for r in built[name].filter(F.col(key) == str(loan)).collect()]
+    assert [r["versions"] for r in of_loan("conflicting_snapshots", "loan_id")] == [2]
+    assert [r["versions"] for r in of_loan("conflicting_borrower_updates", "user_id")] == [2]
+    assert [r["reason"] for r in of_loan("schedule_problems", "loan_id")] == ["invalid"]
+    assert built["staged_snapshots"].filter(F.col("loan_id") == str(loan)).count() == 1
+    assert built["staged_customers"].filter(F.col("user_id") == str(loan)).count() == 0
+
+
 def test_further_key_checks_name_the_offending_keys(spark):
     """Worked out by hand on a few made-up rows."""
     t = lambda rows, schema: spark.createDataFrame(rows, schema)
