@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditscope.operators import behavioural, revalidation, segmentation
+from creditscope.operators.joins import salted_join
 from creditscope.plans.book import LoanBook, RawFrames
 from creditscope.session import new_output_dir
 from creditscope.sources.files import write_csv
@@ -153,14 +154,18 @@ def segment_customers(spark: SparkSession, data_dir: str, out_dir: str | None =
         elbow.write.mode("overwrite").parquet(f"{out_dir}/elbow")
     seg = cb.segmented
     write_csv(seg, f"{out_dir}/profiles_csv")
-    tagged = tag_loans(cb.behavioural_loans, seg)
+    tagged = tag_loans(cb.behavioural_loans, seg, cb.book.hot_users)
     write_csv(tagged, f"{out_dir}/tagged_loans_csv")
     return seg, elbow, out_dir
 
 
-def tag_loans(loans: DataFrame, segmented: DataFrame) -> DataFrame:
-    """Each behavioural loan with its customer's cluster id and label (NULL without a profile)."""
-    return loans.join(segmented.select("user_id", "cluster_id", "cluster_label"), "user_id", "left").select(
+def tag_loans(loans: DataFrame, segmented: DataFrame, hot_users: DataFrame) -> DataFrame:
+    """Each behavioural loan with its customer's cluster id and label (NULL without a profile).
+
+    The loans of ``hot_users``, a small set of user ids, are spread over several tasks.
+    """
+    clusters = segmented.select("user_id", "cluster_id", "cluster_label")
+    return salted_join(loans, clusters, "user_id", hot_users, spread_by="loan_id").select(
         *loans.columns, "cluster_id", "cluster_label")
 
 
@@ -282,7 +287,7 @@ def tagged_loans_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write behavioural loans tagged with clusters as headed CSV and read them back."""
     from creditscope.sources.files import read_csv
     cb = CustomerBook(spark, data_dir)
-    tagged = tag_loans(cb.behavioural_loans, cb.segmented)
+    tagged = tag_loans(cb.behavioural_loans, cb.segmented, cb.book.hot_users)
     path = f"{new_output_dir(spark, 'tagged_loans_export')}/tagged_loans_csv"
     write_csv(tagged, path)
     back = read_csv(spark, path, schema=tagged.schema)
