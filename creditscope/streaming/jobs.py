@@ -4,8 +4,8 @@ Sources are file streams over the raw deliveries (new files are picked up
 in arrival order, ``maxFilesPerTrigger`` at a time).  Transactions are
 deduplicated on their id in state (no watermark: a late row counts however
 late it is), then aggregated in update mode into the keyed sink.  Loan
-status needs the whole month history of a loan, so it keeps that history
-in ``applyInPandasWithState`` state keyed by (loan, user).
+status needs the whole month history of a loan, so its state holds that
+history per (loan, user).
 
 At scale the state store should be RocksDB
 (``spark.sql.streaming.stateStore.providerClass``) and the checkpoint a
@@ -14,12 +14,8 @@ shared folder; both are session settings.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from creditscope.functions.dates import utc_day
 from creditscope.functions.text import id_text, strip_blanks
@@ -61,57 +57,26 @@ def daily_collections_stream(repayments: DataFrame, late_days: int = LATE_DAYS)
                  F.count_if(late).alias("late_transactions")))
 
 
-STATUS_SCHEMA = ("loan_id string, user_id string, latest_month date, delinquency_status string, "
-                 "capital_balance double, last_delinquency_status string, last_positive_capital_balance double")
-_STATE_SCHEMA = "months array<date>, loaded array<timestamp>, statuses array<string>, balances array<double>"
-
-
-def _newer(candidate: tuple, current: tuple) -> bool:
-    """Later delivery wins; same-time versions are ordered as staging orders them (balance, then status)."""
-    if candidate[0] != current[0]:
-        return candidate[0] > current[0]
-
-    def rank(v):
-        bal = v[2] if v[2] is not None and not pd.isna(v[2]) else None
-        return (bal is not None, bal if bal is not None else 0.0, v[1] is not None, v[1] or "")
-    return rank(candidate) > rank(current)
-
-
-def _loan_status(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest delivery of every month of one loan history and emit its current status."""
-    history: dict = {}
-    if state.exists:
-        months, loaded, statuses, balances = state.get
-        for m, t, s, b in zip(months, loaded, statuses, balances):
-            history[m] = (t, s, b)
-    for pdf in batches:
-        for m, t, s, b in zip(pdf["limit_month"], pdf["loaded_at"], pdf["delinquency_status"],
-                              pdf["capital_balance"]):
-            if m not in history or _newer((t, s, b), history[m]):
-                history[m] = (t, s, b)
-    ordered = sorted(history)
-    state.update(([m for m in ordered], [history[m][0] for m in ordered],
-                  [history[m][1] for m in ordered], [history[m][2] for m in ordered]))
-    last_status = next((history[m][1] for m in reversed(ordered) if history[m][1] is not None), None)
-    last_positive = next((history[m][2] for m in reversed(ordered)
-                          if history[m][2] is not None and not pd.isna(history[m][2]) and history[m][2] > 0),
-                         None)
-    newest = ordered[-1]
-    yield pd.DataFrame([{
-        "loan_id": key[0], "user_id": key[1], "latest_month": newest,
-        "delinquency_status": history[newest][1], "capital_balance": history[newest][2],
-        "last_delinquency_status": last_status, "last_positive_capital_balance": last_positive,
-    }])
-
-
 def loan_status_stream(snapshots: DataFrame) -> DataFrame:
-    """Latest month, status and balance and the history columns of each (loan, user) (update mode)."""
+    """Latest month, status and balance and the history columns of each (loan, user) (update mode).
+
+    The state of a loan is the set of its delivered month versions.  Of a month the
+    latest delivery counts; same-time versions are ordered as staging orders them
+    (balance, then status).
+    """
     typed = snapshots.select(id_text("loan_id").alias("loan_id"), id_text("user_id").alias("user_id"),
-                             "limit_month", "loaded_at",
-                             strip_blanks("delinquency_status").alias("delinquency_status"),
-                             "capital_balance")
-    return typed.groupBy("loan_id", "user_id").applyInPandasWithState(
-        _loan_status, STATUS_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+                             F.struct("limit_month", "loaded_at", "capital_balance",
+                                      strip_blanks("delinquency_status").alias("delinquency_status")).alias("version"))
+    history = (typed.groupBy("loan_id", "user_id").agg(F.collect_set("version").alias("versions"))
+               .withColumn("versions", F.sort_array("versions", asc=False)))
+    newest_of_month = lambda v, i: (i == 0) | ~v["limit_month"].eqNullSafe(F.get("versions", i - 1)["limit_month"])
+    months = history.withColumn("months", F.filter("versions", newest_of_month))
+    latest = lambda wanted: F.get(F.filter("months", wanted), F.lit(0))
+    return months.select(
+        "loan_id", "user_id", *(F.get("months", F.lit(0))[c].alias(c if c != "limit_month" else "latest_month")
+                                for c in ("limit_month", "delinquency_status", "capital_balance")),
+        latest(lambda v: v["delinquency_status"].isNotNull())["delinquency_status"].alias("last_delinquency_status"),
+        latest(lambda v: v["capital_balance"] > 0)["capital_balance"].alias("last_positive_capital_balance"))
 
 
 def run_to_table(query_df: DataFrame, keys: list[str], out_dir: str) -> str:

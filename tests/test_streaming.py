@@ -84,3 +84,9 @@ def test_loan_status_stream_history(spark, tmp_path):
     r = current_rows(spark, table, ["loan_id", "user_id"]).first()
     assert r.latest_month == D(2025, 3, 31) and r.delinquency_status is None
     assert r.last_delinquency_status == "Past due (1-29)" and r.last_positive_capital_balance == 60.0
+
+
+def test_loan_status_is_kept_by_spark_expressions(spark, small_dir):
+    """A Python call for each loan takes most of the time when there are millions of them."""
+    status = jobs.loan_status_stream(jobs.read_stream(spark, small_dir, "loan_snapshots"))
+    assert "Pandas" not in status._jdf.queryExecution().analyzed().toString()
