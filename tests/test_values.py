@@ -1,6 +1,7 @@
 """Single values that are easy to get wrong: printed rates, schedule texts, exported texts, elapsed days, settled clusters."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,3 +70,14 @@ def test_clusters_settle_on_unseparated_points(spark):
 def test_snapshot_jobs_leave_the_schedule_text_unread(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "loan_id" in plan and "original_schedule" not in plan
+
+
+def test_long_schedules_are_read_once(spark):
+    """Element types are looked up for a whole text, not again for each of its elements."""
+    # Made up for the test: 5,000 instalments, one of them with an escaped character.
+    item = '{"due_date": "2025-01-31", "payment_due": 1, "principal_due": 1, "interest_due": 0}'
+    text = "[" + ", ".join([item] * 4999 + [item[:-1] + r', "note": "a\\b"}']) + "]"
+    staged = spark.createDataFrame([("1", dt.date(2025, 1, 31), text)], "loan_id string, limit_month date, original_schedule string")
+    begin = time.monotonic()
+    assert schedules.flatten_schedules(staged).filter("expected_total_payment = 1").count() == 5000
+    assert time.monotonic() - begin < 15
