@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from creditscope.operators import quality
 from creditscope.plans import build
 from creditscope.plans.ledger import risk_segment_performance, staged_repayments, staged_snapshots
-from creditscope.sources.files import path_exists, publish_table, read_csv, write_csv
+from creditscope.sources.files import path_exists, publish_table, read_csv, write_csv, write_table
 from tests.helpers import assert_same_rows
 
 
@@ -106,3 +106,15 @@ def test_further_key_checks_name_the_offending_keys(spark):
         "enriched_loans.user_id.relationship": 1, "dim_loans.user_id.relationship": 1, "repayment_totals.loan_id.relationship": 2}
     assert ("dim_loans.loan_id.unique", "1", 2) in {tuple(r) for r in keys.collect()}
 
+
+def test_partitioned_write_computes_rows_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+    rows = spark.range(100).mapInArrow(counted, "id long").selectExpr("id", "id % 3 as folder")
+    write_table(rows, str(tmp_path / "t"), partition_by=["folder"], sort_within=["id"])
+    assert computed.value == 100
+    assert spark.read.parquet(str(tmp_path / "t")).filter("folder = id % 3").count() == 100
