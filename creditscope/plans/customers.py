@@ -10,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditscope.operators import behavioural, revalidation, segmentation
+from creditscope.operators import behavioural, revalidation, schedules, segmentation
 from creditscope.operators.joins import salted_join
 from creditscope.plans.book import LoanBook, RawFrames
 from creditscope.session import new_output_dir
@@ -27,8 +27,8 @@ class CustomerBook:
     """Behavioural loans, profiles, features and segments of one raw folder, lazily."""
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, k: int = 4, seed: int = 42, n_init: int = 10,
-                 raw: RawFrames | None = None):
-        self.book = LoanBook(spark, data_dir, raw)
+                 raw: RawFrames | None = None, schedule_totals: DataFrame | None = None):
+        self.book = LoanBook(spark, data_dir, raw, schedule_totals)
         self.k, self.seed, self.n_init = k, seed, n_init
         self._segmented = None
         self._features = None
@@ -211,7 +211,13 @@ def revalidate_clusters(spark: SparkSession, raw: RawTables | RawFrames, base: d
     days = month_ends(base, latest) if latest else []
     if not days:
         return spark.createDataFrame([], REVALIDATION_SCHEMA)
-    profiles = lambda day: CustomerBook(spark, raw=raw_until(raw, day)).stored_profiles
+    # Schedules are parsed once for all months.
+    totals = schedules.dated_schedule_totals(LoanBook(spark, raw=raw_until(raw, days[-1])).staged_snapshots).checkpoint(eager=True)
+
+    def profiles(day: dt.date) -> DataFrame:
+        known = totals.filter(F.col("schedule_month") <= F.lit(day)).drop("schedule_month")
+        return CustomerBook(spark, raw=raw_until(raw, day), schedule_totals=known).stored_profiles
+
     first = profiles(base)
     model = revalidation.fit_segments(first, model_dir, n_init=n_init)
 

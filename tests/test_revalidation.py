@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
-from creditscope.operators import revalidation, segmentation as seg
+from creditscope.operators import revalidation, schedules, segmentation as seg
 from creditscope.plans import customers
+from creditscope.plans.book import LoanBook
+from creditscope.sources.raw import RAW_SCHEMAS
 from tests import portfolio_fixture
 
 SCHEMA = "user_id string, " + ", ".join(f"{f} double" for f in seg.FEATURES)
@@ -74,3 +76,22 @@ def test_each_month_sees_only_its_own_past(spark, tmp_path):
 def test_month_ends():
     assert customers.month_ends(dt.date(2023, 12, 31), dt.date(2024, 3, 30)) == [
         dt.date(2023, 12, 31), dt.date(2024, 1, 31), dt.date(2024, 2, 29)]
+
+
+def test_schedule_totals_of_all_months_serve_each_month(spark, tmp_path):
+    """One reading of the schedules gives the totals as of every month, and the ledger then leaves the texts alone."""
+    # Schedules made up for the test; loan 2 has none in its first month, and loan 1 gets another one later.
+    text = '[{"due_date": "2025-02-28", "payment_due": %d, "principal_due": 1, "interest_due": 0}]'
+    day = [dt.date(2025, m, 28) for m in (1, 2, 3)]
+    staged = spark.createDataFrame([("1", day[0], text % 5), ("1", day[1], text % 6), ("2", day[0], None), ("2", day[2], text % 7)],
+                                   "loan_id string, limit_month date, original_schedule string")
+    dated = schedules.dated_schedule_totals(staged).checkpoint()
+    for last in day:
+        until = dated.filter(dated.schedule_month <= last).drop("schedule_month")
+        alone = schedules.schedule_totals(schedules.flatten_schedules(staged.filter(staged.limit_month <= last)))
+        assert sorted(until.collect()) == sorted(alone.collect())
+
+    for table, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / table))
+    ledger = LoanBook(spark, str(tmp_path), schedule_totals=dated.drop("schedule_month")).enriched_loans
+    assert "original_schedule" not in ledger._jdf.queryExecution().executedPlan().toString()
