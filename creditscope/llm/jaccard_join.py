@@ -40,6 +40,8 @@ PERCENT = 80
 MOST_MATCHES = 6
 #: Most pairs of documents that one shingle may bring together; beyond it they are compared in blocks.
 CROWD = 10_000
+#: Shingles that a task gathers before it passes them on; packing takes several times their size.
+GATHERED = postings.HELD // 4
 
 
 def _least_overlap(n: np.ndarray) -> np.ndarray:
@@ -71,7 +73,7 @@ def _entries(ranges: int):
                 values.append(value)
                 ids.append(np.repeat(part.column("doc_id").to_numpy(), np.diff(first)))
                 held += len(value)
-                if held >= postings.HELD:
+                if held >= GATHERED:
                     yield packed(values, ids)
                     values, ids, held = [], [], 0
         if held:
@@ -154,6 +156,12 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(_similar, "a long, b long"))
 
 
+def _placed(sets: DataFrame) -> DataFrame:
+    """One row for each prefix shingle of the documents, which have a ``component``."""
+    return sets.select("doc_id", "component", "wanted", "n", (F.octet_length("shingles") / 8).cast("long").alias("repeated"),
+                       F.inline(F.arrays_zip("prefix", "match")).alias("shingle", "match"))
+
+
 def _nearest_heads(placed: DataFrame) -> DataFrame:
     """One pair for each document at most: with the head that it shares most prefix shingles with.
 
@@ -169,8 +177,6 @@ def _nearest_heads(placed: DataFrame) -> DataFrame:
 def _across_components(placed: DataFrame) -> DataFrame:
     """Pairs of documents in different components that share enough prefix shingles."""
     groups = placed.select("shingle", "component").distinct()
-    mixed = groups.groupBy("shingle").agg(F.count(F.lit(1)).alias("k")).filter("k > 1").select("shingle")
-    groups = groups.join(mixed, "shingle")
     side = lambda s: placed.select("shingle", F.col("component").alias(f"c_{s}"), F.col("doc_id").alias(s),
                                    *(F.col(c).alias(f"{c}_{s}") for c in ("wanted", "match", "n", "repeated")))
     c = lambda s: groups.select("shingle", F.col("component").alias(f"c_{s}"))
@@ -183,11 +189,11 @@ def _across_components(placed: DataFrame) -> DataFrame:
             .filter("shared >= wanted").select("a", "b"))
 
 
-def _crowded(placed: DataFrame) -> DataFrame:
-    """Shingles whose documents would make too many pairs across components."""
+def _mixed(placed: DataFrame) -> DataFrame:
+    """Shingles of more than one component, and whether their documents would make too many pairs across components."""
     return (placed.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("shingle").agg(F.sum("n").alias("all"), F.max("n").alias("most"))
-            .filter((F.col("all") - F.col("most")) * F.col("all") > CROWD).select("shingle"))
+            .groupBy("shingle").agg(F.sum("n").alias("all"), F.max("n").alias("most")).filter(F.col("all") > F.col("most"))
+            .select("shingle", ((F.col("all") - F.col("most")) * F.col("all") > CROWD).alias("crowded")))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -208,17 +214,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
                 .groupBy("part").applyInArrow(_repeated(ranges), postings.SCHEMA))
     sets = stored(sizes.filter("doc_id is not null").groupBy("part").cogroup(repeated.groupBy("part")).applyInArrow(
         _prefixes, "doc_id long, n long, wanted int, shingles binary, prefix array<long>, match array<int>"), "sets")
-    prefixes = sets.select("doc_id", "wanted", "n", (F.octet_length("shingles") / 8).cast("long").alias("repeated"),
-                           F.inline(F.arrays_zip("prefix", "match")).alias("shingle", "match"))
-    links = checkpointed(_links(_nearest_heads(prefixes.withColumn("component", F.col("doc_id"))), sets))
-    components = connected_components(links)
-    placed = checkpointed(prefixes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                          .withColumn("component", F.coalesce("component", "doc_id")))
-    crowded = checkpointed(_crowded(placed))
-    if not crowded.isEmpty():
-        members = placed.join(crowded, "shingle").select(F.col("shingle").alias("key"), "doc_id", "component")
+    links = checkpointed(_links(_nearest_heads(_placed(sets.withColumn("component", F.col("doc_id")))), sets))
+    components = checkpointed(connected_components(links).withColumnRenamed("node", "doc_id"))
+    placed = _placed(sets.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = checkpointed(_mixed(placed))
+    placed = checkpointed(placed.join(mixed, "shingle"))   # both comparisons read these rows several times
+    if not mixed.filter("crowded").isEmpty():
+        members = placed.filter("crowded").select(F.col("shingle").alias("key"), "doc_id", "component")
         links = links.unionByName(links_in_crowds(members, sets, PERCENT))
-        placed = placed.join(crowded, "shingle", "left_anti")
+        placed = placed.filter("not crowded")
     components = connected_components(links.unionByName(_links(_across_components(placed), sets)))
     return (sizes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

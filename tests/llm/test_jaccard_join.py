@@ -70,6 +70,24 @@ def test_links_do_not_depend_on_the_way_they_are_found(spark, monkeypatch, first
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
 
 
+def test_members_of_crowds_are_joined_once(spark, monkeypatch, capsys):
+    """The comparison reads them several times, so they come from a checkpoint and not from a join."""
+    plans = []
+
+    def seen(members, sets, percent):
+        members.explain()
+        plans.append(capsys.readouterr().out)
+        return crowds.links_in_crowds(members, sets, percent)
+
+    rows = invented_documents(4)
+    monkeypatch.setattr(jaccard_join, "CROWD", 3)
+    monkeypatch.setattr(jaccard_join, "links_in_crowds", seen)
+    monkeypatch.setattr(jaccard_join, "_nearest_heads", lambda placed: nearest(placed).limit(0))
+    found = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected(rows)
+    assert len(plans) == 1 and "Scan" in plans[0] and "Join" not in plans[0]
+
+
 def test_repeated_and_missing_ids(spark):
     text = " ".join(f"x{k}" for k in range(30))
     rows = [(1, text, "p"), (1, text, "q"), (2, text, None), (None, text, None), (3, None, "r")]
